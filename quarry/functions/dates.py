@@ -40,7 +40,7 @@ def day_diff(later: Column, earlier: Column) -> Column:
 
 def hour_diff(later: Column, earlier: Column) -> Column:
     """Hour boundaries crossed: both truncated to the hour, then subtracted."""
-    return F.timestampdiff("HOUR", F.date_trunc("hour", earlier), F.date_trunc("hour", later))
+    return F.timestamp_diff("HOUR", F.date_trunc("hour", earlier), F.date_trunc("hour", later))
 
 
 def sunday_week(d: Column) -> Column:
