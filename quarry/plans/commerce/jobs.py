@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ...operators.audit import RunContext
-from ...session import use_utc
-from ...sources.tables import read_table
+from ...session import shared_dir, use_utc
+from ...sources import storage as S
+from ...sources.tables import read_table, table_path
+from . import audit as AU
+from . import checks as K
 from . import clean as C
 from . import marts as M
 
@@ -130,3 +133,56 @@ def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     return M.revenue_growth(clean_orders(spark, root), clean_payments(spark, root), GROWTH_AS_OF)
+
+
+def zip_city_spelling(spark: SparkSession, root: str) -> DataFrame:
+    return AU.zip_city_spelling(_raw(spark, root, "shop_customers"))
+
+
+def payment_fences(spark: SparkSession, root: str) -> DataFrame:
+    return AU.payment_fence_audit(_raw(spark, root, "payments"))
+
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: _raw(spark, root, t) for t in S.COMMERCE_TABLES}
+
+
+def raw_key_checks(spark: SparkSession, root: str) -> DataFrame:
+    return K.raw_key_checks(_raw_tables(spark, root))
+
+
+def raw_value_checks(spark: SparkSession, root: str) -> DataFrame:
+    return K.raw_value_checks(_raw_tables(spark, root))
+
+
+def raw_type_checks(spark: SparkSession, root: str) -> DataFrame:
+    return K.raw_type_checks(spark, _raw_tables(spark, root))
+
+
+def clean_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "customers": clean_customers(spark, root),
+        "orders": clean_orders(spark, root),
+        "order_items": clean_order_items(spark, root),
+        "payments": clean_payments(spark, root),
+        "reviews": clean_reviews(spark, root),
+        "products": clean_products(spark, root),
+    }
+
+
+def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    return K.quality_suite(clean_tables(spark, root))
+
+
+def ingest_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Append each raw marketplace file to its upper-case table under the shared folder."""
+    use_utc(spark)
+    files = {t: table_path(root, t) for t in S.COMMERCE_TABLES}
+    return S.ingest_files(spark, files, f"{shared_dir(spark)}/raw_commerce", naming=S.upper_name, mode="append")
+
+
+def reviews_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean reviews as a CSV report (NULL as N/A) and return the report read back as text."""
+    path = f"{shared_dir(spark)}/reports/reviews"
+    S.export_report(clean_reviews(spark, root).drop("loaded_at"), path)
+    return S.read_report(spark, path)

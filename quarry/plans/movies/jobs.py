@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ...operators.audit import RunContext
-from ...session import use_utc
-from ...sources.tables import read_table
+from ...session import shared_dir, use_utc
+from ...sources import storage as S
+from ...sources.tables import read_table, table_path
 from . import analytics as A
 from . import clean as C
 from . import marts as M
@@ -138,3 +139,48 @@ def genome_top_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def tags_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return A.tags_first_seen(clean_tags(spark, root))
+
+
+def ingest_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Load each raw movie file into its own bronze table under the shared folder (overwrite)."""
+    use_utc(spark)
+    files = {t: table_path(root, t) for t in S.MOVIE_TABLES}
+    return S.ingest_files(
+        spark, files, f"{shared_dir(spark)}/raw_movies", naming=S.bronze_name, mode="overwrite",
+        lineage=(CTX.as_of, root),
+    )
+
+
+def clean_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "silver_movies": clean_movies(spark, root),
+        "silver_ratings": clean_ratings(spark, root),
+        "silver_tags": clean_tags(spark, root),
+        "silver_links": clean_links(spark, root),
+        "silver_genome_tags": clean_genome_tags(spark, root),
+        "silver_genome_scores": clean_genome_scores(spark, root),
+    }
+
+
+def export_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Export the six clean tables as single-file Snappy Parquet folders and report row counts."""
+    return S.export_parquet(spark, clean_tables(spark, root), f"{shared_dir(spark)}/exports/movies", n_files=1)
+
+
+def promote_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Register the stored raw movie tables as external tables and copy them to managed tables."""
+    return S.promote_tables(spark, {f"bronze_{t}": table_path(root, t) for t in S.MOVIE_TABLES})
+
+
+def _raw_locations(root: str) -> dict[str, str]:
+    return {t: table_path(root, t) for t in S.MOVIE_TABLES + S.COMMERCE_TABLES}
+
+
+def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and stored bytes of the twelve raw tables, with a ten-row preview of each."""
+    return S.table_profile(spark, _raw_locations(root), show_preview=True)
+
+
+def raw_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Column types across every stored file of the twelve raw tables."""
+    return S.schema_drift(spark, _raw_locations(root))

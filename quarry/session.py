@@ -37,11 +37,48 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that materialise tables write below this folder, which every executor can reach.
+    Jobs that materialise tables write below this folder, which every executor can reach. When the
+    session names none, the table warehouse (``spark.sql.warehouse.dir``) is used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
     return path.rstrip("/")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (for Arrow-batched pandas functions).
+
+    The package is zipped once per session into the shared folder and added with ``addPyFile``,
+    which Spark distributes to every executor.
+    """
+    import hashlib
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.quarry.shipped", "false") == "true":
+        return
+    import importlib.util
+
+    try:
+        importlib.util.find_spec("quarry")
+    except ModuleNotFoundError:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    files = sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs if f.endswith(".py")
+    )
+    digest = hashlib.sha1("".join(f + str(os.path.getmtime(f)) for f in files).encode()).hexdigest()[:12]
+    target = shared_dir(spark)
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    local = target.startswith("/")
+    out = f"{target}/_pyfiles/quarry-{digest}.zip"
+    if local:
+        os.makedirs(os.path.dirname(out), exist_ok=True)
+        if not os.path.exists(out):
+            with zipfile.ZipFile(out, "w") as z:
+                for f in files:
+                    z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
+        spark.sparkContext.addPyFile(out)
+    spark.conf.set("spark.quarry.shipped", "true")
