@@ -186,3 +186,53 @@ def reviews_report(spark: SparkSession, root: str) -> DataFrame:
     path = f"{shared_dir(spark)}/reports/reviews"
     S.export_report(clean_reviews(spark, root).drop("loaded_at"), path)
     return S.read_report(spark, path)
+
+
+def build_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Whole marketplace job: load raw files, build the clean tables, run their check suites, then
+    dimensions, facts, views and KPIs in dependency order. Clean tables and facts are written to
+    the shared folder and read back (cutting lineage); views and KPIs are computed from them.
+    Returns one row per output with its row count and, for checks, the number of errors.
+    """
+    use_utc(spark)
+    base = f"{shared_dir(spark)}/warehouse/commerce"
+    out: list[tuple[str, int]] = []
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        path = f"{base}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        r = spark.read.parquet(path)
+        out.append((name, r.count()))
+        return r
+
+    files = {t: table_path(root, t) for t in S.COMMERCE_TABLES}
+    loaded = S.ingest_files(spark, files, f"{base}/raw", naming=S.upper_name, mode="overwrite")
+    out.append(("ingest_failures", loaded.filter("status = 'FAILED'").count()))
+    raw = {t: spark.read.parquet(f"{base}/raw/{S.upper_name(files[t])}") for t in S.COMMERCE_TABLES}
+    cl = {
+        "customers": put("silver_customers", C.silver_customers(raw["shop_customers"], CTX)),
+        "orders": put("silver_orders", C.silver_orders(raw["shop_orders"], CTX)),
+        "order_items": put("silver_order_items", C.silver_order_items(raw["order_items"], CTX)),
+        "payments": put("silver_payments", C.silver_payments(raw["payments"])),
+        "reviews": put("silver_reviews", C.silver_reviews(raw["reviews"], CTX)),
+        "products": put("silver_products", C.silver_products(raw["products"], None, CTX)),
+    }
+    checks = put("quality_results", K.quality_suite(cl))
+    out.append(("quality_errors", checks.filter("status = 'error'").count()))
+    dc = put("dim_customer", M.dim_customer(cl["customers"], cl["orders"], CTX))
+    dp = put("dim_product", M.dim_product(cl["products"], CTX))
+    fs = put("facts_sales", M.facts_sales(cl["orders"], cl["order_items"], cl["payments"], CTX))
+    fl = put("facts_logistics", M.facts_logistics(cl["orders"], CTX))
+    put("facts_payments", M.facts_payments(cl["payments"], CTX))
+    fr = put("facts_reviews", M.facts_reviews(cl["reviews"], CTX))
+    wide = M.vm_sales_orders_fact(fs, dc, None, dp, fl, fr)
+    c360 = put("vw_customer_360", M.vw_customer_360(dc, fs, fr, fl, cl["orders"]))
+    pp = put("vm_product_performance", M.vm_product_performance(dp, fs, fr, cl["order_items"]))
+    sp = put("vm_seller_performance", M.vm_seller_performance(fs, fr, fl))
+    put("kpi_sales_metrics", M.kpi_sales_metrics(wide, cl["orders"], CTX, growth_as_of=GROWTH_AS_OF))
+    put("kpi_customer_metrics", M.kpi_customer_metrics(c360, CTX))
+    put("kpi_product_performance", M.kpi_product_performance(pp, CTX))
+    put("kpi_seller_metrics", M.kpi_seller_metrics(sp, CTX))
+    put("kpi_logistics_metrics", M.kpi_logistics_metrics(M.vm_delivery_performance(fl), CTX))
+    put("kpi_review_metrics", M.kpi_review_metrics(M.vm_review_score_analysis(fr), CTX))
+    return spark.createDataFrame(out, "table_name string, row_count bigint")

@@ -11,6 +11,7 @@ from ...sources.tables import read_table, table_path
 from . import analytics as A
 from . import clean as C
 from . import marts as M
+from . import views as V
 
 CTX = RunContext()
 
@@ -184,3 +185,104 @@ def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:
 def raw_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Column types across every stored file of the twelve raw tables."""
     return S.schema_drift(spark, _raw_locations(root))
+
+
+def tag_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return V.dim_tags(clean_tags(spark, root), clean_genome_tags(spark, root), CTX)
+
+
+def movie_360(spark: SparkSession, root: str) -> DataFrame:
+    return V.view_movie_360(movie_dimension(spark, root), rating_fact(spark, root), clean_tags(spark, root), clean_genome_scores(spark, root), clean_genome_tags(spark, root))
+
+
+def movie_performance(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_movie_performance(movie_360(spark, root))
+
+
+def user_360(spark: SparkSession, root: str) -> DataFrame:
+    return V.view_user_360(user_dimension(spark, root), rating_fact(spark, root), movie_dimension(spark, root), clean_tags(spark, root), CTX)
+
+
+def user_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_user_engagement(user_360(spark, root))
+
+
+def genre_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return V.view_genre_analysis(rating_fact(spark, root), movie_dimension(spark, root), CTX)
+
+
+def genre_performance(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_genre_performance(genre_analysis(spark, root))
+
+
+def genre_combinations(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_genre_combinations(clean_movies(spark, root), valid_ratings(spark, root), CTX)
+
+
+def tag_intelligence(spark: SparkSession, root: str) -> DataFrame:
+    return V.view_tag_intelligence(user_tag_fact(spark, root), clean_genome_scores(spark, root), clean_genome_tags(spark, root), valid_ratings(spark, root), CTX)
+
+
+def tag_analytics(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_tag_analytics(tag_intelligence(spark, root), CTX)
+
+
+def time_series(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_time_series(rating_fact(spark, root), date_dimension(spark, root))
+
+
+def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    return V.kpi_executive_summary(
+        rating_fact(spark, root), movie_performance(spark, root), user_engagement(spark, root), genre_analysis(spark, root), time_series(spark, root), CTX
+    )
+
+
+def build_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Whole movie job: clean tables, dimensions, facts, profiles and KPIs written under the shared
+    folder in dependency order. Each layer is read back from storage by the next, which cuts the
+    lineage (a lost executor recomputes from the last written layer, not from raw files).
+    Facts are partitioned as laid out: ratings by month, tag events by day, genome scores by an
+    integer range of movie ids, movie KPIs by release-year decade. Returns one row per table.
+    """
+    base = f"{shared_dir(spark)}/warehouse/movies"
+    written: list[tuple[str, str]] = []
+
+    def put(name: str, df: DataFrame, by: list[str] | None = None, sort: list[str] | None = None) -> DataFrame:
+        path = f"{base}/{name}"
+        if by:
+            df = df.repartition(*by)
+        if sort:
+            df = df.sortWithinPartitions(*sort)
+        w = df.write.mode("overwrite")
+        (w.partitionBy(*by) if by else w).parquet(path)
+        written.append((name, path))
+        return spark.read.parquet(path)
+
+    use_utc(spark)
+    cl = {k: put(k, v) for k, v in clean_tables(spark, root).items()}
+    ratings_v = C.valid_ratings(read_table(spark, root, "ratings"), CTX)
+    dm = put("dim_movies", M.dim_movies(cl["silver_movies"], cl["silver_links"], CTX))
+    du = put("dim_users", M.dim_users(cl["silver_ratings"], CTX))
+    put("dim_genres", M.dim_genres(cl["silver_movies"], CTX))
+    dd = put("dim_date", M.dim_date(spark, CTX))
+    put("dim_tags", V.dim_tags(cl["silver_tags"], cl["silver_genome_tags"], CTX))
+    from pyspark.sql import functions as F
+
+    fr = put("fact_ratings", M.fact_ratings(cl["silver_ratings"], CTX).withColumn("rating_month_start", F.trunc("rating_date", "month")), ["rating_month_start"], ["user_id", "movie_id"])
+    ft = put("fact_user_tags", M.fact_user_tags(cl["silver_tags"], CTX), ["tagged_date"])
+    fg = M.fact_genome_scores(cl["silver_genome_scores"], cl["silver_genome_tags"], CTX)
+    put("fact_genome_scores", fg.withColumn("movie_id_range", (F.floor(F.col("movie_id") / 10000) * 10000).cast("bigint")), ["movie_id_range"], ["movie_id", "tag_id"])
+    m360 = put("view_movie_360", V.view_movie_360(dm, fr, cl["silver_tags"], cl["silver_genome_scores"], cl["silver_genome_tags"]))
+    u360 = put("view_user_360", V.view_user_360(du, fr, dm, cl["silver_tags"], CTX))
+    ga = put("view_genre_analysis", V.view_genre_analysis(fr, dm, CTX))
+    ti = put("view_tag_intelligence", V.view_tag_intelligence(ft, cl["silver_genome_scores"], cl["silver_genome_tags"], ratings_v, CTX))
+    mp = V.kpi_movie_performance(m360).withColumn("release_year_range", (F.floor(F.col("release_year") / 10) * 10).cast("bigint"))
+    mp = put("kpi_movie_performance", mp, ["release_year_range"], ["primary_genre"])
+    ue = put("kpi_user_engagement", V.kpi_user_engagement(u360))
+    gp = put("kpi_genre_performance", V.kpi_genre_performance(ga))
+    put("kpi_genre_combinations", V.kpi_genre_combinations(cl["silver_movies"], ratings_v, CTX))
+    put("kpi_tag_analytics", V.kpi_tag_analytics(ti, CTX))
+    ts = put("kpi_time_series", V.kpi_time_series(fr, dd))
+    put("kpi_executive_summary", V.kpi_executive_summary(fr, mp, ue, ga, ts, CTX))
+    rows = [(n, spark.read.parquet(p).count()) for n, p in written]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
