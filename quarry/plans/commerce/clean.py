@@ -292,3 +292,16 @@ def silver_sellers(sellers: DataFrame, ctx: RunContext = RunContext(), one_per_z
 def kept_orders(clean_orders: DataFrame) -> DataFrame:
     """Clean orders whose status counts for sales (cancelled and unavailable ones left out)."""
     return clean_orders.filter(~F.upper(F.col("order_status")).isin(*EXCLUDED_STATUSES))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views, used to test the jobs.
+SILVER_CUSTOMERS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY customer_unique_id, customer_city NULLS LAST, customer_state NULLS LAST) AS rn
+  FROM shop_customers WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL
+)
+SELECT customer_id, customer_unique_id, CAST(customer_zip_code_prefix AS VARCHAR) AS customer_zip_code_prefix,
+       trim(lower(customer_city)) AS customer_city, upper(trim(customer_state)) AS customer_state,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM ranked WHERE rn = 1
+"""

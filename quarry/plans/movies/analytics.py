@@ -292,3 +292,63 @@ def tags_first_seen(clean_tags: DataFrame, limit: int = 100) -> DataFrame:
     top = f.orderBy(F.col("first_seen_at").asc_nulls_last(), F.col("tag").asc()).limit(limit)
     w = Window.orderBy(F.col("first_seen_at").asc_nulls_last(), F.col("tag").asc())
     return top.select(F.row_number().over(w).alias("row_no"), "tag", "first_seen_at")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views, used to test the jobs.
+VALID_RATINGS_SQL = """
+WITH top AS (
+  SELECT userId, movieId, "timestamp", max(rating) AS rating FROM ratings GROUP BY userId, movieId, "timestamp"
+)
+SELECT userId AS user_id, movieId AS movie_id, "timestamp" AS timestamp_unix, rating AS rating_value,
+       CAST(to_timestamp("timestamp") AS DATE) AS rating_date
+FROM top
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL AND rating IS NOT NULL
+  AND userId <> 0 AND movieId <> 0 AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)
+  AND "timestamp" > 0 AND "timestamp" <= 1735689600
+"""
+
+RATING_STATS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT movie_id, count(*) AS rating_count, count(DISTINCT user_id) AS user_count,
+       round(avg(rating_value), 2) AS mean_rating, round(stddev_samp(rating_value), 2) AS stddev_rating,
+       quantile_disc(rating_value, 0.5) AS median_rating, min(rating_value) AS min_rating, max(rating_value) AS max_rating,
+       round(100.0 * count(*) FILTER (WHERE rating_value >= 4.0) / count(*), 2) AS positive_pct
+FROM v GROUP BY movie_id
+"""
+
+USER_RATING_BANDS_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT user_id,
+  count(*) FILTER (WHERE rating_value >= 4.0) AS positive,
+  count(*) FILTER (WHERE rating_value >= 3.0 AND rating_value < 4.0) AS neutral,
+  count(*) FILTER (WHERE rating_value < 3.0) AS negative,
+  count(*) FILTER (WHERE rating_value >= 4.5) AS stars_5,
+  count(*) FILTER (WHERE rating_value >= 3.5 AND rating_value < 4.5) AS stars_4,
+  count(*) FILTER (WHERE rating_value >= 2.5 AND rating_value < 3.5) AS stars_3,
+  count(*) FILTER (WHERE rating_value >= 1.5 AND rating_value < 2.5) AS stars_2,
+  count(*) FILTER (WHERE rating_value < 1.5) AS stars_1
+FROM v GROUP BY user_id
+"""
+
+USER_RECENT_ACTIVITY_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT user_id, count(*) AS total_ratings,
+  count(*) FILTER (WHERE rating_date >= DATE '2024-12-02') AS ratings_30d,
+  count(*) FILTER (WHERE rating_date >= DATE '2024-10-03') AS ratings_90d,
+  count(*) FILTER (WHERE rating_date >= DATE '2024-01-02') AS ratings_365d,
+  count(DISTINCT movie_id) FILTER (WHERE rating_date >= DATE '2024-01-02') AS distinct_movies_365d,
+  max(rating_date) AS last_rating_date,
+  CAST(DATE '2025-01-01' - max(rating_date) AS INTEGER) AS days_since_last
+FROM v GROUP BY user_id
+"""
+
+RATING_COUNTS_COMPACT_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}), c AS (SELECT movie_id, count(*) AS n FROM v GROUP BY movie_id)
+SELECT movie_id, n AS rating_count,
+  CASE WHEN n < 1000 THEN CAST(n AS VARCHAR)
+       WHEN n < 1000000 THEN CAST((n * 10 + 500) // 1000 // 10 AS VARCHAR) || '.' || CAST((n * 10 + 500) // 1000 % 10 AS VARCHAR) || 'K'
+       WHEN n < 1000000000 THEN CAST((n * 10 + 500000) // 1000000 // 10 AS VARCHAR) || '.' || CAST((n * 10 + 500000) // 1000000 % 10 AS VARCHAR) || 'M'
+       ELSE CAST((n * 10 + 500000000) // 1000000000 // 10 AS VARCHAR) || '.' || CAST((n * 10 + 500000000) // 1000000000 % 10 AS VARCHAR) || 'B' END
+  AS rating_count_display
+FROM c
+"""

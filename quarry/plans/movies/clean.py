@@ -270,3 +270,13 @@ def silver_genome_scores(genome_scores: DataFrame, ctx: RunContext = RunContext(
         F.lit(1).cast("bigint").alias("duplicate_rank"),
     )
     return with_audit(out, ctx)
+
+
+# Reference SQL (DuckDB dialect): the clean genome scores without audit columns.
+SILVER_GENOME_SCORES_SQL = """
+WITH top AS (SELECT movieId, tagId, max(relevance) AS relevance FROM genome_scores GROUP BY movieId, tagId)
+SELECT movieId AS movie_id, tagId AS tag_id, relevance,
+       CASE WHEN relevance >= 0.8 THEN 'high' WHEN relevance >= 0.5 THEN 'medium' WHEN relevance >= 0.2 THEN 'low' ELSE 'very_low' END
+       AS relevance_category
+FROM top WHERE movieId IS NOT NULL AND tagId IS NOT NULL AND relevance BETWEEN 0 AND 1
+"""
