@@ -54,12 +54,15 @@ def encode_labels(df: DataFrame, key: str = "vec_id", label: str = "label") -> D
 def stratified_split(df: DataFrame, frac: float = 0.2, seed: int = 42, key: str = "vec_id", label: str = "label", buckets: int = 4096) -> DataFrame:
     """Per label, exactly round(frac·n) (half up) images go to 'validation', chosen by a seeded hash.
 
-    Exact and skew-safe: rows are counted per (label, hash bucket), the bucket where each label's
-    cut falls is found from those small counts, and only rows of that one bucket are ranked.
+    The validation rows of a label are its round(frac·n) smallest seeded hashes (ties by key), so
+    the split does not depend on partitioning. Exact and skew-safe: rows are counted per (label,
+    hash range) — the top bits of the hash, ``buckets`` a power of two — the range where each
+    label's cut falls is found from those small counts, and only rows of that range are ranked.
     """
+    bits = max(1, int(buckets).bit_length() - 1)
     h = F.xxhash64(F.lit(seed), F.col(key))
     d = df.filter(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("label"), h.alias("_h"))
-    d = d.withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    d = d.withColumn("_b", F.shiftright(F.col("_h"), 64 - bits))
     counts = d.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("label").orderBy("_b")
     counts = counts.withColumns(
