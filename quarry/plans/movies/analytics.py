@@ -352,3 +352,30 @@ SELECT movie_id, n AS rating_count,
   AS rating_count_display
 FROM c
 """
+
+GENRE_UNNEST_SQL = """
+WITH m AS ({movies}), e AS (
+  SELECT movie_id, unnest(range(1, len(genres_array) + 1)) AS position, unnest(genres_array) AS genre FROM m
+)
+SELECT movie_id, CAST(position AS INTEGER) AS position, genre,
+       genre IN ('Action', 'Adventure', 'Animation', 'Children', 'Comedy', 'Crime', 'Documentary', 'Drama', 'Fantasy',
+                 'Film-Noir', 'Horror', 'IMAX', 'Musical', 'Mystery', 'Romance', 'Sci-Fi', 'Thriller', 'War', 'Western') AS is_standard
+FROM e
+"""
+
+WIDEN_GENRES_SQL = """
+WITH m AS ({movies})
+SELECT movie_id, genres_array[1] AS genre_1, genres_array[2] AS genre_2, genres_array[3] AS genre_3,
+       genres_array[4] AS genre_4, genres_array[5] AS genre_5
+FROM m
+"""
+
+
+def _with_movies(sql: str) -> str:
+    from .clean import MOVIE_GENRE_LISTS_SQL
+
+    return sql.replace("{movies}", MOVIE_GENRE_LISTS_SQL)
+
+
+GENRE_UNNEST_SQL = _with_movies(GENRE_UNNEST_SQL)
+WIDEN_GENRES_SQL = _with_movies(WIDEN_GENRES_SQL)

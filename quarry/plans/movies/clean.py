@@ -280,3 +280,17 @@ SELECT movieId AS movie_id, tagId AS tag_id, relevance,
        AS relevance_category
 FROM top WHERE movieId IS NOT NULL AND tagId IS NOT NULL AND relevance BETWEEN 0 AND 1
 """
+
+# Reference SQL (DuckDB dialect): one row per movie id with its trimmed title and genre list,
+# the same preference and tie-break as ``silver_movies``.
+MOVIE_GENRE_LISTS_SQL = r"""
+WITH t AS (
+  SELECT movieId AS movie_id,
+         regexp_replace(title, '^\s+|\s+$', '', 'g') AS t, regexp_replace(genres, '^\s+|\s+$', '', 'g') AS g
+  FROM movies WHERE movieId IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY length(t) DESC NULLS LAST, length(g) DESC NULLS LAST, t NULLS LAST, g NULLS LAST) AS rn FROM t
+)
+SELECT movie_id, CASE WHEN g IS NULL OR g = '' OR g = '(no genres listed)' THEN [] ELSE string_split(g, '|') END AS genres_array
+FROM r WHERE rn = 1
+"""
