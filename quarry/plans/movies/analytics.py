@@ -121,15 +121,17 @@ def genre_pairs(clean_movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def first_tags(clean_tags: DataFrame, k: int = 10) -> DataFrame:
     """Per movie: tag events, distinct tags and the first ``k`` distinct tags by code point.
 
-    Distinct (movie, tag) pairs are ranked with a partial top-k, so no movie's full tag set is
+    One pass reduces tag events to counts per (movie, tag); event and distinct counts come from
+    those pairs, and the pairs are ranked with a partial top-k, so no movie's full tag set is
     gathered into one array.
     """
-    ev = clean_tags.groupBy("movie_id").agg(F.count(F.lit(1)).alias("tag_events"))
-    dt = clean_tags.select("movie_id", "tag").distinct()
-    nd = dt.groupBy("movie_id").agg(F.count(F.lit(1)).alias("distinct_tags"))
-    top = top_k_per_key(dt, ["movie_id"], [F.col("tag").asc()], k, "_r")
+    pairs = clean_tags.groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    counts = pairs.groupBy("movie_id").agg(
+        F.sum("_n").cast("bigint").alias("tag_events"), F.count(F.lit(1)).alias("distinct_tags")
+    )
+    top = top_k_per_key(pairs, ["movie_id"], [F.col("tag").asc()], k, "_r")
     ft = top.groupBy("movie_id").agg(F.array_sort(F.collect_list("tag")).alias("first_tags"))
-    return ev.join(nd, "movie_id").join(ft, "movie_id").select("movie_id", "tag_events", "distinct_tags", "first_tags")
+    return counts.join(ft, "movie_id").select("movie_id", "tag_events", "distinct_tags", "first_tags")
 
 
 def user_recent_activity(clean_ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
