@@ -123,10 +123,13 @@ def export_parquet(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     then read back and rewritten as ``n_files`` files; the staging folder is removed afterwards.
     Views are not exported: pass tables only. Returns (table_name, row_count, file_count).
     """
+    import uuid
+
     root = root.rstrip("/")
+    run = uuid.uuid4().hex[:12]
     out = []
     for name, df in tables.items():
-        stage = f"{root}/_shards_{name}"
+        stage = f"{root}/_shards_{name}_{run}"
         df.write.mode("overwrite").option("compression", "snappy").parquet(stage)
         final = f"{root}/{name}"
         compact_parquet(spark, stage, final, n_files)
