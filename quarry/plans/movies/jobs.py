@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ...operators.audit import RunContext
 from ...session import shared_dir, use_utc
@@ -78,6 +79,50 @@ def genome_score_fact(spark: SparkSession, root: str) -> DataFrame:
     return M.fact_genome_scores(clean_genome_scores(spark, root), clean_genome_tags(spark, root), CTX)
 
 
+def _fact_dir(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/warehouse/movies/{name}"
+
+
+def write_rating_fact(fact: DataFrame, path: str) -> None:
+    """Rating fact partitioned by rating month, files clustered on user and movie."""
+    S.write_partitioned(fact.withColumn("rating_month_start", F.trunc("rating_date", "month")), path, ["rating_month_start"], ["user_id", "movie_id"])
+
+
+def write_tag_fact(fact: DataFrame, path: str) -> None:
+    """Tag-event fact partitioned by tag date."""
+    S.write_partitioned(fact, path, ["tagged_date"], ["user_id", "movie_id"])
+
+
+def write_genome_fact(fact: DataFrame, path: str, step: int = 10000) -> None:
+    """Genome-score fact partitioned by an integer range of movie ids, clustered on (movie, tag)."""
+    rng = (F.floor(F.col("movie_id") / step) * step).cast("bigint")
+    S.write_partitioned(fact.withColumn("movie_id_range", rng), path, ["movie_id_range"], ["movie_id", "tag_id"])
+
+
+def rating_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rating fact (partitioned by month) and return the stored table."""
+    fact = rating_fact(spark, root)
+    path = _fact_dir(spark, "fact_ratings")
+    write_rating_fact(fact, path)
+    return spark.read.parquet(path).select(*fact.columns)
+
+
+def user_tag_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tag-event fact (partitioned by tag date) and return the stored table."""
+    fact = user_tag_fact(spark, root)
+    path = _fact_dir(spark, "fact_user_tags")
+    write_tag_fact(fact, path)
+    return spark.read.parquet(path).select(*fact.columns)
+
+
+def genome_score_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the genome-score fact (integer-range partitions) and return the stored table."""
+    fact = genome_score_fact(spark, root)
+    path = _fact_dir(spark, "fact_genome_scores")
+    write_genome_fact(fact, path)
+    return spark.read.parquet(path).select(*fact.columns)
+
+
 def rating_stats(spark: SparkSession, root: str) -> DataFrame:
     return A.rating_stats(valid_ratings(spark, root))
 
@@ -247,16 +292,14 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     base = f"{shared_dir(spark)}/warehouse/movies"
     written: list[tuple[str, str]] = []
 
-    def put(name: str, df: DataFrame, by: list[str] | None = None, sort: list[str] | None = None) -> DataFrame:
+    def put(name: str, df: DataFrame, by: list[str] | None = None, sort: list[str] | None = None, writer=None) -> DataFrame:
         path = f"{base}/{name}"
-        if by:
-            df = df.repartition(*by)
-        if sort:
-            df = df.sortWithinPartitions(*sort)
-        w = df.write.mode("overwrite")
-        (w.partitionBy(*by) if by else w).parquet(path)
+        if writer is not None:
+            writer(df, path)
+        else:
+            S.write_partitioned(df, path, by, sort)
         written.append((name, path))
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).select(*df.columns)
 
     use_utc(spark)
     cl = {k: put(k, v) for k, v in clean_tables(spark, root).items()}
@@ -266,18 +309,15 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     put("dim_genres", M.dim_genres(cl["silver_movies"], CTX))
     dd = put("dim_date", M.dim_date(spark, CTX))
     put("dim_tags", V.dim_tags(cl["silver_tags"], cl["silver_genome_tags"], CTX))
-    from pyspark.sql import functions as F
-
-    fr = put("fact_ratings", M.fact_ratings(cl["silver_ratings"], CTX).withColumn("rating_month_start", F.trunc("rating_date", "month")), ["rating_month_start"], ["user_id", "movie_id"])
-    ft = put("fact_user_tags", M.fact_user_tags(cl["silver_tags"], CTX), ["tagged_date"])
-    fg = M.fact_genome_scores(cl["silver_genome_scores"], cl["silver_genome_tags"], CTX)
-    put("fact_genome_scores", fg.withColumn("movie_id_range", (F.floor(F.col("movie_id") / 10000) * 10000).cast("bigint")), ["movie_id_range"], ["movie_id", "tag_id"])
+    fr = put("fact_ratings", M.fact_ratings(cl["silver_ratings"], CTX), writer=write_rating_fact)
+    ft = put("fact_user_tags", M.fact_user_tags(cl["silver_tags"], CTX), writer=write_tag_fact)
+    put("fact_genome_scores", M.fact_genome_scores(cl["silver_genome_scores"], cl["silver_genome_tags"], CTX), writer=write_genome_fact)
     m360 = put("view_movie_360", V.view_movie_360(dm, fr, cl["silver_tags"], cl["silver_genome_scores"], cl["silver_genome_tags"]))
     u360 = put("view_user_360", V.view_user_360(du, fr, dm, cl["silver_tags"], CTX))
     ga = put("view_genre_analysis", V.view_genre_analysis(fr, dm, CTX))
     ti = put("view_tag_intelligence", V.view_tag_intelligence(ft, cl["silver_genome_scores"], cl["silver_genome_tags"], ratings_v, CTX))
     mp = V.kpi_movie_performance(m360).withColumn("release_year_range", (F.floor(F.col("release_year") / 10) * 10).cast("bigint"))
-    mp = put("kpi_movie_performance", mp, ["release_year_range"], ["primary_genre"])
+    mp = put("kpi_movie_performance", mp, ["release_year_range"], ["primary_genre"]).drop("release_year_range")
     ue = put("kpi_user_engagement", V.kpi_user_engagement(u360))
     gp = put("kpi_genre_performance", V.kpi_genre_performance(ga))
     put("kpi_genre_combinations", V.kpi_genre_combinations(cl["silver_movies"], ratings_v, CTX))

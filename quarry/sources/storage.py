@@ -269,3 +269,18 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .csv(path)
     )
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str] | None = None, cluster_by: list[str] | None = None) -> None:
+    """Write a table partitioned by ``by`` with files clustered (sorted) on ``cluster_by``.
+
+    Rows are shuffled on the partition columns first, so each partition value is written by one
+    task as few, large files; sorting within partitions keeps Parquet min/max statistics tight on
+    the clustering columns, which lets filters on them skip row groups.
+    """
+    if by:
+        df = df.repartition(*by)
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
+    w = df.write.mode("overwrite").option("compression", "snappy")
+    (w.partitionBy(*by) if by else w).parquet(path)
