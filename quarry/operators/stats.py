@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,3 +70,40 @@ def clamp(c: Column, lo=None, hi=None, lo_value=None, hi_value=None) -> Column:
     if hi is not None:
         out = F.when(c > hi, F.lit(hi if hi_value is None else hi_value)).otherwise(out)
     return out
+
+
+def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000) -> float | None:
+    """Exact interpolated quantile (as ``percentile``) of a column whose distinct values may be many.
+
+    ``percentile`` keeps every distinct value in one map; here a bounded sketch
+    (``percentile_approx``) brackets the two ranks needed, an exact count places the bracket, and
+    only the rows inside it (about 4/accuracy of them) are ranked. Returns a scalar; falls back to
+    ``percentile`` when the bracket misses (possible only with heavy ties at its ends).
+    """
+    s = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()).persist()
+    try:
+        return _bracketed_quantile(s, p, accuracy)
+    finally:
+        s.unpersist()
+
+
+def _bracketed_quantile(s: DataFrame, p: float, accuracy: int) -> float | None:
+    eps = 2.0 / accuracy
+    row = s.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [max(0.0, p - eps), min(1.0, p + eps)], accuracy).alias("b"),
+    ).first()
+    n = int(row["n"])
+    if n == 0:
+        return None
+    h = (n - 1) * p
+    lo, hi = int(h // 1), int(-(-h // 1))
+    a, b = row["b"][0], row["b"][1]
+    below = s.filter(F.col("v") < a).count()
+    inside = s.filter(F.col("v").between(a, b))
+    m = inside.count()
+    if below > lo or below + m <= hi:
+        return s.agg(F.percentile("v", F.lit(p))).first()[0]
+    ranked = inside.withColumn("_r", F.row_number().over(Window.orderBy("v")) - 1 + F.lit(below))
+    got = {int(r["_r"]): r["v"] for r in ranked.filter(F.col("_r").isin(lo, hi)).collect()}
+    return got[lo] + (h - lo) * (got[hi] - got[lo])

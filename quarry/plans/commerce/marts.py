@@ -14,6 +14,7 @@ from ...functions.dates import date_key, day_diff, hour_diff
 from ...functions.keys import md5_key
 from ...functions.numbers import pct
 from ...operators.audit import RunContext
+from ...operators.stats import exact_quantile
 from ...operators.windows import pct_change
 from .clean import kept_orders
 
@@ -327,18 +328,21 @@ def vw_category_translation(sales: DataFrame, products: DataFrame, fact_reviews:
 
 
 def kpi_customer_metrics(c360: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """One-row customer KPI over the customer 360 view."""
+    """One-row customer KPI over the customer 360 view.
+
+    The median lifetime value is exact (interpolated) and computed with ``exact_quantile``, whose
+    memory does not grow with the number of customers.
+    """
     active_from = F.add_months(ctx.as_of_date, -12).cast("timestamp_ntz")
     n = F.count_distinct("customer_id")
     clv = F.col("customer_lifetime_value")
-    return c360.agg(
+    out = c360.agg(
         F.lit("Customer Metrics").alias("kpi_category"),
         n.alias("total_customers"),
         F.count_if(F.col("last_order_date") >= active_from).alias("active_customers_12m"),
         pct(F.count_if(F.col("last_order_date") >= active_from), n).alias("active_customers_percentage"),
         F.round(F.avg(clv), 2).alias("avg_customer_lifetime_value"),
         F.round(F.sum(clv), 2).alias("total_customer_lifetime_value"),
-        F.round(F.percentile(clv, F.lit(0.5)), 2).alias("median_customer_lifetime_value"),
         pct(F.count_if(F.col("total_orders") > 1), n).alias("repeat_purchase_rate"),
         pct(F.count_if(F.col("customer_status") == "Inactive"), n).alias("customer_churn_rate"),
         F.round(F.avg("total_orders"), 2).alias("avg_orders_per_customer"),
@@ -351,6 +355,11 @@ def kpi_customer_metrics(c360: DataFrame, ctx: RunContext = RunContext()) -> Dat
         F.round(F.avg("avg_review_score"), 2).alias("avg_customer_review_score"),
         ctx.as_of_ts.alias("calculated_at"),
     )
+    median = exact_quantile(c360, "customer_lifetime_value", 0.5)
+    cols = [c for c in out.columns]
+    pos = cols.index("total_customer_lifetime_value") + 1
+    med = F.round(F.lit(median).cast("double"), 2).alias("median_customer_lifetime_value")
+    return out.select(*cols[:pos], med, *cols[pos:])
 
 
 def kpi_logistics_metrics(delivery: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:

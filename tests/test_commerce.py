@@ -96,3 +96,19 @@ def test_zip_city_spelling(spark):
     r = AU.zip_city_spelling(df).collect()
     assert len(r) == 1
     assert (r[0].zip_prefix, r[0].city, r[0].state, r[0].city_rows, r[0].zip_rows, r[0].spellings) == ("01310", "sao paulo", "SP", 3, 4, 2)
+
+
+def test_exact_quantile_matches_percentile(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators.stats import exact_quantile
+
+    rnd = random.Random(1)
+    vals = [round(rnd.gauss(100, 40), 2) for _ in range(3000)] + [50.0] * 400 + [None] * 5
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for p in (0.5, 0.25, 0.9, 0.0, 1.0):
+        want = df.agg(F.percentile("x", F.lit(p))).first()[0]
+        assert abs(exact_quantile(df, "x", p, accuracy=100) - want) < 1e-9
+    assert exact_quantile(df.filter("x is null"), "x", 0.5) is None
