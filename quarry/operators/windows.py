@@ -34,3 +34,31 @@ def rank_by(df: DataFrame, metrics: dict[str, Sequence[Column]]) -> DataFrame:
     for name, order in metrics.items():
         df = df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     return df
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Gap-free 1..n numbering in a total ``order`` without a single-partition window.
+
+    Rows are range-partitioned on the order (Spark samples the bounds), numbered within each range,
+    and shifted by the row counts of the ranges before it — a table of one row per range, broadcast.
+    ``order`` must be total (append tie-breaks), so equal keys never straddle two ranges.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = r.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = r.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    )
+    return local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
+
+
+def rank_by_sized(df: DataFrame, metrics: dict[str, Sequence[Column]], max_local_rows: int = 2_000_000) -> DataFrame:
+    """``rank_by`` for inputs whose size is not known in advance: counts the rows first and uses
+    one-partition windows below ``max_local_rows``, ``global_row_number`` above it."""
+    if df.count() <= max_local_rows:
+        return rank_by(df, metrics)
+    for name, order in metrics.items():
+        df = global_row_number(df, order, name)
+    return df

@@ -14,7 +14,7 @@ from ...functions.bands import band
 from ...functions.numbers import pct
 from ...operators.audit import RunContext
 from ...operators.dedup import top_k_per_key
-from ...operators.windows import lag_of, moving_avg, pct_change
+from ...operators.windows import lag_of, moving_avg, pct_change, rank_by_sized
 from .analytics import first_tags, genome_top_tags
 
 # Genre, mood and sentiment words that classify a tag.
@@ -305,6 +305,9 @@ def kpi_genre_combinations(movies: DataFrame, ratings: DataFrame, ctx: RunContex
 def view_tag_intelligence(tag_fact: DataFrame, genome: DataFrame, genome_tags: DataFrame, ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Per tag: user and genome statistics, tagged movies' mean rating weighted by tag events, ranks and bands.
 
+    The four global ranks use one-partition windows for small tag sets and range partitions with
+    offsets for large ones (``rank_by_sized``).
+
     The many-to-many tag-to-rating link is reduced first: ratings to (count, sum) per movie, tag
     events to a count per (tag, movie); the weighted mean is then a ratio of sums.
     Score = .3·min(log10(uses+1)/3, 1) + .4·relevance + .3·min(movies/100, 1).
@@ -325,18 +328,21 @@ def view_tag_intelligence(tag_fact: DataFrame, genome: DataFrame, genome_tags: D
     j = u.join(g, "tag", "full").join(wr, "tag", "left")
     j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("user_tag_uses", "unique_users", "movies_tagged", "uses_last_90d", "uses_last_year", "genome_movies")})
 
-    def rank(*order):
-        return F.row_number().over(Window.orderBy(*order, F.col("tag").asc()))
-
+    tag = F.col("tag").asc()
+    j = rank_by_sized(
+        j,
+        {
+            "rank_by_usage": [F.col("user_tag_uses").desc(), tag],
+            "rank_by_relevance": [F.col("genome_avg_relevance").desc_nulls_last(), tag],
+            "rank_by_movies": [F.col("movies_tagged").desc(), tag],
+            "rank_by_users": [F.col("unique_users").desc(), tag],
+        },
+    )
     score = F.lit(0.3) * capped_log(F.col("user_tag_uses"), 3.0) + F.lit(0.4) * F.coalesce("genome_avg_relevance", F.lit(0.0)) + F.lit(0.3) * F.least(F.col("movies_tagged") / 100, F.lit(1.0))
     rel = F.col("genome_avg_relevance")
     return j.withColumns(
         {
             "avg_rating_of_tagged_movies": F.round("avg_rating_of_tagged_movies", 2),
-            "rank_by_usage": rank(F.col("user_tag_uses").desc()),
-            "rank_by_relevance": rank(F.col("genome_avg_relevance").desc_nulls_last()),
-            "rank_by_movies": rank(F.col("movies_tagged").desc()),
-            "rank_by_users": rank(F.col("unique_users").desc()),
             "popularity_level": band(F.col("user_tag_uses"), [(1000, "Very Popular"), (100, "Popular"), (20, "Moderately Used")], "Niche"),
             "relevance_level": F.when(rel >= 0.8, "Highly Relevant").when(rel >= 0.5, "Moderately Relevant").when(rel >= 0.2, "Somewhat Relevant").when(rel.isNotNull(), "Low Relevance").otherwise("Not in Genome"),
             "activity_level": F.when(F.col("uses_last_90d") > 0, "Recently Active").when(F.col("uses_last_year") > 0, "Active").when(F.col("last_used").isNotNull(), "Historical").otherwise("Genome Only"),

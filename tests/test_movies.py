@@ -109,3 +109,15 @@ def test_first_tags_and_top_tags_bounded(spark):
     t = spark.createDataFrame([(1, f"t{i:02d}") for i in range(15)] + [(1, "t00")], "movie_id bigint, tag string")
     r = A.first_tags(t).first()
     assert r.tag_events == 16 and r.distinct_tags == 15 and r.first_tags == [f"t{i:02d}" for i in range(10)]
+
+
+def test_global_row_number_matches_window(spark):
+    from pyspark.sql import Window
+
+    from quarry.operators.windows import global_row_number
+
+    df = spark.createDataFrame([(i, (i * 37) % 11, f"t{i}") for i in range(500)], "id bigint, score bigint, tag string")
+    order = [F.col("score").desc(), F.col("tag").asc()]
+    a = {r.id: r.rk for r in global_row_number(df, order, "rk", partitions=7).collect()}
+    b = {r.id: r.rk for r in df.withColumn("rk", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, 501))
