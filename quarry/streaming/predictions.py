@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..operators.sequence import chunk_offsets, chunk_streams, chunk_window, with_halo
+
 
 def _majority(buf: Column) -> Column:
     """(class, mean confidence) of the most frequent class in an array of (c, p) structs, lowest class on ties."""
@@ -28,11 +30,17 @@ def _majority(buf: Column) -> Column:
     return F.struct(best.alias("c"), mean.alias("p"))
 
 
-def smooth_predictions(frames: DataFrame, n: int = 10, min_n: int = 5) -> DataFrame:
-    """Batch form: one row per detection with its smoothed class and confidence and buffer size."""
+def smooth_predictions(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Batch form: one row per detection with its smoothed class and confidence and buffer size.
+
+    Long streams are split into ordered chunks with the previous chunk's last detections as a halo
+    (see ``quarry.operators.sequence``), so one busy stream does not occupy a single task.
+    """
     d = frames.filter(F.col("class").isNotNull())
-    w = Window.partitionBy("stream_id").orderBy("ts", "event_id").rowsBetween(1 - n, 0)
+    d = with_halo(chunk_streams(d, "stream_id", "ts", chunk_rows, min_chunk=n - 1), "stream_id", ["ts", "event_id"], n - 1)
+    w = chunk_window("stream_id", ["ts", "event_id"]).rowsBetween(1 - n, 0)
     d = d.withColumn("_buf", F.collect_list(F.struct(F.col("class").alias("c"), F.col("confidence").cast("double").alias("p"))).over(w))
+    d = d.filter(~F.col("_halo"))
     m = _majority(F.col("_buf"))
     small = F.size("_buf") < min_n
     return d.select(
@@ -50,21 +58,42 @@ def confidence_band(c: Column) -> Column:
     return F.when(c.isNull(), None).when(c > 70, "high").when(c > 50, "medium").otherwise("low")
 
 
-def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5) -> DataFrame:
+def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
     """Batch form: per frame after the first ``warmup``, the shown class and confidence and a band.
 
-    Detection frames show their smoothed result; other frames repeat the latest earlier one.
+    Detection frames show their smoothed result; other frames repeat the latest earlier one. Long
+    streams are processed in ordered chunks: frame numbers add the row counts of earlier chunks,
+    and a chunk's frames before its first detection take the last result of earlier chunks (a
+    small table of one row per chunk).
     """
-    s = smooth_predictions(frames, n, min_n).select("event_id", "smoothed_class", "smoothed_confidence")
-    f = frames.join(s, "event_id", "left")
-    w = Window.partitionBy("stream_id").orderBy("ts", "event_id")
+    s = smooth_predictions(frames, n, min_n, chunk_rows).select("event_id", "smoothed_class", "smoothed_confidence")
+    f = chunk_streams(frames.join(s, "event_id", "left"), "stream_id", "ts", chunk_rows)
+    w = chunk_window("stream_id", ["ts", "event_id"])
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    res = F.struct(F.col("smoothed_class").alias("c"), F.col("smoothed_confidence").alias("p"))
+    f = f.select(
+        "stream_id",
+        "event_id",
+        "_chunk",
+        F.row_number().over(w).alias("_local"),
+        F.last(F.when(F.col("smoothed_class").isNotNull(), res), ignorenulls=True).over(upto).alias("_shown"),
+    )
+    last_per_chunk = f.groupBy("stream_id", "_chunk").agg(F.max_by("_shown", "_local").alias("_end"))
+    carry = last_per_chunk.select(
+        "stream_id",
+        "_chunk",
+        F.last("_end", ignorenulls=True)
+        .over(Window.partitionBy("stream_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    f = f.join(chunk_offsets(f, "stream_id"), ["stream_id", "_chunk"]).join(carry, ["stream_id", "_chunk"])
+    shown = F.coalesce(F.col("_shown"), F.col("_carry"))
     f = f.select(
         "stream_id",
         "event_id",
-        F.row_number().over(w).cast("bigint").alias("frame_no"),
-        F.last("smoothed_class", ignorenulls=True).over(upto).cast("int").alias("shown_class"),
-        F.last("smoothed_confidence", ignorenulls=True).over(upto).alias("shown_confidence"),
+        (F.col("_local") + F.col("_offset")).cast("bigint").alias("frame_no"),
+        shown["c"].cast("int").alias("shown_class"),
+        shown["p"].alias("shown_confidence"),
     )
     return f.filter(F.col("frame_no") > warmup).withColumn("band", confidence_band(F.col("shown_confidence")))
 

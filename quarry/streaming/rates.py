@@ -11,27 +11,37 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..operators.sequence import chunk_streams, chunk_window, with_halo
+
 OUT_SCHEMA = "user_id bigint, event_id bigint, gap_seconds double, rate double, rolling_rate double"
 STATE_SCHEMA = "last_ts double, last_id bigint, rates string"
 
 
-def rolling_rate(events: DataFrame, key: str = "user_id", ts: str = "ts", tie: str = "event_id", n: int = 30) -> DataFrame:
-    """Batch form: per event, seconds since the stream's previous event, 1/gap and the rolling mean."""
-    w = Window.partitionBy(key).orderBy(ts, tie)
+def rolling_rate(
+    events: DataFrame, key: str = "user_id", ts: str = "ts", tie: str = "event_id", n: int = 30, chunk_rows: int = 1_000_000
+) -> DataFrame:
+    """Batch form: per event, seconds since the stream's previous event, 1/gap and the rolling mean.
+
+    Streams longer than ``chunk_rows`` are split into ordered chunks, each carrying the previous
+    chunk's last ``n`` events as a halo, so a very active stream is spread over many tasks.
+    """
+    c = with_halo(chunk_streams(events.select(key, tie, ts), key, ts, chunk_rows, min_chunk=n), key, [ts, tie], n)
+    w = chunk_window(key, [ts, tie])
     prev = F.lag(ts).over(w)
     gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts)) / 1e6
-    e = events.select(key, tie, ts, gap.alias("gap_seconds"))
+    e = c.select(key, tie, ts, "_chunk", "_halo", gap.alias("gap_seconds"))
     e = e.withColumn("rate", F.when(F.col("gap_seconds") != 0, 1.0 / F.col("gap_seconds")))
-    return e.select(
+    e = e.withColumn("rolling_rate", F.avg("rate").over(w.rowsBetween(1 - n, 0)))
+    return e.filter(~F.col("_halo")).select(
         F.col(key).cast("bigint").alias("user_id"),
         F.col(tie).cast("bigint").alias("event_id"),
         "gap_seconds",
         "rate",
-        F.avg("rate").over(w.rowsBetween(1 - n, 0)).alias("rolling_rate"),
+        "rolling_rate",
     )
 
 

@@ -96,3 +96,44 @@ def test_ratings_arrival_equals_batch_cleaning(spark, tmp_path):
     want = sorted((r.user_id, r.movie_id, float(r.rating)) for r in silver_ratings(allrows).collect())
     assert got == want == [(1, 1, 4.0), (3, 1, 2.0), (4, 4, 1.0)]
     assert len(os.listdir(target)) >= 3
+
+
+def test_chunked_windows_equal_single_stream_windows(spark):
+    frames = _frames(spark)
+    a = P.smooth_predictions(frames).orderBy("event_id").collect()
+    for size in (5, 12):
+        b = P.smooth_predictions(frames, chunk_rows=size).orderBy("event_id").collect()
+        assert [(r.event_id, r.smoothed_class, r.buffer_size, round(r.smoothed_confidence, 9)) for r in a] == [
+            (r.event_id, r.smoothed_class, r.buffer_size, round(r.smoothed_confidence, 9)) for r in b
+        ]
+    h1 = P.hold_last(frames, warmup=5).orderBy("event_id").collect()
+    h2 = P.hold_last(frames, warmup=5, chunk_rows=6).orderBy("event_id").collect()
+    assert [tuple(r) for r in h1] == [tuple(r) for r in h2]
+
+
+def test_chunked_rolling_rate_equals_plain(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(i, t + dt.timedelta(seconds=i * 1.5 + (i % 3)), 0 if i % 5 else 1, "view", 1.0, None) for i in range(300)]
+    ev = spark.createDataFrame(rows, "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string")
+    a = {r.event_id: r for r in R.rolling_rate(ev).collect()}
+    b = {r.event_id: r for r in R.rolling_rate(ev, chunk_rows=40).collect()}
+    assert set(a) == set(b)
+    for k in a:
+        assert (a[k].gap_seconds is None) == (b[k].gap_seconds is None)
+        if a[k].rolling_rate is not None:
+            assert abs(a[k].rolling_rate - b[k].rolling_rate) < 1e-9
+
+
+def test_hot_streams_are_split_into_ordered_chunks(spark):
+    from quarry.operators.sequence import chunk_streams
+
+    frames = _frames(spark)
+    c = chunk_streams(frames, "stream_id", "ts", chunk_rows=12, min_chunk=5)
+    per = {(r.stream_id, r._chunk): r.n for r in c.groupBy("stream_id", "_chunk").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert len({k for k in per if k[0] == "a"}) >= 4 and min(per.values()) >= 5
+    bounds = c.groupBy("stream_id", "_chunk").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy("stream_id", "_chunk").collect()
+    for x, y in zip(bounds, bounds[1:]):
+        if x.stream_id == y.stream_id:
+            assert x.hi < y.lo
