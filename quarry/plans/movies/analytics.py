@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ...functions.arrays import element_pairs
 from ...functions.numbers import compact_number, pct
 from ...operators.audit import RunContext
 from ...operators.dedup import top_k_per_key
@@ -94,17 +95,20 @@ def movie_rating_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_genre_pairs(clean_movies: DataFrame, *extra: str) -> DataFrame:
+    """One row per movie and pair of genre-list positions i < j, names ordered (genre_a <= genre_b)."""
+    e = clean_movies.select("movie_id", *extra, F.explode(element_pairs(F.col("genres_array"))).alias("_p"))
+    return e.select("movie_id", *extra, F.col("_p.a").alias("genre_a"), F.col("_p.b").alias("genre_b"))
+
+
 def genre_pairs(clean_movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Genre pairs per pair of list positions i < j, names ordered; movies and ratings each covers.
 
-    Ratings are first reduced to a count and sum per movie, so the join multiplies per-movie rows
-    by the (small) number of pairs in that movie's list, never rating rows.
+    Pairs are generated inside each movie row (no self-join). Ratings are first reduced to a count
+    and sum per movie, so the join multiplies per-movie rows by the (small) number of pairs in that
+    movie's list, never rating rows.
     """
-    a = clean_movies.select("movie_id", F.posexplode("genres_array").alias("i", "ga"))
-    b = clean_movies.select("movie_id", F.posexplode("genres_array").alias("j", "gb"))
-    p = a.join(b, "movie_id").filter(F.col("i") < F.col("j")).select(
-        "movie_id", F.least("ga", "gb").alias("genre_a"), F.greatest("ga", "gb").alias("genre_b")
-    )
+    p = movie_genre_pairs(clean_movies)
     p = p.groupBy("movie_id", "genre_a", "genre_b").agg(F.count(F.lit(1)).alias("occ"))
     p = p.join(movie_rating_totals(ratings), "movie_id", "left")
     n = F.coalesce(F.col("n_ratings"), F.lit(0)) * F.col("occ")
@@ -381,3 +385,19 @@ def _with_movies(sql: str) -> str:
 
 GENRE_UNNEST_SQL = _with_movies(GENRE_UNNEST_SQL)
 WIDEN_GENRES_SQL = _with_movies(WIDEN_GENRES_SQL)
+
+GENRE_PAIRS_SQL = _with_movies(
+    """
+WITH m AS ({movies}),
+e AS (SELECT movie_id, unnest(range(1, len(genres_array) + 1)) AS i, unnest(genres_array) AS g FROM m),
+p AS (SELECT x.movie_id, least(x.g, y.g) AS a, greatest(x.g, y.g) AS b FROM e x JOIN e y ON x.movie_id = y.movie_id AND x.i < y.i),
+"""
+    + f"""v AS ({VALID_RATINGS_SQL}),
+mr AS (SELECT movie_id, count(*) AS n, sum(rating_value) AS s FROM v GROUP BY movie_id)
+SELECT a AS genre_a, b AS genre_b, count(DISTINCT p.movie_id) AS movie_count,
+       CAST(sum(coalesce(mr.n, 0)) AS BIGINT) AS rating_count,
+       sum(mr.s) / nullif(sum(coalesce(mr.n, 0)), 0) AS avg_rating
+FROM p LEFT JOIN mr ON p.movie_id = mr.movie_id
+GROUP BY a, b
+"""
+)

@@ -267,15 +267,11 @@ def kpi_genre_combinations(movies: DataFrame, ratings: DataFrame, ctx: RunContex
 
     Synergy = .5·mean/5 + .3·min(log10(n+1)/5, 1) + .2·min(movies/50, 1).
     """
-    from .analytics import genre_pairs
+    from .analytics import genre_pairs, movie_genre_pairs
 
     recent_year = int(ctx.as_of[:4]) - 5
     p = genre_pairs(movies, ratings)
-    pm = movies.select("movie_id", F.posexplode("genres_array").alias("i", "ga"), "release_year")
-    pm2 = movies.select("movie_id", F.posexplode("genres_array").alias("j", "gb"))
-    pairs = pm.join(pm2, "movie_id").filter(F.col("i") < F.col("j")).select(
-        "movie_id", F.least("ga", "gb").alias("genre_a"), F.greatest("ga", "gb").alias("genre_b"), "release_year"
-    ).distinct()
+    pairs = movie_genre_pairs(movies, "release_year").distinct()
     rec = pairs.groupBy("genre_a", "genre_b").agg(F.count_if(F.col("release_year") >= recent_year).alias("recent_movies_5yr"))
     pos = ratings.groupBy("movie_id").agg(F.count_if(F.col("rating_value") >= 4.0).alias("_pos"))
     pp = pairs.select("movie_id", "genre_a", "genre_b").join(pos, "movie_id").groupBy("genre_a", "genre_b").agg(F.sum("_pos").alias("_pos"))
