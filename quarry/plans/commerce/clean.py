@@ -305,3 +305,55 @@ SELECT customer_id, customer_unique_id, CAST(customer_zip_code_prefix AS VARCHAR
        TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
 FROM ranked WHERE rn = 1
 """
+
+PAYMENT_CANDIDATES_SQL = """
+SELECT order_id, payment_sequential,
+  CASE WHEN lower(trim(payment_type)) IN ('credit_card', 'credit card', 'card') THEN 'credit_card'
+       WHEN lower(trim(payment_type)) IN ('boleto', 'bank_slip', 'bank slip') THEN 'boleto'
+       WHEN lower(trim(payment_type)) IN ('voucher', 'gift_card') THEN 'voucher'
+       WHEN lower(trim(payment_type)) IN ('debit_card', 'debit card') THEN 'debit_card'
+       WHEN lower(trim(payment_type)) IN ('not_defined', 'undefined', 'unknown') THEN 'not_defined'
+       ELSE lower(trim(payment_type)) END AS payment_type,
+  payment_installments, CAST(round(payment_value, 2) AS DECIMAL(10,2)) AS payment_value
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, payment_sequential
+                               ORDER BY payment_value DESC NULLS LAST, payment_installments DESC NULLS LAST, payment_type NULLS LAST) AS rn
+  FROM payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
+) WHERE rn = 1
+"""
+
+SILVER_PAYMENTS_SQL = f"""
+WITH c AS ({PAYMENT_CANDIDATES_SQL}),
+q AS (SELECT quantile_cont(CAST(payment_value AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(payment_value AS DOUBLE), 0.75) AS q3 FROM c)
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM c, q
+WHERE payment_installments > 0 AND payment_value > 0
+  AND CAST(payment_value AS DOUBLE) BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+"""
+
+SILVER_ORDERS_SQL = """
+WITH base AS (
+  SELECT * FROM shop_orders
+  WHERE order_id IS NOT NULL AND trim(order_id) <> '' AND customer_id IS NOT NULL AND trim(customer_id) <> ''
+    AND order_status IS NOT NULL AND trim(order_status) <> ''
+    AND order_purchase_timestamp IS NOT NULL AND order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL
+    AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_purchase_timestamp DESC, order_approved_at, order_delivered_carrier_date,
+                               order_delivered_customer_date, order_estimated_delivery_date, order_status) AS rn
+  FROM base
+), parsed AS (
+  SELECT order_id, customer_id, upper(trim(order_status)) AS order_status,
+    try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS p, try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') AS a,
+    try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') AS c, try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') AS d,
+    try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') AS e
+  FROM ranked WHERE rn = 1
+), ok AS (
+  SELECT *, CAST(d AS DATE) - CAST(p AS DATE) AS days FROM parsed
+  WHERE p IS NOT NULL AND a IS NOT NULL AND c IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL
+), q AS (SELECT quantile_cont(days, 0.25) AS q1, quantile_cont(days, 0.75) AS q3 FROM ok)
+SELECT order_id, customer_id, order_status, p AS order_purchase_timestamp, a AS order_approved_at, c AS order_delivered_carrier_date,
+       d AS order_delivered_customer_date, e AS order_estimated_delivery_date, TIMESTAMP '2025-01-01 00:00:00' AS loaded_at
+FROM ok, q
+WHERE NOT (d < p OR d < c OR a < p OR e < p) AND days BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+"""

@@ -564,3 +564,36 @@ def revenue_growth(clean_orders: DataFrame, clean_payments: DataFrame, as_of: st
         "current_month_orders",
         "previous_month_orders",
     )
+
+
+def _revenue_growth_sql() -> str:
+    from .clean import SILVER_ORDERS_SQL, SILVER_PAYMENTS_SQL
+
+    return f"""
+WITH o AS ({SILVER_ORDERS_SQL}), pay AS ({SILVER_PAYMENTS_SQL}),
+r AS (
+  SELECT o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS d, CAST(sum(pay.payment_value) AS DOUBLE) AS v
+  FROM o JOIN pay ON o.order_id = pay.order_id
+  WHERE upper(o.order_status) NOT IN ('CANCELED', 'CANCELLED', 'UNAVAILABLE')
+  GROUP BY o.order_id, CAST(o.order_purchase_timestamp AS DATE)
+), g AS (
+  SELECT
+    coalesce(sum(v) FILTER (WHERE d >= DATE '2024-12-01' AND d < DATE '2025-01-01'), 0) AS current_month_revenue,
+    coalesce(sum(v) FILTER (WHERE d >= DATE '2024-11-01' AND d < DATE '2024-12-01'), 0) AS previous_month_revenue,
+    coalesce(sum(v) FILTER (WHERE d >= DATE '2024-01-01' AND d < DATE '2025-01-01'), 0) AS current_year_revenue,
+    coalesce(sum(v) FILTER (WHERE d >= DATE '2023-01-01' AND d < DATE '2024-01-01'), 0) AS previous_year_revenue,
+    count(DISTINCT order_id) FILTER (WHERE d >= DATE '2024-12-01' AND d < DATE '2025-01-01') AS current_month_orders,
+    count(DISTINCT order_id) FILTER (WHERE d >= DATE '2024-11-01' AND d < DATE '2024-12-01') AS previous_month_orders
+  FROM r
+)
+SELECT current_month_revenue, previous_month_revenue,
+  round(100.0 * (current_month_revenue - previous_month_revenue) / nullif(previous_month_revenue, 0), 2) AS month_growth_pct,
+  current_year_revenue, previous_year_revenue,
+  round(100.0 * (current_year_revenue - previous_year_revenue) / nullif(previous_year_revenue, 0), 2) AS year_growth_pct,
+  current_month_orders, previous_month_orders
+FROM g
+"""
+
+
+# Reference SQL (DuckDB dialect) of the revenue growth query over the raw tables.
+REVENUE_GROWTH_SQL = _revenue_growth_sql()

@@ -215,7 +215,9 @@ def export_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def promote_raw(spark: SparkSession, root: str) -> DataFrame:
     """Register the stored raw movie tables as external tables and copy them to managed tables."""
-    return S.promote_tables(spark, {f"bronze_{t}": table_path(root, t) for t in S.MOVIE_TABLES})
+    return S.promote_tables(
+        spark, {f"bronze_{t}": table_path(root, t) for t in S.MOVIE_TABLES}, location_root=f"{shared_dir(spark)}/catalog"
+    )
 
 
 def _raw_locations(root: str) -> dict[str, str]:

@@ -144,13 +144,21 @@ def compact_parquet(spark: SparkSession, src: str, dst: str, n_files: int = 1) -
     spark.read.parquet(src).repartition(n_files).write.mode("overwrite").option("compression", "snappy").parquet(dst)
 
 
-def promote_tables(spark: SparkSession, locations: dict[str, str], database: str = "quarry_raw", prefix: str = "bronze_") -> DataFrame:
+def promote_tables(
+    spark: SparkSession, locations: dict[str, str], database: str = "quarry_raw", prefix: str = "bronze_", location_root: str | None = None
+) -> DataFrame:
     """Register each stored folder as an external table, then copy it to a managed table.
 
     The managed copy drops columns whose name starts with '_' (lineage) and the layer prefix of
-    its name ('bronze_ratings' becomes 'ratings'). Returns (table_name, column_names, row_count).
+    its name ('bronze_ratings' becomes 'ratings'). A database the catalog does not know yet is
+    created at a new folder under ``location_root``, so folders left by earlier sessions are never
+    reused. Returns (table_name, column_names, row_count).
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    import uuid
+
+    if not spark.catalog.databaseExists(database):
+        where = f" LOCATION '{location_root.rstrip('/')}/{database}_{uuid.uuid4().hex[:12]}'" if location_root else ""
+        spark.sql(f"CREATE DATABASE {database}{where}")
     out = []
     for raw_name, path in locations.items():
         ext = f"{database}.{raw_name}"
