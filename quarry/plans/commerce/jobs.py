@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ...operators.audit import RunContext
-from ...session import shared_dir, use_utc
+from ...session import materialize, shared_dir, use_utc
 from ...sources import storage as S
 from ...sources.tables import read_table, table_path
 from . import audit as AU
@@ -90,9 +90,12 @@ def seller_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """Customer view. Clean orders feed four of its inputs, so they are materialised once."""
+    orders = materialize(clean_orders(spark, root))
     return M.vw_customer_360(
-        customer_dimension(spark, root), sales_fact(spark, root), review_fact(spark, root),
-        logistics_fact(spark, root), clean_orders(spark, root),
+        M.dim_customer(clean_customers(spark, root), orders, CTX),
+        M.facts_sales(orders, clean_order_items(spark, root), clean_payments(spark, root), CTX),
+        review_fact(spark, root), M.facts_logistics(orders, CTX), orders,
     )
 
 
@@ -108,7 +111,9 @@ def wide_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return M.kpi_customer_metrics(customer_360(spark, root), CTX)
+    """One-row customer KPI; the customer view feeds two passes (aggregates and exact median), so
+    it is materialised once."""
+    return M.kpi_customer_metrics(materialize(customer_360(spark, root)), CTX)
 
 
 def logistics_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +133,15 @@ def review_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return M.kpi_sales_metrics(wide_sales(spark, root), clean_orders(spark, root), CTX, growth_as_of=GROWTH_AS_OF)
+    """One-row sales KPI; clean orders feed the sales, customer and logistics inputs and the cancel
+    rate, so they are materialised once."""
+    orders = materialize(clean_orders(spark, root))
+    sales = M.facts_sales(orders, clean_order_items(spark, root), clean_payments(spark, root), CTX)
+    wide = M.vm_sales_orders_fact(
+        sales, M.dim_customer(clean_customers(spark, root), orders, CTX), None, product_dimension(spark, root),
+        M.facts_logistics(orders, CTX), review_fact(spark, root),
+    )
+    return M.kpi_sales_metrics(wide, orders, CTX, growth_as_of=GROWTH_AS_OF)
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:

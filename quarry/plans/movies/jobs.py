@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators.audit import RunContext
-from ...session import shared_dir, use_utc
+from ...session import materialize, shared_dir, use_utc
 from ...sources import storage as S
 from ...sources.tables import read_table, table_path
 from . import analytics as A
@@ -279,8 +279,16 @@ def time_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary. The clean ratings feed five inputs, so they are materialised once."""
+    cr = materialize(clean_ratings(spark, root))
+    fact = M.fact_ratings(cr, CTX)
+    dm = movie_dimension(spark, root)
+    tags = clean_tags(spark, root)
+    m360 = V.view_movie_360(dm, fact, tags, clean_genome_scores(spark, root), clean_genome_tags(spark, root))
+    u360 = V.view_user_360(M.dim_users(cr, CTX), fact, dm, tags, CTX)
     return V.kpi_executive_summary(
-        rating_fact(spark, root), movie_performance(spark, root), user_engagement(spark, root), genre_analysis(spark, root), time_series(spark, root), CTX
+        fact, V.kpi_movie_performance(m360), V.kpi_user_engagement(u360), V.view_genre_analysis(fact, dm, CTX),
+        V.kpi_time_series(fact, M.dim_date(spark, CTX)), CTX,
     )
 
 

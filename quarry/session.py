@@ -82,3 +82,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
         spark.sparkContext.addPyFile(out)
     spark.conf.set("spark.quarry.shipped", "true")
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage (reliable checkpoint).
+
+    Used where one intermediate feeds several consumers in the same job, so it is neither
+    recomputed per consumer nor lost with an executor. When the session has no checkpoint folder
+    yet, one below ``shared_dir`` is set.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
