@@ -49,38 +49,35 @@ def shared_dir(spark: SparkSession) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers (for Arrow-batched pandas functions).
 
-    The package is zipped once per session into the shared folder and added with ``addPyFile``,
-    which Spark distributes to every executor.
+    The package is zipped once per session, written to the shared folder through the Hadoop file
+    system (so any cluster storage works) and added with ``addPyFile``, which distributes it to
+    every executor.
     """
     import hashlib
+    import io
     import os
     import zipfile
 
     if spark.conf.get("spark.quarry.shipped", "false") == "true":
         return
-    import importlib.util
-
-    try:
-        importlib.util.find_spec("quarry")
-    except ModuleNotFoundError:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    files = sorted(
-        os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs if f.endswith(".py")
-    )
+    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(pkg_dir) for f in fs if f.endswith(".py"))
     digest = hashlib.sha1("".join(f + str(os.path.getmtime(f)) for f in files).encode()).hexdigest()[:12]
-    target = shared_dir(spark)
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    local = target.startswith("/")
-    out = f"{target}/_pyfiles/quarry-{digest}.zip"
-    if local:
-        os.makedirs(os.path.dirname(out), exist_ok=True)
-        if not os.path.exists(out):
-            with zipfile.ZipFile(out, "w") as z:
-                for f in files:
-                    z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
-        spark.sparkContext.addPyFile(out)
+    out = f"{shared_dir(spark)}/_pyfiles/quarry-{digest}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            for f in files:
+                z.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
+        stream = fs.create(path, True)
+        try:
+            stream.write(bytearray(buf.getvalue()))
+        finally:
+            stream.close()
+    spark.sparkContext.addPyFile(path.toString())
     spark.conf.set("spark.quarry.shipped", "true")
 
 
