@@ -108,9 +108,7 @@ CLEAN_SUITES = {
         Check("product_id", "not_null"), Check("product_id", "unique"),
         Check("product_category_name", "not_null"),
         Check("product_weight_g", "between", {"min": 10, "max": 50000}),
-        Check("product_length_cm", "between", {"min": 1, "max": 200}),
-        Check("product_height_cm", "between", {"min": 1, "max": 200}),
-        Check("product_width_cm", "between", {"min": 1, "max": 200}),
+        *[Check(side, "expression_is_true", {"expression": f"{side} > 0 AND {side} <= 200"}) for side in ("product_length_cm", "product_height_cm", "product_width_cm")],
         Check("product_photos_qty", "expression_is_true", {"expression": "product_photos_qty >= 0"}),
     ],
 }

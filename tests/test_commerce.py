@@ -112,3 +112,19 @@ def test_exact_quantile_matches_percentile(spark):
         want = df.agg(F.percentile("x", F.lit(p))).first()[0]
         assert abs(exact_quantile(df, "x", p, accuracy=100) - want) < 1e-9
     assert exact_quantile(df.filter("x is null"), "x", 0.5) is None
+
+
+def test_check_suites_find_raw_faults_and_pass_clean_tables(spark, data_dir):
+    import os
+
+    from quarry.plans.commerce import jobs
+
+    root = os.path.join(data_dir, "sf0.01")
+    raw = {(r.table_name, r.column_name, r.check_name): r for r in jobs.raw_key_checks(spark, root).collect()}
+    assert raw[("shop_orders", "order_id", "unique")].status == "error"
+    assert raw[("payments", "order_id,payment_sequential", "unique_combination")].failures > 0
+    values = {(r.table_name, r.check_name): r.status for r in jobs.raw_value_checks(spark, root).collect()}
+    assert values[("reviews", "between")] == "error" and values[("shop_orders", "accepted_values")] == "error"
+    clean = jobs.quality_suite(spark, root).collect()
+    assert [r for r in clean if r.status == "error"] == []
+    assert any(r.status == "pass" for r in clean)
