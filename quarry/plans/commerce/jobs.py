@@ -249,3 +249,8 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     put("kpi_logistics_metrics", M.kpi_logistics_metrics(M.vm_delivery_performance(fl), CTX))
     put("kpi_review_metrics", M.kpi_review_metrics(M.vm_review_score_analysis(fr), CTX))
     return spark.createDataFrame(out, "table_name string, row_count bigint")
+
+
+def delivery_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery performance per customer state over clean delivered orders."""
+    return M.delivery_by_state(logistics_fact(spark, root), clean_customers(spark, root))

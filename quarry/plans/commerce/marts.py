@@ -597,3 +597,38 @@ FROM g
 
 # Reference SQL (DuckDB dialect) of the revenue growth query over the raw tables.
 REVENUE_GROWTH_SQL = _revenue_growth_sql()
+
+
+def delivery_by_state(logistics: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, mean and worst delivery days, on-time share and mean
+    margin against the estimate. Logistics rows are keyed by customer, so the join is one-to-one
+    per order and the aggregate is partial before the shuffle on state."""
+    c = customers.select(md5_key(F.col("customer_id")).alias("customer_key"), "customer_state")
+    j = logistics.join(c, "customer_key")
+    return j.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.round(F.avg("total_delivery_days"), 2).alias("avg_delivery_days"),
+        F.max("total_delivery_days").alias("max_delivery_days"),
+        pct(F.count_if(F.col("delivery_status") == "On Time"), F.count(F.lit(1))).alias("on_time_pct"),
+        F.round(F.avg("delivery_vs_estimate_days"), 2).alias("avg_days_before_estimate"),
+    )
+
+
+def _delivery_by_state_sql() -> str:
+    from .clean import SILVER_CUSTOMERS_SQL, SILVER_ORDERS_SQL
+
+    return f"""
+WITH o AS ({SILVER_ORDERS_SQL}), c AS ({SILVER_CUSTOMERS_SQL})
+SELECT c.customer_state, count(*) AS delivered_orders,
+  round(avg(CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_purchase_timestamp AS DATE)), 2) AS avg_delivery_days,
+  CAST(max(CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_purchase_timestamp AS DATE)) AS INTEGER) AS max_delivery_days,
+  round(100.0 * count(*) FILTER (WHERE o.order_delivered_customer_date <= o.order_estimated_delivery_date) / count(*), 2) AS on_time_pct,
+  round(avg(CAST(o.order_estimated_delivery_date AS DATE) - CAST(o.order_delivered_customer_date AS DATE)), 2) AS avg_days_before_estimate
+FROM o JOIN c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'DELIVERED'
+GROUP BY c.customer_state
+"""
+
+
+# Reference SQL (DuckDB dialect) of the delivery performance per customer state.
+DELIVERY_BY_STATE_SQL = _delivery_by_state_sql()
