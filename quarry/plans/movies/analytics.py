@@ -401,3 +401,25 @@ FROM p LEFT JOIN mr ON p.movie_id = mr.movie_id
 GROUP BY a, b
 """
 )
+
+CLEAN_TAGS_SQL = r"""
+WITH d AS (SELECT DISTINCT userId, movieId, tag, "timestamp" FROM tags),
+t AS (SELECT userId, movieId, regexp_replace(tag, '^\s+|\s+$', '', 'g') AS t, "timestamp" FROM d)
+SELECT userId AS user_id, movieId AS movie_id, lower(t) AS tag FROM t
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND t IS NOT NULL AND length(t) >= 3
+"""
+
+FIRST_TAGS_SQL = f"""
+WITH c AS ({CLEAN_TAGS_SQL})
+SELECT movie_id, count(*) AS tag_events, count(DISTINCT tag) AS distinct_tags, list_sort(list(DISTINCT tag))[1:10] AS first_tags
+FROM c GROUP BY movie_id
+"""
+
+USER_DIMENSION_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT user_id, min(rating_date) AS first_rating_date, max(rating_date) AS last_rating_date,
+       CAST(max(rating_date) - min(rating_date) AS BIGINT) AS user_tenure_days,
+       CAST(DATE '2025-01-01' - max(rating_date) AS BIGINT) AS day_since_last_activity,
+       count(*) AS lifetime_rating_count, count(DISTINCT movie_id) AS lifetime_movies_count
+FROM v GROUP BY user_id
+"""
