@@ -53,6 +53,24 @@ def rating_quartiles_approx(ratings: DataFrame, accuracy: int = 1000) -> DataFra
     )
 
 
+def rating_quartiles_exact(ratings: DataFrame) -> DataFrame:
+    """Per movie: count and exact q25, median, q75 — the ratings at ranks ceil(p·count).
+
+    ``percentile_disc`` keeps a value→count map per task and merges maps after the shuffle;
+    ratings take at most ten distinct values, so even the hottest movie costs ten entries per
+    task, and the result pins the rank error of ``rating_quartiles_approx``.
+    """
+    def disc(p: float):
+        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY rating_value)").cast("double")
+
+    return ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        disc(0.25).alias("q25"),
+        disc(0.5).alias("median"),
+        disc(0.75).alias("q75"),
+    )
+
+
 def rating_counts_compact(ratings: DataFrame) -> DataFrame:
     """Per movie: rating count and its compact display form (1.2K, 3.4M)."""
     c = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
@@ -322,6 +340,19 @@ SELECT movie_id, count(*) AS rating_count, count(DISTINCT user_id) AS user_count
 FROM v GROUP BY movie_id
 """
 
+RATING_QUARTILES_EXACT_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+r AS (SELECT movie_id, rating_value,
+             row_number() OVER (PARTITION BY movie_id ORDER BY rating_value) AS rn,
+             count(*) OVER (PARTITION BY movie_id) AS n
+      FROM v)
+SELECT movie_id, any_value(n) AS rating_count,
+       max(rating_value) FILTER (WHERE rn = ceil(0.25 * n)) AS q25,
+       max(rating_value) FILTER (WHERE rn = ceil(0.5 * n)) AS median,
+       max(rating_value) FILTER (WHERE rn = ceil(0.75 * n)) AS q75
+FROM r GROUP BY movie_id
+"""
+
 USER_RATING_BANDS_SQL = f"""
 WITH v AS ({VALID_RATINGS_SQL})
 SELECT user_id,

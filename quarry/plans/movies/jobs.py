@@ -131,6 +131,10 @@ def rating_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return A.rating_quartiles_approx(valid_ratings(spark, root))
 
 
+def rating_quartiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    return A.rating_quartiles_exact(valid_ratings(spark, root))
+
+
 def rating_counts_compact(spark: SparkSession, root: str) -> DataFrame:
     return A.rating_counts_compact(valid_ratings(spark, root))
 

@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -121,3 +123,37 @@ def test_global_row_number_matches_window(spark):
     a = {r.id: r.rk for r in global_row_number(df, order, "rk", partitions=7).collect()}
     b = {r.id: r.rk for r in df.withColumn("rk", F.row_number().over(Window.orderBy(*order))).collect()}
     assert a == b and sorted(a.values()) == list(range(1, 501))
+
+
+def _ranked_quartiles(rows):
+    by = {}
+    for _, m, _, v in rows:
+        by.setdefault(m, []).append(v)
+    out = {}
+    for m, vs in by.items():
+        vs.sort()
+        n = len(vs)
+        out[m] = (n, vs, [vs[math.ceil(p * n) - 1] for p in (0.25, 0.5, 0.75)])
+    return out
+
+
+def test_quartiles_exact_and_approx_against_ranks(spark):
+    rng = random.Random(7)
+    steps = [0.5 * k for k in range(1, 11)]
+    rows = [(u, 1, u, rng.choice(steps)) for u in range(1, 3001)]  # one hot movie
+    rows += [(1, 2, 1, 4.0)]  # a single rating
+    rows += [(u, 3, u, 3.0) for u in range(1, 5)] + [(9, 3, 9, 5.0)]  # heavy ties
+    rows += [(u, 4, u, rng.choice(steps)) for u in range(1, 8)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, timestamp_unix bigint, rating_value double")
+    want = _ranked_quartiles(rows)
+    exact = {r.movie_id: r for r in A.rating_quartiles_exact(df).collect()}
+    approx = {r.movie_id: r for r in A.rating_quartiles_approx(df).collect()}
+    assert set(exact) == set(approx) == set(want)
+    for m, (n, vs, qs) in want.items():
+        e, a = exact[m], approx[m]
+        assert e.rating_count == a.rating_count == n
+        assert [e.q25, e.median, e.q75] == qs
+        for p, got in zip((0.25, 0.5, 0.75), (a.q25, a.median, a.q75)):
+            rank = math.ceil(p * n)
+            lo, hi = vs.index(got) + 1, n - vs[::-1].index(got)
+            assert lo - 0.01 * n <= rank <= hi + 0.01 * n
