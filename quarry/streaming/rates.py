@@ -2,7 +2,8 @@
 
 The batch form is a row-frame window; the streaming form keeps, per stream, the last event time
 and the last n-1 rates in state (``applyInPandasWithState``), so each micro-batch only touches its
-own rows. Both order a stream by (ts, event_id).
+own rows, and computes gaps and rolling means column-wise over each stream's rows of the batch.
+Both order a stream by (ts, event_id).
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..operators.sequence import chunk_streams, chunk_window, with_halo
 
 OUT_SCHEMA = "user_id bigint, event_id bigint, gap_seconds double, rate double, rolling_rate double"
-STATE_SCHEMA = "last_ts double, last_id bigint, rates string"
+STATE_SCHEMA = "last_us bigint, last_id bigint, rates string"
 
 
 def rolling_rate(
@@ -49,25 +51,28 @@ def _rate_state_fn(n: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
-            last_ts, last_id, rates_json = state.get
-            rates = json.loads(rates_json)
+            last_us, last_id, rates_json = state.get
+            carried = [np.nan if r is None else r for r in json.loads(rates_json)]
         else:
-            last_ts, last_id, rates = None, None, []
-        pdf["tsec"] = pd.to_datetime(pdf["ts"]).astype("int64") / 1e9
-        pdf = pdf.sort_values(["tsec", "event_id"], kind="mergesort")
-        out = []
-        for t, eid in zip(pdf["tsec"], pdf["event_id"]):
-            if last_ts is not None and (t, eid) <= (last_ts, last_id):
-                continue
-            gap = None if last_ts is None else float(round((t - last_ts) * 1e6) / 1e6)
-            rate = None if gap is None or gap == 0 else 1.0 / gap
-            rates = (rates + [rate])[-n:]
-            vals = [r for r in rates if r is not None]
-            out.append((key[0], int(eid), gap, rate, (sum(vals) / len(vals)) if vals else None))
-            last_ts, last_id = t, int(eid)
-        if last_ts is not None:
-            state.update((last_ts, last_id, json.dumps(rates[-(n - 1):] if n > 1 else [])))
-        yield pd.DataFrame(out, columns=["user_id", "event_id", "gap_seconds", "rate", "rolling_rate"])
+            last_us, last_id, carried = None, None, []
+        t = pd.DataFrame(
+            {"us": pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64"), "event_id": pdf["event_id"].astype("int64")}
+        ).sort_values(["us", "event_id"], kind="mergesort", ignore_index=True)
+        if last_us is not None:
+            t = t[(t["us"] > last_us) | ((t["us"] == last_us) & (t["event_id"] > last_id))].reset_index(drop=True)
+        if t.empty:
+            yield pd.DataFrame(columns=["user_id", "event_id", "gap_seconds", "rate", "rolling_rate"])
+            return
+        prev = t["us"].shift(1)
+        if last_us is not None:
+            prev.iloc[0] = last_us
+        gap = (t["us"] - prev) / 1e6
+        rate = (1.0 / gap).where(gap != 0)
+        seq = pd.Series(np.concatenate([np.asarray(carried, dtype="float64"), rate.to_numpy(dtype="float64")]))
+        rolling = seq.rolling(n, min_periods=1).mean().to_numpy()[len(carried):]
+        tail = seq.to_numpy()[-(n - 1):] if n > 1 else []
+        state.update((int(t["us"].iloc[-1]), int(t["event_id"].iloc[-1]), json.dumps([None if np.isnan(r) else float(r) for r in tail])))
+        yield pd.DataFrame({"user_id": key[0], "event_id": t["event_id"], "gap_seconds": gap, "rate": rate, "rolling_rate": rolling})
 
     return fn
 

@@ -137,3 +137,37 @@ def test_hot_streams_are_split_into_ordered_chunks(spark):
     for x, y in zip(bounds, bounds[1:]):
         if x.stream_id == y.stream_id:
             assert x.hi < y.lo
+
+
+def test_rolling_rate_stream_odd_rows_equal_batch(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    rng = random.Random(3)
+    t0 = dt.datetime(2024, 1, 1)
+    rows, us = [], {1: 0, 2: 0, 3: 0}
+    for i in range(400):
+        u = 1 if i % 4 else rng.choice([2, 3])  # user 1 holds three quarters of the events
+        us[u] += rng.choice([0, 0, 1, 250_000, 1_000_000, 7_500_001])  # zero gaps give NULL rates
+        rows.append((i, t0 + dt.timedelta(microseconds=us[u]), u, "view", 1.0, None))
+    schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    ev = spark.createDataFrame(rows, schema)
+    src = str(tmp_path / "ev")
+    for lo in range(0, 400, 80):
+        part = rows[lo : lo + 80]
+        rng.shuffle(part)
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+    out = str(tmp_path / "out")
+    run_available(R.rolling_rate_stream(read_files_stream(spark, src, schema, max_files=1)), out, str(tmp_path / "ck"))
+    s = {r.event_id: r for r in spark.read.schema(R.OUT_SCHEMA).parquet(out).collect()}
+    b = {r.event_id: r for r in R.rolling_rate(ev).collect()}
+    assert set(s) == set(b) == set(range(400))
+    assert any(r.rate is None and r.gap_seconds == 0 for r in b.values())
+    for k, want in b.items():
+        got = s[k]
+        assert got.user_id == want.user_id
+        for c in ("gap_seconds", "rate", "rolling_rate"):
+            x, y = getattr(got, c), getattr(want, c)
+            assert (x is None) == (y is None), (k, c, x, y)
+            if y is not None:
+                assert abs(x - y) <= 1e-9 * max(1.0, abs(y)), (k, c, x, y)
