@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -30,15 +32,15 @@ def _majority(buf: Column) -> Column:
     return F.struct(best.alias("c"), mean.alias("p"))
 
 
-def smooth_predictions(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Batch form: one row per detection with its smoothed class and confidence and buffer size.
+# Frame order within a stream; class and confidence break ties between frames that share a time
+# and an event id, so batch and streaming forms number such frames alike (NULLs first).
+ORDER = ["ts", "event_id", "class", "confidence"]
 
-    Long streams are split into ordered chunks with the previous chunk's last detections as a halo
-    (see ``quarry.operators.sequence``), so one busy stream does not occupy a single task.
-    """
+
+def _smoothed(frames: DataFrame, n: int, min_n: int, chunk_rows: int) -> DataFrame:
     d = frames.filter(F.col("class").isNotNull())
-    d = with_halo(chunk_streams(d, "stream_id", "ts", chunk_rows, min_chunk=n - 1), "stream_id", ["ts", "event_id"], n - 1)
-    w = chunk_window("stream_id", ["ts", "event_id"]).rowsBetween(1 - n, 0)
+    d = with_halo(chunk_streams(d, "stream_id", "ts", chunk_rows, min_chunk=n - 1), "stream_id", ORDER, n - 1)
+    w = chunk_window("stream_id", ORDER).rowsBetween(1 - n, 0)
     d = d.withColumn("_buf", F.collect_list(F.struct(F.col("class").alias("c"), F.col("confidence").cast("double").alias("p"))).over(w))
     d = d.filter(~F.col("_halo"))
     m = _majority(F.col("_buf"))
@@ -48,27 +50,55 @@ def smooth_predictions(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_row
         "event_id",
         "ts",
         F.col("class").cast("int").alias("class"),
+        F.col("confidence").cast("double").alias("confidence"),
         F.when(small, F.col("class")).otherwise(m["c"]).cast("int").alias("smoothed_class"),
         F.when(small, F.col("confidence").cast("double")).otherwise(m["p"]).alias("smoothed_confidence"),
         F.size("_buf").cast("int").alias("buffer_size"),
     )
 
 
+def smooth_predictions(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Batch form: one row per detection with its smoothed class and confidence and buffer size.
+
+    Long streams are split into ordered chunks with the previous chunk's last detections as a halo
+    (see ``quarry.operators.sequence``), so one busy stream does not occupy a single task.
+    """
+    return _smoothed(frames, n, min_n, chunk_rows).drop("confidence")
+
+
 def confidence_band(c: Column) -> Column:
     return F.when(c.isNull(), None).when(c > 70, "high").when(c > 50, "medium").otherwise("low")
 
 
+def _join_per_chunk(rows: DataFrame, per_chunk: DataFrame) -> DataFrame:
+    """Join one-row-per-(stream, chunk) values onto rows; a NULL stream id is a stream too."""
+    r = per_chunk.withColumnRenamed("stream_id", "_s").withColumnRenamed("_chunk", "_c")
+    cond = rows["stream_id"].eqNullSafe(r["_s"]) & (rows["_chunk"] == r["_c"])
+    return rows.join(r, cond).drop("_s", "_c")
+
+
 def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
     """Batch form: per frame after the first ``warmup``, the shown class and confidence and a band.
 
-    Detection frames show their smoothed result; other frames repeat the latest earlier one. Long
+    Detection frames show their smoothed result; other frames repeat the latest earlier one. Each
+    frame is either a smoothed detection or a frame without one, so the two are unioned, never
+    joined: repeated event ids keep one row per frame. Long
     streams are processed in ordered chunks: frame numbers add the row counts of earlier chunks,
     and a chunk's frames before its first detection take the last result of earlier chunks (a
     small table of one row per chunk).
     """
-    s = smooth_predictions(frames, n, min_n, chunk_rows).select("event_id", "smoothed_class", "smoothed_confidence")
-    f = chunk_streams(frames.join(s, "event_id", "left"), "stream_id", "ts", chunk_rows)
-    w = chunk_window("stream_id", ["ts", "event_id"])
+    s = _smoothed(frames, n, min_n, chunk_rows).drop("buffer_size")
+    idle = frames.filter(F.col("class").isNull()).select(
+        "stream_id",
+        "event_id",
+        "ts",
+        F.col("class").cast("int").alias("class"),
+        F.col("confidence").cast("double").alias("confidence"),
+        F.lit(None).cast("int").alias("smoothed_class"),
+        F.lit(None).cast("double").alias("smoothed_confidence"),
+    )
+    f = chunk_streams(s.unionByName(idle), "stream_id", "ts", chunk_rows)
+    w = chunk_window("stream_id", ORDER)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     res = F.struct(F.col("smoothed_class").alias("c"), F.col("smoothed_confidence").alias("p"))
     f = f.select(
@@ -86,7 +116,7 @@ def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5,
         .over(Window.partitionBy("stream_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    f = f.join(chunk_offsets(f, "stream_id"), ["stream_id", "_chunk"]).join(carry, ["stream_id", "_chunk"])
+    f = _join_per_chunk(_join_per_chunk(f, chunk_offsets(f, "stream_id")), carry)
     shown = F.coalesce(F.col("_shown"), F.col("_carry"))
     f = f.select(
         "stream_id",
@@ -102,47 +132,104 @@ FRAME_SCHEMA = (
     "stream_id string, event_id bigint, ts timestamp_ntz, class int, frame_no bigint, smoothed_class int, "
     "smoothed_confidence double, buffer_size int, shown_class int, shown_confidence double"
 )
-STATE_SCHEMA = "frames bigint, last_ts double, last_id bigint, buf string, shown_class int, shown_conf double"
+STATE_SCHEMA = "frames bigint, last_us bigint, last_id bigint, buf string, shown_class int, shown_conf double"
+
+
+def _window_majority(c: np.ndarray, p: np.ndarray, ok: np.ndarray, block: int = 65536):
+    """Per window row of ``c`` (classes), ``p`` (confidences) and ``ok`` (real entries): the most
+    frequent class, lowest on ties, and its mean confidence. Rows are taken in blocks so the
+    pairwise comparison stays small however long the stream."""
+    best = np.empty(len(c), dtype="int64")
+    mean = np.empty(len(c), dtype="float64")
+    for lo in range(0, len(c), block):
+        cb, pb, ob = c[lo : lo + block], p[lo : lo + block], ok[lo : lo + block]
+        counts = ((cb[:, :, None] == cb[:, None, :]) & ob[:, None, :]).sum(axis=2)
+        counts = np.where(ob, counts, -1)
+        top = counts.max(axis=1, keepdims=True)
+        w = np.where(counts == top, cb, np.iinfo("int64").max).min(axis=1)
+        hit = ob & (cb == w[:, None])
+        best[lo : lo + block] = w
+        mean[lo : lo + block] = np.where(hit, pb, 0.0).sum(axis=1) / hit.sum(axis=1)
+    return best, mean
 
 
 def _smooth_state_fn(n: int, min_n: int):
+    cols = ["stream_id", "event_id", "ts", "class", "frame_no", "smoothed_class", "smoothed_confidence", "buffer_size", "shown_class", "shown_confidence"]
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
-            frames, last_ts, last_id, buf_json, shown_c, shown_p = state.get
+            frames, last_us, last_id, buf_json, shown_c, shown_p = state.get
             buf = json.loads(buf_json)
         else:
-            frames, last_ts, last_id, buf, shown_c, shown_p = 0, None, None, [], None, None
-        pdf["tsec"] = pd.to_datetime(pdf["ts"]).astype("int64") / 1e9
-        pdf = pdf.sort_values(["tsec", "event_id"], kind="mergesort")
-        out = []
-        for row in pdf.itertuples(index=False):
-            t, eid = row.tsec, int(row.event_id)
-            if last_ts is not None and (t, eid) <= (last_ts, last_id):
-                continue
-            frames += 1
-            sc = sp = size = None
-            cls = None if pd.isna(row[3]) else int(row[3])
-            if cls is not None:
-                buf = (buf + [[cls, float(row.confidence)]])[-n:]
-                size = len(buf)
-                if size < min_n:
-                    sc, sp = cls, float(row.confidence)
-                else:
-                    counts: dict[int, int] = {}
-                    for c, _ in buf:
-                        counts[c] = counts.get(c, 0) + 1
-                    sc = min(counts, key=lambda c: (-counts[c], c))
-                    ps = [p for c, p in buf if c == sc]
-                    sp = sum(ps) / len(ps)
-                shown_c, shown_p = sc, sp
-            out.append((key[0], eid, row.ts, cls, frames, sc, sp, size, shown_c, shown_p))
-            last_ts, last_id = t, eid
-        state.update((frames, last_ts, last_id, json.dumps(buf), shown_c, shown_p))
-        yield pd.DataFrame(
-            out,
-            columns=["stream_id", "event_id", "ts", "class", "frame_no", "smoothed_class", "smoothed_confidence", "buffer_size", "shown_class", "shown_confidence"],
+            frames, last_us, last_id, buf, shown_c, shown_p = 0, None, None, [], None, None
+        pdf["_us"] = pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64")
+        pdf = pdf.sort_values(["_us", "event_id", "class", "confidence"], kind="mergesort", na_position="first", ignore_index=True)
+        if last_us is not None:
+            pdf = pdf[(pdf["_us"] > last_us) | ((pdf["_us"] == last_us) & (pdf["event_id"] > last_id))].reset_index(drop=True)
+        if pdf.empty:
+            yield pd.DataFrame(columns=cols)
+            return
+        m = len(pdf)
+        det = pdf["class"].notna().to_numpy()
+        new_c = pdf["class"].to_numpy()[det].astype("int64")
+        new_p = pdf["confidence"].to_numpy(dtype="float64")[det]
+        carried = buf[-(n - 1):] if n > 1 else []
+        k = len(carried)
+        all_c = np.concatenate([np.array([b[0] for b in carried], dtype="int64"), new_c])
+        all_p = np.concatenate([np.array([b[1] for b in carried], dtype="float64"), new_p])
+        pad = n - 1
+        pc = np.concatenate([np.zeros(pad, dtype="int64"), all_c])
+        pp = np.concatenate([np.zeros(pad, dtype="float64"), all_p])
+        po = np.concatenate([np.zeros(pad, dtype=bool), np.ones(len(all_c), dtype=bool)])
+        wc = sliding_window_view(pc, n)[k:]
+        wp = sliding_window_view(pp, n)[k:]
+        wo = sliding_window_view(po, n)[k:]
+        size = wo.sum(axis=1)
+        best, mean = _window_majority(wc, wp, wo)
+        small = size < min_n
+        sc = np.where(small, new_c, best)
+        sp = np.where(small, new_p, mean)
+        smoothed_c = pd.Series(pd.NA, index=range(m), dtype="Int64")
+        smoothed_p = pd.Series(np.nan, index=range(m), dtype="float64")
+        sizes = pd.Series(pd.NA, index=range(m), dtype="Int64")
+        raw_c = pd.Series(pd.NA, index=range(m), dtype="Int64")
+        raw_c[det] = new_c
+        smoothed_c[det] = sc
+        smoothed_p[det] = sp
+        sizes[det] = size
+        shown_cls = smoothed_c.ffill()
+        shown_conf = smoothed_p.where(det).ffill()
+        if shown_c is not None:
+            shown_cls = shown_cls.fillna(shown_c)
+            shown_conf = shown_conf.fillna(shown_p)
+        out = pd.DataFrame(
+            {
+                "stream_id": key[0],
+                "event_id": pdf["event_id"].astype("int64"),
+                "ts": pdf["ts"],
+                "class": raw_c,
+                "frame_no": frames + np.arange(1, m + 1, dtype="int64"),
+                "smoothed_class": smoothed_c,
+                "smoothed_confidence": smoothed_p,
+                "buffer_size": sizes,
+                "shown_class": shown_cls.astype("Int64"),
+                "shown_confidence": shown_conf,
+            }
+        )
+        tail = [[int(c), float(x)] for c, x in zip(all_c[-n:], all_p[-n:])]
+        last_c, last_p = out["shown_class"].iloc[-1], out["shown_confidence"].iloc[-1]
+        state.update(
+            (
+                int(frames + m),
+                int(pdf["_us"].iloc[-1]),
+                int(pdf["event_id"].iloc[-1]),
+                json.dumps(tail),
+                None if pd.isna(last_c) else int(last_c),
+                None if pd.isna(last_p) else float(last_p),
+            )
         )
+        yield out
 
     return fn
 

@@ -21,6 +21,8 @@ from ..operators.sequence import chunk_streams, chunk_window, with_halo
 
 OUT_SCHEMA = "user_id bigint, event_id bigint, gap_seconds double, rate double, rolling_rate double"
 STATE_SCHEMA = "last_us bigint, last_id bigint, rates string"
+# Microseconds a missing time maps to: it sorts first, as NULLs do in the batch form's ordering.
+NO_TIME = np.iinfo("int64").min
 
 
 def rolling_rate(
@@ -66,7 +68,8 @@ def _rate_state_fn(n: int):
         prev = t["us"].shift(1)
         if last_us is not None:
             prev.iloc[0] = last_us
-        gap = (t["us"] - prev) / 1e6
+        known = (t["us"] != NO_TIME) & prev.notna() & (prev != NO_TIME)
+        gap = ((t["us"] - prev) / 1e6).where(known)
         rate = (1.0 / gap).where(gap != 0)
         seq = pd.Series(np.concatenate([np.asarray(carried, dtype="float64"), rate.to_numpy(dtype="float64")]))
         rolling = seq.rolling(n, min_periods=1).mean().to_numpy()[len(carried):]

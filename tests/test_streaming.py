@@ -171,3 +171,82 @@ def test_rolling_rate_stream_odd_rows_equal_batch(spark, tmp_path):
             assert (x is None) == (y is None), (k, c, x, y)
             if y is not None:
                 assert abs(x - y) <= 1e-9 * max(1.0, abs(y)), (k, c, x, y)
+
+
+def test_smoothing_stream_odd_rows_equal_batch(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2024, 1, 1)
+    rows, sec = [], {"hot": 0, "cold": 0}
+    for i in range(360):
+        s = "hot" if i % 5 else "cold"
+        sec[s] += rng.choice([0, 1, 2])  # repeated timestamps are ordered by event id
+        c = None if rng.random() < 0.3 else rng.choice([0, 1, 2, 7])
+        rows.append((s, i, t0 + dt.timedelta(seconds=sec[s]), c, None if c is None else float(rng.randint(20, 99))))
+    frames = spark.createDataFrame(rows, FRAMES)
+    src = str(tmp_path / "src")
+    for lo in range(0, 360, 45):
+        part = rows[lo : lo + 45]
+        rng.shuffle(part)
+        spark.createDataFrame(part, FRAMES).coalesce(1).write.mode("append").parquet(src)
+    out = str(tmp_path / "out")
+    run_available(P.smooth_stream(read_files_stream(spark, src, FRAMES, max_files=1)), out, str(tmp_path / "ck"))
+    streamed = spark.read.schema(P.FRAME_SCHEMA).parquet(out)
+    assert streamed.count() == 360
+    a = {r.event_id: r for r in P.smoothed_from_frames(streamed).collect()}
+    b = {r.event_id: r for r in P.smooth_predictions(frames).collect()}
+    assert set(a) == set(b) == {r[1] for r in rows if r[3] is not None}
+    for k, want in b.items():
+        got = a[k]
+        assert (got.smoothed_class, got.buffer_size) == (want.smoothed_class, want.buffer_size), k
+        assert abs(got.smoothed_confidence - want.smoothed_confidence) < 1e-9
+    h1 = {r.event_id: r for r in P.held_from_frames(streamed, warmup=0).collect()}
+    h2 = {r.event_id: r for r in P.hold_last(frames, warmup=0).collect()}
+    assert set(h1) == set(h2) == set(range(360))
+    for k, want in h2.items():
+        got = h1[k]
+        assert (got.frame_no, got.shown_class, got.band) == (want.frame_no, want.shown_class, want.band), k
+
+
+def test_window_majority_blocks_agree():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    c = rng.integers(0, 4, size=(1000, 10))
+    p = rng.uniform(0, 100, size=(1000, 10))
+    ok = rng.random((1000, 10)) < 0.8
+    ok[:, -1] = True
+    whole = P._window_majority(c, p, ok)
+    blocked = P._window_majority(c, p, ok, block=7)
+    assert (whole[0] == blocked[0]).all() and np.allclose(whole[1], blocked[1])
+    for i in range(0, 1000, 97):
+        vals = [(int(x), float(y)) for x, y, o in zip(c[i], p[i], ok[i]) if o]
+        counts = {}
+        for x, _ in vals:
+            counts[x] = counts.get(x, 0) + 1
+        best = min(counts, key=lambda x: (-counts[x], x))
+        ps = [y for x, y in vals if x == best]
+        assert whole[0][i] == best and abs(whole[1][i] - sum(ps) / len(ps)) < 1e-9
+
+
+def test_hold_last_keeps_one_row_per_frame_with_repeated_ids_and_null_stream(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        ("a", 1, t, 2, 60.0),
+        ("a", 1, t + dt.timedelta(seconds=5), 3, 80.0),  # the same event id again, later
+        ("a", 2, t + dt.timedelta(seconds=1), None, None),
+        ("a", 2, t + dt.timedelta(seconds=1), None, None),  # an exact repeat
+        (None, 3, t, 1, 40.0),
+        (None, 4, t + dt.timedelta(seconds=2), None, None),
+    ]
+    held = P.hold_last(spark.createDataFrame(rows, FRAMES), warmup=0, min_n=1).collect()
+    assert len(held) == len(rows)
+    by = {}
+    for r in held:
+        by.setdefault(r.stream_id, []).append((r.frame_no, r.event_id, r.shown_class))
+    assert sorted(by["a"]) == [(1, 1, 2), (2, 2, 2), (3, 2, 2), (4, 1, 2)]
+    assert sorted(by[None]) == [(1, 3, 1), (2, 4, 1)]
