@@ -4,7 +4,9 @@ Input rows are frames: (stream_id, event_id, ts, class, confidence), class NULL
 detected. Smoothing takes the majority class of the last ``n`` detections (ties to the lowest
 class) with that class's mean confidence; under ``min_n`` detections the raw prediction passes.
 The batch forms use row-frame windows and array functions; the streaming form keeps the detection
-buffer, frame count and last result per stream in state.
+buffer, frame count and last result per stream in state. A frame that arrives in a later
+micro-batch than frames it precedes is kept with NULL frame number and results, and leaves the
+stream's state unchanged.
 """
 
 from __future__ import annotations
@@ -154,8 +156,6 @@ def _window_majority(c: np.ndarray, p: np.ndarray, ok: np.ndarray, block: int =
 
 
 def _smooth_state_fn(n: int, min_n: int):
-    cols = ["stream_id", "event_id", "ts", "class", "frame_no", "smoothed_class", "smoothed_confidence", "buffer_size", "shown_class", "shown_confidence"]
-
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
@@ -166,9 +166,26 @@ def _smooth_state_fn(n: int, min_n: int):
         pdf["_us"] = pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64")
         pdf = pdf.sort_values(["_us", "event_id", "class", "confidence"], kind="mergesort", na_position="first", ignore_index=True)
         if last_us is not None:
-            pdf = pdf[(pdf["_us"] > last_us) | ((pdf["_us"] == last_us) & (pdf["event_id"] > last_id))].reset_index(drop=True)
+            on_time = (pdf["_us"] > last_us) | ((pdf["_us"] == last_us) & (pdf["event_id"] > last_id))
+            late = pdf[~on_time]
+            if len(late):
+                na = pd.Series(pd.NA, index=late.index, dtype="Int64")
+                yield pd.DataFrame(
+                    {
+                        "stream_id": key[0],
+                        "event_id": late["event_id"].astype("int64"),
+                        "ts": late["ts"],
+                        "class": late["class"].astype("Int64"),
+                        "frame_no": na,
+                        "smoothed_class": na,
+                        "smoothed_confidence": np.nan,
+                        "buffer_size": na,
+                        "shown_class": na,
+                        "shown_confidence": np.nan,
+                    }
+                )
+            pdf = pdf[on_time].reset_index(drop=True)
         if pdf.empty:
-            yield pd.DataFrame(columns=cols)
             return
         m = len(pdf)
         det = pdf["class"].notna().to_numpy()
@@ -250,7 +267,8 @@ def smoothed_from_frames(out: DataFrame) -> DataFrame:
 
 
 def held_from_frames(out: DataFrame, warmup: int = 30) -> DataFrame:
-    """Frames after the warm-up from the streaming output, in the batch form's columns."""
-    return out.filter(F.col("frame_no") > warmup).select(
+    """Frames after the warm-up from the streaming output, in the batch form's columns; late
+    frames (no frame number) are kept."""
+    return out.filter((F.col("frame_no") > warmup) | F.col("frame_no").isNull()).select(
         "stream_id", "event_id", "frame_no", "shown_class", "shown_confidence", confidence_band(F.col("shown_confidence")).alias("band")
     )

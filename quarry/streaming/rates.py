@@ -3,7 +3,8 @@
 The batch form is a row-frame window; the streaming form keeps, per stream, the last event time
 and the last n-1 rates in state (``applyInPandasWithState``), so each micro-batch only touches its
 own rows, and computes gaps and rolling means column-wise over each stream's rows of the batch.
-Both order a stream by (ts, event_id).
+Both order a stream by (ts, event_id). A row that arrives in a later micro-batch than rows it
+precedes is kept with NULL gap, rate and rolling rate, and leaves the stream's state unchanged.
 """
 
 from __future__ import annotations
@@ -61,9 +62,12 @@ def _rate_state_fn(n: int):
             {"us": pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64"), "event_id": pdf["event_id"].astype("int64")}
         ).sort_values(["us", "event_id"], kind="mergesort", ignore_index=True)
         if last_us is not None:
-            t = t[(t["us"] > last_us) | ((t["us"] == last_us) & (t["event_id"] > last_id))].reset_index(drop=True)
+            on_time = (t["us"] > last_us) | ((t["us"] == last_us) & (t["event_id"] > last_id))
+            late = t[~on_time]
+            if len(late):
+                yield pd.DataFrame({"user_id": key[0], "event_id": late["event_id"], "gap_seconds": np.nan, "rate": np.nan, "rolling_rate": np.nan})
+            t = t[on_time].reset_index(drop=True)
         if t.empty:
-            yield pd.DataFrame(columns=["user_id", "event_id", "gap_seconds", "rate", "rolling_rate"])
             return
         prev = t["us"].shift(1)
         if last_us is not None:

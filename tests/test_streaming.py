@@ -250,3 +250,32 @@ def test_hold_last_keeps_one_row_per_frame_with_repeated_ids_and_null_stream(spa
         by.setdefault(r.stream_id, []).append((r.frame_no, r.event_id, r.shown_class))
     assert sorted(by["a"]) == [(1, 1, 2), (2, 2, 2), (3, 2, 2), (4, 1, 2)]
     assert sorted(by[None]) == [(1, 3, 1), (2, 4, 1)]
+
+
+def test_late_rows_are_kept_with_null_results(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    src = str(tmp_path / "ev")
+    first = [(i, t + dt.timedelta(seconds=10 * i), 1, "view", 1.0, None) for i in range(1, 6)]
+    late = [(99, t + dt.timedelta(seconds=15), 1, "view", 1.0, None)]  # earlier than rows already seen
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
+    out = str(tmp_path / "out")
+    run_available(R.rolling_rate_stream(read_files_stream(spark, src, schema, max_files=1)), out, str(tmp_path / "ck"))
+    got = {r.event_id: r for r in spark.read.schema(R.OUT_SCHEMA).parquet(out).collect()}
+    assert set(got) == {1, 2, 3, 4, 5, 99}
+    assert (got[99].gap_seconds, got[99].rate, got[99].rolling_rate) == (None, None, None)
+    assert got[5].gap_seconds == 10.0
+
+    fsrc = str(tmp_path / "frames")
+    spark.createDataFrame([("s", i, t + dt.timedelta(seconds=10 * i), 1, 60.0) for i in range(1, 6)], FRAMES).coalesce(1).write.mode("append").parquet(fsrc)
+    spark.createDataFrame([("s", 99, t + dt.timedelta(seconds=15), 2, 70.0)], FRAMES).coalesce(1).write.mode("append").parquet(fsrc)
+    fout = str(tmp_path / "fout")
+    run_available(P.smooth_stream(read_files_stream(spark, fsrc, FRAMES, max_files=1)), fout, str(tmp_path / "fck"))
+    streamed = spark.read.schema(P.FRAME_SCHEMA).parquet(fout)
+    rows = {r.event_id: r for r in streamed.collect()}
+    assert set(rows) == {1, 2, 3, 4, 5, 99}
+    assert rows[99]["class"] == 2 and rows[99].frame_no is None and rows[99].smoothed_class is None
+    assert {r.event_id for r in P.held_from_frames(streamed, warmup=2).collect()} == {3, 4, 5, 99}
