@@ -215,11 +215,13 @@ def _smooth_state_fn(n: int, min_n: int):
         smoothed_c[det] = sc
         smoothed_p[det] = sp
         sizes[det] = size
-        shown_cls = smoothed_c.ffill()
-        shown_conf = smoothed_p.where(det).ffill()
-        if shown_c is not None:
-            shown_cls = shown_cls.fillna(shown_c)
-            shown_conf = shown_conf.fillna(shown_p)
+        # Each frame shows the result of the latest detection up to it (a NULL confidence included).
+        last = np.maximum.accumulate(np.where(det, np.arange(m), -1))
+        seen = last >= 0
+        shown_cls = pd.Series(pd.NA if shown_c is None else shown_c, index=range(m), dtype="Int64")
+        shown_conf = pd.Series(np.nan if shown_p is None else shown_p, index=range(m), dtype="float64")
+        shown_cls[seen] = smoothed_c.to_numpy()[last[seen]]
+        shown_conf[seen] = smoothed_p.to_numpy()[last[seen]]
         out = pd.DataFrame(
             {
                 "stream_id": key[0],
@@ -230,7 +232,7 @@ def _smooth_state_fn(n: int, min_n: int):
                 "smoothed_class": smoothed_c,
                 "smoothed_confidence": smoothed_p,
                 "buffer_size": sizes,
-                "shown_class": shown_cls.astype("Int64"),
+                "shown_class": shown_cls,
                 "shown_confidence": shown_conf,
             }
         )

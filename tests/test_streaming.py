@@ -279,3 +279,18 @@ def test_late_rows_are_kept_with_null_results(spark, tmp_path):
     assert set(rows) == {1, 2, 3, 4, 5, 99}
     assert rows[99]["class"] == 2 and rows[99].frame_no is None and rows[99].smoothed_class is None
     assert {r.event_id for r in P.held_from_frames(streamed, warmup=2).collect()} == {3, 4, 5, 99}
+
+
+def test_detection_without_confidence_is_shown_as_is(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [("s", 1, t, 1, 60.0), ("s", 2, t + dt.timedelta(seconds=1), 2, None), ("s", 3, t + dt.timedelta(seconds=2), None, None)]
+    frames = spark.createDataFrame(rows, FRAMES)
+    src = str(tmp_path / "src")
+    frames.coalesce(1).write.parquet(src)
+    out = str(tmp_path / "out")
+    run_available(P.smooth_stream(read_files_stream(spark, src, FRAMES)), out, str(tmp_path / "ck"))
+    streamed = {r.event_id: (r.frame_no, r.shown_class, r.shown_confidence) for r in P.held_from_frames(spark.read.schema(P.FRAME_SCHEMA).parquet(out), warmup=0).collect()}
+    batch = {r.event_id: (r.frame_no, r.shown_class, r.shown_confidence) for r in P.hold_last(frames, warmup=0).collect()}
+    assert streamed == batch == {1: (1, 1, 60.0), 2: (2, 2, None), 3: (3, 2, None)}
