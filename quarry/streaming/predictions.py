@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.sequence import chunk_offsets, chunk_streams, chunk_window, with_halo
+from ..session import materialize
 
 
 def _majority(buf: Column) -> Column:
@@ -84,11 +85,12 @@ def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5,
 
     Detection frames show their smoothed result; other frames repeat the latest earlier one. Each
     frame is either a smoothed detection or a frame without one, so the two are unioned, never
-    joined: repeated event ids keep one row per frame. Long
-    streams are processed in ordered chunks: frame numbers add the row counts of earlier chunks,
-    and a chunk's frames before its first detection take the last result of earlier chunks (a
-    small table of one row per chunk).
+    joined: repeated event ids keep one row per frame. Long streams are processed in ordered
+    chunks: frame numbers add the row counts of earlier chunks, and a chunk's frames before its
+    first detection take the last result of earlier chunks (a small table of one row per chunk).
+    The frames feed several passes, so they are written once to the checkpoint folder.
     """
+    frames = materialize(frames.select("stream_id", "event_id", "ts", "class", "confidence"))
     s = _smoothed(frames, n, min_n, chunk_rows).drop("buffer_size")
     idle = frames.filter(F.col("class").isNull()).select(
         "stream_id",
