@@ -18,38 +18,65 @@ PIECES = re.compile(rf"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 ENDS_BLANK = re.compile(rf"[{BLANK}]\Z")
 
 
+#: A word with ASCII signs behind it. No token holds both, so the word can be encoded by itself. (The
+#: dotted capital I is left out: in lower case it ends in a mark, which counts as a sign.)
+SIGNED = re.compile(r"(\w*[^\W\d_İ])([!-&(-/:-@\[-`{-~]+)")
+
+
 class PieceTable:
-    """A bounded table of pieces and their ids, filled by ``encode`` (pieces to packed ids)."""
+    """A bounded table of the ids of pieces, filled by ``encode_new`` (texts to packed ids).
+
+    Its keys lack the leading space. Pieces move to ``older`` when ``LIMIT`` newer ones have come, and
+    are forgotten at the next turn unless they were met again. A piece that ends in a blank depends on
+    what follows and is kept as None.
+    """
 
     LIMIT = 400_000
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode_new = encode
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+        self.encode_new = encode_new
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+        self.signs: dict[str, bytes] = {}
 
     def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
-        whole = [p for p in new if not ENDS_BLANK.search(p)]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(whole, self.encode_new(whole)))
+        known, older = self.known, self.older
+        new, signed = set(), []
+        for p in pieces.difference(known):
+            if p in older:
+                known[p] = older[p]
+            elif not p or ENDS_BLANK.search(p):
+                known[p] = None
+            elif m := SIGNED.fullmatch(p):
+                signed.append((p, *m.groups()))
+            else:
+                new.add(p)
+        new.update(w for _, w, _ in signed if w not in known)
+        new = list(new)
+        known.update(zip(new, self.encode_new([" " + p for p in new])))
+        for p, word, signs in signed:
+            if signs not in self.signs:
+                if len(self.signs) > 50_000:
+                    self.signs.clear()
+                self.signs[signs] = self.encode_new([signs])[0]
+            known[p] = known[word] + self.signs[signs]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.LIMIT:
-            self.known.clear()
-        cut = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            cut.append([first, *[" " + p for p in rest]])
+            self.older, self.known = self.known, {}
+        cut = [t.split(" ") for t in texts]
+        firsts = [c.pop(0) for c in cut]
         self.learn(set().union(*cut))
-        out = []
-        for text, pieces in zip(texts, cut):
-            ids = [self.known[p] for p in pieces]
-            if None in ids:  # blanks before a space, or at the end
-                pieces = PIECES.findall(text)
-                self.learn(set(pieces))
-                ids = [i if (i := self.known[p]) is not None else self.encode_new([p])[0] for p in pieces]
-            out.append(b"".join(ids))
+        out, known = [], self.known
+        for text, first, head, rest in zip(texts, firsts, self.encode_new(firsts), cut):
+            ids = [known[p] for p in rest]
+            if ids and ids[-1] is None and rest[-1]:
+                ids[-1] = self.encode_new([" " + rest[-1]])[0]
+            if None in ids or ids and ENDS_BLANK.search(first):  # blanks before a space
+                out.append(b"".join(self.encode_new(PIECES.findall(text))))
+            else:
+                out.append(head + b"".join(ids))
         return out
 
 
@@ -65,7 +92,7 @@ def library_table(path: str) -> PieceTable:
     def encode(pieces: list[str]) -> list[bytes]:
         found = []
         for at in range(0, len(pieces), 5_000):
-            found += [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(pieces[at : at + 5_000], add_special_tokens=False)]
+            found += [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(pieces[at : at + 5_000], add_special_tokens=False)]
         return found
 
     return PieceTable(encode)

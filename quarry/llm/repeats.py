@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import WordHashes, derive, expand, utf8, window_hashes, word_table
+from quarry.llm.texts import WordHashes, derive, drop_finished_shuffles, expand, utf8, window_hashes, word_table
 from quarry.session import materialize
 
 
@@ -64,18 +64,18 @@ class Windows:
         return np.isin((self.doc[spots].astype(np.int64) << 46) | self.marks(spots, h), (of << 46) | flat)
 
 
-def repeated_windows(docs: DataFrame, window: int = 20, base: int = 10) -> tuple[DataFrame, list[int]]:
+def repeated_windows(docs: DataFrame, window: int = 20, base: int = 10) -> dict[int, DataFrame]:
     """Per document key, the marks of windows found alone at each shorter length and first at the full one.
 
-    ``docs`` has the columns ``key`` (long) and ``text``. Returns ``key`` and one array column
-    ``known_<length>`` per level, with the lengths.
+    ``docs`` has the columns ``key`` (long) and ``text``. Returns a table per length, with ``key`` and
+    the array column ``known_<length>``.
     """
     lengths = [base]
     while lengths[-1] < window:
         lengths.append(lengths[-1] * 2)
     if lengths[-1] != window:
         raise ValueError("window must be base times a power of two")
-    known = None
+    known: dict[int, DataFrame] = {}
     for level, length in enumerate(lengths):
         earlier = lengths[:level]
 
@@ -96,16 +96,22 @@ def repeated_windows(docs: DataFrame, window: int = 20, base: int = 10) -> tuple
 
             return work
 
-        rows = docs if known is None else docs.join(known, "key", "left").select("key", *(f"known_{n}" for n in earlier), "text")
+        rows = with_known(docs, known).select("key", *(f"known_{n}" for n in earlier), "text")
         seen = expand(rows, make, "hash long, key long, mark long").groupBy("hash")
         if length == window:
             kept = seen.agg(F.min("key").alias("key"), F.min_by("mark", "key").alias("mark"))
         else:
             kept = seen.agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("mark").alias("mark")).where("n = 1")
-        kept = kept.groupBy("key").agg(F.collect_list("mark").alias(f"known_{length}"))
-        known = kept if known is None else known.join(kept, "key", "full")
-        known = materialize(known)
-    return known, lengths
+        known[length] = materialize(kept.groupBy("key").agg(F.collect_list("mark").alias(f"known_{length}")))
+        del rows, seen, kept
+        drop_finished_shuffles(docs.sparkSession)
+    return known
+
+
+def with_known(docs: DataFrame, known: dict[int, DataFrame]) -> DataFrame:
+    for table in known.values():
+        docs = docs.join(table, "key", "left")
+    return docs
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, base: int = 10, id_col: str = "doc_id", text_col: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -121,8 +127,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, base: int = 10, id_col: st
     copies of a row all keep their words. An empty table gives an empty result.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
-    known, lengths = repeated_windows(docs.select(key.alias("key"), F.col(text_col).alias("text")), window, base)
-    columns = [f"known_{n}" for n in lengths]
+    known = repeated_windows(docs.select(key.alias("key"), F.col(text_col).alias("text")), window, base)
+    columns = [f"known_{n}" for n in known]
+    lengths = list(known)
 
     def make():
         hashes = WordHashes()
@@ -131,8 +138,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, base: int = 10, id_col: st
             texts = utf8(texts)
             words, starts = word_table(texts, hashes)
             found = Windows(words, starts, window)
-            for n, known in zip(lengths, listed):
-                found.drop(known, n)
+            for n, marks in zip(lengths, listed):
+                found.drop(marks, n)
             cover = np.zeros(len(words) + 1, np.int32)
             np.add.at(cover, found.at, 1)
             np.subtract.at(cover, found.at + window, 1)
@@ -146,7 +153,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, base: int = 10, id_col: st
 
         return work
 
-    taken = {c.lower() for c in columns} | {"_key"}
-    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken), key.alias("_key"))
-    rows = rows.join(known.withColumnRenamed("key", "_key"), "_key", "left")
-    return derive(rows, make, "n_words long, n_removed long, kept_text string, kept_sha256 string", (text_col, *columns), ("_key", *columns, *drop))
+    # the documents' own columns travel as one, so that none clashes with the working ones
+    rows = with_known(docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), known).select("row.*", *columns)
+    return derive(rows, make, "n_words long, n_removed long, kept_text string, kept_sha256 string", (text_col, *columns), (*columns, *drop))

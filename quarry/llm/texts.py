@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -88,6 +89,16 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return pc.fill_null(texts.cast(pa.binary()), b"").to_pylist()
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored and that nothing refers to.
+
+    Spark does so once both garbage collectors have seen that the steps are gone, which by itself may
+    come long after the disk is full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class WordHashes(dict):
     """64-bit hashes of words, each computed once while the word stays in this bounded table."""
 
