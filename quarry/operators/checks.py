@@ -44,7 +44,7 @@ def _row_condition(c: Check) -> Column | None:
     if c.kind == "between":
         return col.isNotNull() & ~col.between(F.lit(a["min"]), F.lit(a["max"]))
     if c.kind == "matches":
-        hit = col.rlike("^(?:" + a["pattern"] + ")$")
+        hit = col.rlike(r"\A(?:" + a["pattern"] + r")\z")
         return col.isNotNull() & (hit if a.get("negate") else ~hit)
     if c.kind == "length_between":
         n = F.length(col)

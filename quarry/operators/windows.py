@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import ratio
+from ..session import materialize
 
 
 def moving_avg(c: str, order: Sequence[Column], n: int, partition: Sequence[str] = ()) -> Column:
@@ -45,7 +46,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partiti
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # stored once: a second evaluation could sample other bounds
+    r = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     local = r.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = r.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -54,11 +56,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partiti
     return local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
 
 
-def rank_by_sized(df: DataFrame, metrics: dict[str, Sequence[Column]], max_local_rows: int = 2_000_000) -> DataFrame:
-    """``rank_by`` for inputs whose size is not known in advance: counts the rows first and uses
-    one-partition windows below ``max_local_rows``, ``global_row_number`` above it."""
-    if df.count() <= max_local_rows:
-        return rank_by(df, metrics)
+def rank_by_sized(df: DataFrame, metrics: dict[str, Sequence[Column]]) -> DataFrame:
+    """``rank_by`` for inputs of any size: each ranking is numbered over range partitions."""
     for name, order in metrics.items():
         df = global_row_number(df, order, name)
     return df

@@ -78,7 +78,9 @@ def silver_order_items(items: DataFrame, ctx: RunContext = RunContext()) -> Data
 
 
 def payment_candidates(payments: DataFrame) -> DataFrame:
-    """Best value per (order, sequence), canonical type, value rounded to two places (before fences)."""
+    """Best value per (order, sequence), canonical type, value rounded to two places (before fences).
+
+    A value too large for the type becomes NULL."""
     p = payments.filter(F.col("order_id").isNotNull() & F.col("payment_sequential").isNotNull())
     p = dedup_best(
         p,
@@ -90,7 +92,7 @@ def payment_candidates(payments: DataFrame) -> DataFrame:
         "payment_sequential",
         canonicalize(F.col("payment_type"), PAYMENT_TYPES).alias("payment_type"),
         "payment_installments",
-        F.round("payment_value", 2).cast("decimal(10,2)").alias("payment_value"),
+        F.round("payment_value", 2).try_cast("decimal(10,2)").alias("payment_value"),
     )
 
 
@@ -276,6 +278,7 @@ def silver_sellers(sellers: DataFrame, ctx: RunContext = RunContext(), one_per_z
         normalize_text(F.col("seller_city")).alias("seller_city"),
         F.upper(F.trim("seller_state")).alias("seller_state"),
     )
+    s = s.filter(F.col("seller_city").isNotNull() & F.col("seller_state").isNotNull())
     s = dedup_best(s, ["seller_id"], [F.col("_zip").asc_nulls_last(), F.col("seller_city").asc_nulls_last()])
     if one_per_zip:
         s = dedup_best(s, ["_zip"], [F.col("seller_id").asc()])

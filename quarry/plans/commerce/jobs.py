@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ...operators.audit import RunContext
-from ...session import materialize, shared_dir, use_utc
+from ...session import materialize, new_dir, shared_dir, use_utc
 from ...sources import storage as S
 from ...sources.tables import read_table, table_path
 from . import audit as AU
@@ -196,7 +196,7 @@ def ingest_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def reviews_report(spark: SparkSession, root: str) -> DataFrame:
     """Write clean reviews as a CSV report (NULL as N/A) and return the report read back as text."""
-    path = f"{shared_dir(spark)}/reports/reviews"
+    path = new_dir(spark, "reports/reviews")
     S.export_report(clean_reviews(spark, root).drop("loaded_at"), path)
     return S.read_report(spark, path)
 
@@ -208,7 +208,7 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     Returns one row per output with its row count and, for checks, the number of errors.
     """
     use_utc(spark)
-    base = f"{shared_dir(spark)}/warehouse/commerce"
+    base = new_dir(spark, "warehouse/commerce")
     out: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ are column expressions (``transform``, ``explode``) over those arrays.
 
 from __future__ import annotations
 
+import uuid
+
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -254,6 +256,7 @@ def page_to_flat_table(pages: DataFrame, done: DataFrame, out_root: str, spec: E
     from ...sources.storage import export_report
 
     spark = pages.sparkSession
+    out_root = f"{out_root.rstrip('/')}/{uuid.uuid4().hex}"  # earlier results stay readable
     todo = pages.join(done.filter(F.col("status") == "Success").select("profile_id").distinct(), "profile_id", "left_anti")
     about = extract_section(todo, "about", "About", key="profile_id").select("profile_id", "about")
     ent = extract_entries(todo.select("profile_id", "html"), spec)

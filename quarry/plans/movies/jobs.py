@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators.audit import RunContext
-from ...session import materialize, shared_dir, use_utc
+from ...session import materialize, new_dir, shared_dir, use_utc
 from ...sources import storage as S
 from ...sources.tables import read_table, table_path
 from . import analytics as A
@@ -80,7 +80,7 @@ def genome_score_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact_dir(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/warehouse/movies/{name}"
+    return new_dir(spark, f"warehouse/movies/{name}")
 
 
 def write_rating_fact(fact: DataFrame, path: str) -> None:
@@ -196,7 +196,7 @@ def ingest_raw(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     files = {t: table_path(root, t) for t in S.MOVIE_TABLES}
     return S.ingest_files(
-        spark, files, f"{shared_dir(spark)}/raw_movies", naming=S.bronze_name, mode="overwrite",
+        spark, files, new_dir(spark, "raw_movies"), naming=S.bronze_name, mode="overwrite",
         lineage=(CTX.as_of, root),
     )
 
@@ -214,7 +214,7 @@ def clean_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def export_clean(spark: SparkSession, root: str) -> DataFrame:
     """Export the six clean tables as single-file Snappy Parquet folders and report row counts."""
-    return S.export_parquet(spark, clean_tables(spark, root), f"{shared_dir(spark)}/exports/movies", n_files=1)
+    return S.export_parquet(spark, clean_tables(spark, root), new_dir(spark, "exports/movies"), n_files=1)
 
 
 def promote_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +303,7 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     Facts are partitioned as laid out: ratings by month, tag events by day, genome scores by an
     integer range of movie ids, movie KPIs by release-year decade. Returns one row per table.
     """
-    base = f"{shared_dir(spark)}/warehouse/movies"
+    base = new_dir(spark, "warehouse/movies")
     written: list[tuple[str, str]] = []
 
     def put(name: str, df: DataFrame, by: list[str] | None = None, sort: list[str] | None = None, writer=None) -> DataFrame:

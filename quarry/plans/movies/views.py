@@ -271,8 +271,8 @@ def kpi_genre_combinations(movies: DataFrame, ratings: DataFrame, ctx: RunContex
 
     recent_year = int(ctx.as_of[:4]) - 5
     p = genre_pairs(movies, ratings)
-    pairs = movie_genre_pairs(movies, "release_year").distinct()
-    rec = pairs.groupBy("genre_a", "genre_b").agg(F.count_if(F.col("release_year") >= recent_year).alias("recent_movies_5yr"))
+    pairs = movie_genre_pairs(movies, "release_year")  # a genre listed twice counts twice, as in the totals
+    rec = pairs.distinct().groupBy("genre_a", "genre_b").agg(F.count_if(F.col("release_year") >= recent_year).alias("recent_movies_5yr"))
     pos = ratings.groupBy("movie_id").agg(F.count_if(F.col("rating_value") >= 4.0).alias("_pos"))
     pp = pairs.select("movie_id", "genre_a", "genre_b").join(pos, "movie_id").groupBy("genre_a", "genre_b").agg(F.sum("_pos").alias("_pos"))
     k = p.filter(F.col("rating_count") >= min_ratings).join(rec, ["genre_a", "genre_b"], "left").join(pp, ["genre_a", "genre_b"], "left")
@@ -367,7 +367,7 @@ def kpi_tag_analytics(ti: DataFrame, ctx: RunContext = RunContext()) -> DataFram
 
 
 def kpi_time_series(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Daily series over the calendar's days with ratings: counts, means, 7- and 30-row averages,
+    """Daily series over all days with ratings, in the calendar or not: counts, means, 7- and 30-row averages,
     day/week/month/quarter change, trend and activity labels.
 
     Monthly and quarterly means average the rounded daily means. The day series is small, so its
@@ -378,7 +378,13 @@ def kpi_time_series(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("unique_users"), F.count_distinct("movie_id").alias("unique_movies"),
     )
     cal = F.broadcast(dim_date.select(F.col("date_day").alias("rating_date"), "year", "month", "quarter", "day_name", "is_weekend"))
-    d = day.join(cal, "rating_date")
+    d = day.join(cal, "rating_date", "left").withColumns(
+        {
+            "year": F.coalesce("year", F.year("rating_date")), "month": F.coalesce("month", F.month("rating_date")),
+            "quarter": F.coalesce("quarter", F.quarter("rating_date")), "day_name": F.coalesce("day_name", F.date_format("rating_date", "EEEE")),
+            "is_weekend": F.coalesce("is_weekend", F.dayofweek("rating_date").isin(1, 7)),
+        }
+    )
     o = [F.col("rating_date")]
     d = d.withColumns(
         {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...session import shared_dir
+from ...session import new_dir
 from ...sources.tables import read_table
 from . import images as I
 from . import model as M
@@ -41,13 +41,13 @@ def training_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 
 def train(spark: SparkSession, root: str) -> M.TrainResult:
     data, tr, va = training_sets(spark, root)
-    return M.train_classifier(tr, va, max_epochs=10, path=f"{shared_dir(spark)}/models/images")
+    return M.train_classifier(tr, va, max_epochs=10, path=new_dir(spark, "models/images"))
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train, keep the best model by validation loss, save it, and report sizes and accuracy."""
     data, tr, va = training_sets(spark, root)
-    res = M.train_classifier(tr, va, max_epochs=10, path=f"{shared_dir(spark)}/models/images")
+    res = M.train_classifier(tr, va, max_epochs=10, path=new_dir(spark, "models/images"))
     pred = M.predict_top_k(res.model, va).join(va.select("vec_id", "class_index"), "vec_id")
     acc = pred.agg(F.avg((F.col("predicted_class") == F.col("class_index")).cast("double")).alias("validation_accuracy"))
     sizes = data.agg(
@@ -67,6 +67,6 @@ def predict_top_k(spark: SparkSession, root: str) -> DataFrame:
 def train_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Whole image job: encode, split, train, predict the held-out set and report per-class scores."""
     data, tr, va = training_sets(spark, root)
-    res = M.train_classifier(tr, va, max_epochs=10, path=f"{shared_dir(spark)}/models/images")
+    res = M.train_classifier(tr, va, max_epochs=10, path=new_dir(spark, "models/images"))
     pred = M.predict_top_k(res.model, va).join(va.select("vec_id", "class_index"), "vec_id")
     return M.classification_report(pred, truth="class_index", pred="predicted_class")

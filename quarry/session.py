@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -37,15 +39,23 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that materialise tables write below this folder, which every executor can reach. When the
-    session names none, the table warehouse (``spark.sql.warehouse.dir``) is used instead.
+    Jobs that materialise tables write below this folder, which every executor can reach. A local
+    session that names none uses the table warehouse (``spark.sql.warehouse.dir``); a cluster must
+    name one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
     return path.rstrip("/")
 
 
+def new_dir(spark: SparkSession, name: str) -> str:
+    """A folder below ``shared_dir`` for one run, so that results of earlier runs stay readable."""
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers (for Arrow-batched pandas functions).
 

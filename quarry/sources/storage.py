@@ -13,9 +13,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Declared column types of the twelve raw tables, as the loaders receive them.
 LINEAGE = "_ingestion_timestamp timestamp, _source_file string, _source_bucket string"
+LINEAGE_COLUMNS = ("_ingestion_timestamp", "_source_file", "_source_bucket")
 RAW_SCHEMAS = {
     "movies": "movieId bigint, title string, genres string, " + LINEAGE,
     "ratings": "userId bigint, movieId bigint, rating double, timestamp bigint, " + LINEAGE,
@@ -56,11 +58,17 @@ def upper_name(path: str) -> str:
 
 
 def read_declared(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw file with its declared schema (CSV files: header, quoted multi-line fields)."""
+    """Read a raw file with its declared schema (CSV files: header, quoted multi-line fields).
+
+    Lineage columns that the file lacks are left out, so that ``with_lineage`` can add them."""
     r = spark.read.schema(schema)
     if fmt == "csv":
-        return r.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    return r.parquet(path)
+        r = r.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
+        names = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
+        declared = StructType.fromDDL(schema)
+        return r.schema(StructType([f for f in declared if f.name in names or f.name not in LINEAGE_COLUMNS])).csv(path)
+    df, present = r.parquet(path), set(spark.read.parquet(path).columns)
+    return df.drop(*(c for c in LINEAGE_COLUMNS if c in df.columns and c not in present))
 
 
 def with_lineage(df: DataFrame, loaded_at: str, bucket: str) -> DataFrame:
@@ -263,6 +271,8 @@ def export_report(df: DataFrame, path: str, na: str = "N/A", timestamp_format: s
         .option("encoding", "UTF-8")
         .option("timestampFormat", timestamp_format)
         .option("timestampNTZFormat", timestamp_format)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -282,12 +292,12 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: list[str] | None = None, cluster_by: list[str] | None = None) -> None:
     """Write a table partitioned by ``by`` with files clustered (sorted) on ``cluster_by``.
 
-    Rows are shuffled on the partition columns first, so each partition value is written by one
-    task as few, large files; sorting within partitions keeps Parquet min/max statistics tight on
+    Rows are rebalanced on the partition columns first: small partition values are written by one
+    task each, and Spark splits a large one over several. Sorting within partitions keeps Parquet min/max statistics tight on
     the clustering columns, which lets filters on them skip row groups.
     """
     if by:
-        df = df.repartition(*by)
+        df = df.hint("rebalance", *by)
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
     w = df.write.mode("overwrite").option("compression", "snappy")
