@@ -17,6 +17,9 @@ DEFAULT_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app: str = "quarry", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package.
 
@@ -96,9 +99,14 @@ def materialize(df):
 
     Used where one intermediate feeds several consumers in the same job, so it is neither
     recomputed per consumer nor lost with an executor. When the session has no checkpoint folder
-    yet, one below ``shared_dir`` is set.
+    yet, one below ``shared_dir`` is set. Shuffle files of the computation are deleted at its end.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the setting holds for frames made under it
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
