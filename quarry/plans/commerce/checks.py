@@ -111,6 +111,20 @@ CLEAN_SUITES = {
         *[Check(side, "expression_is_true", {"expression": f"{side} > 0 AND {side} <= 200"}) for side in ("product_length_cm", "product_height_cm", "product_width_cm")],
         Check("product_photos_qty", "expression_is_true", {"expression": "product_photos_qty >= 0"}),
     ],
+    "sellers": [
+        Check("seller_id", "not_null"), Check("seller_id", "unique"),
+        Check("seller_id", "length_between", {"min": 32, "max": 32}, severity="warn"),
+        Check("seller_zip_code_prefix", "unique", severity="warn"),
+        Check("seller_zip_code_prefix", "matches", {"pattern": "[0-9]{5}"}),
+        Check("seller_zip_code_prefix", "expression_is_true", {"expression": "cast(seller_zip_code_prefix AS int) BETWEEN 1000 AND 99999"}, severity="warn"),
+        Check("seller_city", "not_empty_string"), Check("seller_state", "matches", {"pattern": STATES_PATTERN}),
+    ],
+    "geolocation": [
+        Check("geolocation_zip_code_prefix", "not_null"), Check("geolocation_zip_code_prefix", "unique"),
+        Check("geolocation_zip_code_prefix", "matches", {"pattern": "[0-9]{5}"}),
+        Check("geolocation_lat", "between", {"min": -34, "max": 5}), Check("geolocation_lng", "between", {"min": -74, "max": -34}),
+        Check("geolocation_city", "not_empty_string", severity="warn"), Check("geolocation_state", "matches", {"pattern": STATES_PATTERN}),
+    ],
 }
 
 

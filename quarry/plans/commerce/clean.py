@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ...functions.dates import day_diff, parse_ntz
-from ...functions.text import canonicalize, normalize_text, null_sentinels
+from ...functions.text import blank_to_null, canonicalize, normalize_text, null_sentinels
 from ...operators.audit import RunContext
 from ...operators.dedup import dedup_best
 from ...operators.stats import attach_scalars, clamp, impute_by_group, iqr_fences, quartiles
@@ -271,15 +271,14 @@ STATES = (
 
 def silver_sellers(sellers: DataFrame, ctx: RunContext = RunContext(), one_per_zip: bool = True) -> DataFrame:
     """Padded ZIP and normalised city; one row per seller, then (by default) one seller per ZIP,
-    then ZIP 1000..99999 and a valid state."""
-    s = sellers.filter(F.col("seller_id").isNotNull()).select(
-        "seller_id",
+    then ZIP 1000..99999 and a valid state. Rows with a NULL or blank field are dropped first."""
+    s = sellers.select(
+        blank_to_null(F.col("seller_id")).alias("seller_id"),
         F.col("seller_zip_code_prefix").alias("_zip"),
-        normalize_text(F.col("seller_city")).alias("seller_city"),
-        F.upper(F.trim("seller_state")).alias("seller_state"),
-    )
-    s = s.filter(F.col("seller_city").isNotNull() & F.col("seller_state").isNotNull())
-    s = dedup_best(s, ["seller_id"], [F.col("_zip").asc_nulls_last(), F.col("seller_city").asc_nulls_last()])
+        blank_to_null(normalize_text(F.col("seller_city"))).alias("seller_city"),
+        F.upper(blank_to_null(F.col("seller_state"))).alias("seller_state"),
+    ).dropna()
+    s = dedup_best(s, ["seller_id"], [F.col("_zip").asc(), F.col("seller_state").asc(), F.col("seller_city").asc()])
     if one_per_zip:
         s = dedup_best(s, ["_zip"], [F.col("seller_id").asc()])
     s = s.filter(F.col("_zip").between(1000, 99999) & F.col("seller_state").isin(*STATES))

@@ -47,6 +47,19 @@ def clean_products(spark: SparkSession, root: str) -> DataFrame:
     return C.silver_products(_raw(spark, root, "products"), None, CTX)
 
 
+def clean_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return C.silver_sellers(_raw(spark, root, "sellers"), CTX)
+
+
+def seller_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return M.dim_seller(clean_sellers(spark, root), CTX)
+
+
+def located_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension of all valid sellers, those that share a ZIP included, so that each keeps its sales."""
+    return M.dim_seller(C.silver_sellers(_raw(spark, root, "sellers"), CTX, one_per_zip=False), CTX)
+
+
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return M.dim_customer(clean_customers(spark, root), clean_orders(spark, root), CTX)
 
@@ -86,7 +99,14 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
-    return M.vm_seller_performance(sales_fact(spark, root), review_fact(spark, root), logistics_fact(spark, root))
+    return M.vm_seller_performance(
+        located_sellers(spark, root), sales_fact(spark, root), review_fact(spark, root), logistics_fact(spark, root),
+        clean_order_items(spark, root),
+    )
+
+
+def seller_geography(spark: SparkSession, root: str) -> DataFrame:
+    return M.seller_geography(located_sellers(spark, root), sales_fact(spark, root), logistics_fact(spark, root))
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +125,7 @@ def category_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_sales(spark: SparkSession, root: str) -> DataFrame:
     return M.vm_sales_orders_fact(
-        sales_fact(spark, root), customer_dimension(spark, root), None, product_dimension(spark, root),
+        sales_fact(spark, root), customer_dimension(spark, root), located_sellers(spark, root), product_dimension(spark, root),
         logistics_fact(spark, root), review_fact(spark, root),
     )
 
@@ -138,7 +158,7 @@ def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     orders = materialize(clean_orders(spark, root))
     sales = M.facts_sales(orders, clean_order_items(spark, root), clean_payments(spark, root), CTX)
     wide = M.vm_sales_orders_fact(
-        sales, M.dim_customer(clean_customers(spark, root), orders, CTX), None, product_dimension(spark, root),
+        sales, M.dim_customer(clean_customers(spark, root), orders, CTX), located_sellers(spark, root), product_dimension(spark, root),
         M.facts_logistics(orders, CTX), review_fact(spark, root),
     )
     return M.kpi_sales_metrics(wide, orders, CTX, growth_as_of=GROWTH_AS_OF)
@@ -180,11 +200,16 @@ def clean_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "payments": clean_payments(spark, root),
         "reviews": clean_reviews(spark, root),
         "products": clean_products(spark, root),
+        "sellers": clean_sellers(spark, root),
     }
 
 
-def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    return K.quality_suite(clean_tables(spark, root))
+def quality_suite(spark: SparkSession, root: str, places: DataFrame | None = None) -> DataFrame:
+    """Grade the clean tables; ``places`` are raw geolocation points, where there are any."""
+    clean = clean_tables(spark, root)
+    if places is not None:
+        clean["geolocation"] = C.silver_geolocation(places, CTX)
+    return K.quality_suite(clean)
 
 
 def ingest_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -201,11 +226,12 @@ def reviews_report(spark: SparkSession, root: str) -> DataFrame:
     return S.read_report(spark, path)
 
 
-def build_layers(spark: SparkSession, root: str) -> DataFrame:
+def build_layers(spark: SparkSession, root: str, places: DataFrame | None = None) -> DataFrame:
     """Whole marketplace job: load raw files, build the clean tables, run their check suites, then
     dimensions, facts, views and KPIs in dependency order. Clean tables and facts are written to
     the shared folder and read back (cutting lineage); views and KPIs are computed from them.
-    Returns one row per output with its row count and, for checks, the number of errors.
+    Returns one row per output with its row count and, for checks, the number of errors. ``places``
+    are raw geolocation points, where there are any.
     """
     use_utc(spark)
     base = new_dir(spark, "warehouse/commerce")
@@ -218,10 +244,10 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
         out.append((name, r.count()))
         return r
 
-    files = {t: table_path(root, t) for t in S.COMMERCE_TABLES}
+    files = {t: table_path(root, t) for t in (*S.COMMERCE_TABLES, "sellers")}
     loaded = S.ingest_files(spark, files, f"{base}/raw", naming=S.upper_name, mode="overwrite")
     out.append(("ingest_failures", loaded.filter("status = 'FAILED'").count()))
-    raw = {t: spark.read.parquet(f"{base}/raw/{S.upper_name(files[t])}") for t in S.COMMERCE_TABLES}
+    raw = {t: spark.read.parquet(f"{base}/raw/{S.upper_name(files[t])}") for t in files}
     cl = {
         "customers": put("silver_customers", C.silver_customers(raw["shop_customers"], CTX)),
         "orders": put("silver_orders", C.silver_orders(raw["shop_orders"], CTX)),
@@ -229,19 +255,24 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
         "payments": put("silver_payments", C.silver_payments(raw["payments"])),
         "reviews": put("silver_reviews", C.silver_reviews(raw["reviews"], CTX)),
         "products": put("silver_products", C.silver_products(raw["products"], None, CTX)),
+        "sellers": put("silver_sellers", C.silver_sellers(raw["sellers"], CTX)),
     }
+    if places is not None:
+        cl["geolocation"] = put("silver_geolocation", C.silver_geolocation(places, CTX))
+        put("dim_geolocation", M.dim_geolocation(cl["geolocation"], CTX))
     checks = put("quality_results", K.quality_suite(cl))
     out.append(("quality_errors", checks.filter("status = 'error'").count()))
     dc = put("dim_customer", M.dim_customer(cl["customers"], cl["orders"], CTX))
     dp = put("dim_product", M.dim_product(cl["products"], CTX))
+    ds = put("dim_seller", M.dim_seller(C.silver_sellers(raw["sellers"], CTX, one_per_zip=False), CTX))
     fs = put("facts_sales", M.facts_sales(cl["orders"], cl["order_items"], cl["payments"], CTX))
     fl = put("facts_logistics", M.facts_logistics(cl["orders"], CTX))
     put("facts_payments", M.facts_payments(cl["payments"], CTX))
     fr = put("facts_reviews", M.facts_reviews(cl["reviews"], CTX))
-    wide = M.vm_sales_orders_fact(fs, dc, None, dp, fl, fr)
+    wide = M.vm_sales_orders_fact(fs, dc, ds, dp, fl, fr)
     c360 = put("vw_customer_360", M.vw_customer_360(dc, fs, fr, fl, cl["orders"]))
     pp = put("vm_product_performance", M.vm_product_performance(dp, fs, fr, cl["order_items"]))
-    sp = put("vm_seller_performance", M.vm_seller_performance(fs, fr, fl))
+    sp = put("vm_seller_performance", M.vm_seller_performance(ds, fs, fr, fl, cl["order_items"]))
     put("kpi_sales_metrics", M.kpi_sales_metrics(wide, cl["orders"], CTX, growth_as_of=GROWTH_AS_OF))
     put("kpi_customer_metrics", M.kpi_customer_metrics(c360, CTX))
     put("kpi_product_performance", M.kpi_product_performance(pp, CTX))

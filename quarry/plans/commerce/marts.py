@@ -199,7 +199,7 @@ def reviews_per_order(fact_reviews: DataFrame) -> DataFrame:
 def vm_sales_orders_fact(
     sales: DataFrame,
     customers: DataFrame,
-    sellers: DataFrame | None,
+    sellers: DataFrame,
     products: DataFrame,
     logistics: DataFrame,
     reviews: DataFrame,
@@ -208,10 +208,9 @@ def vm_sales_orders_fact(
 
     A missing review scores 0 and an order with several reviews repeats its rows, as defined.
     """
-    s = sales.join(customers.select("customer_key", "customer_city", "customer_state", "customer_status"), "customer_key", "left")
-    if sellers is not None:
-        s = s.join(sellers.select("seller_key", "seller_city", "seller_state"), "seller_key", "left")
-    s = s.join(products.select("product_key", "product_category_name", "product_weight_g", "product_volume_cm3"), "product_key", "left")
+    s = sales.join(customers.select("customer_key", "customer_id", "customer_city", "customer_state", "customer_status"), "customer_key", "left")
+    s = s.join(sellers.select("seller_key", "seller_id", "seller_city", "seller_state"), "seller_key", "left")
+    s = s.join(products.select("product_key", "product_id", "product_category_name", "product_weight_g", "product_volume_cm3"), "product_key", "left")
     s = s.join(logistics.select("order_id", "total_delivery_days", "delivery_vs_estimate_days", "delivery_status"), "order_id", "left")
     s = s.join(reviews.select("order_id", "review_id", "review_score", "review_sentiment"), "order_id", "left")
     return s.withColumn("review_score", F.coalesce(F.col("review_score"), F.lit(0)))
@@ -262,23 +261,42 @@ def vm_product_performance(products: DataFrame, sales: DataFrame, fact_reviews:
     )
 
 
-def vm_seller_performance(sales: DataFrame, fact_reviews: DataFrame, logistics: DataFrame, sellers: DataFrame | None = None) -> DataFrame:
-    """Per seller: orders, revenue, units, mean freight, review mean, delivery days, on-time percent."""
-    rv = reviews_per_order(fact_reviews)
-    lg = logistics.select("order_id", "total_delivery_days", "delivery_status")
-    s = sales.join(rv, "order_id", "left").join(lg, "order_id", "left")
-    g = s.groupBy("seller_key").agg(
+def vm_seller_performance(sellers: DataFrame, sales: DataFrame, fact_reviews: DataFrame, logistics: DataFrame, clean_items: DataFrame) -> DataFrame:
+    """Per seller: place, orders, revenue, units, mean freight, order-line-weighted review mean, delivery
+    days and on-time percent; 0 where there is nothing to measure."""
+    s = sales.join(logistics.select("order_id", "total_delivery_days", "delivery_status"), "order_id", "left")
+    s = s.groupBy("seller_key").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum(F.col("total_payment_value").cast("double")).alias("total_revenue"),
         F.sum("item_count").alias("total_units_sold"),
         F.avg("total_freight").alias("avg_freight"),
-        (F.sum("sum_score") / F.sum("n_reviews")).alias("avg_review_score"),
         F.avg("total_delivery_days").alias("avg_delivery_days"),
         pct(F.count_if(F.col("delivery_status") == "On Time"), F.count("delivery_status")).alias("on_time_delivery_pct"),
     )
-    if sellers is not None:
-        g = g.join(sellers.select("seller_key", "seller_id", "seller_city", "seller_state"), "seller_key", "left")
-    return g
+    lines = clean_items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("_lines")).join(reviews_per_order(fact_reviews), "order_id")
+    r = lines.groupBy("seller_id").agg((F.sum(F.col("_lines") * F.col("sum_score")) / F.sum(F.col("_lines") * F.col("n_reviews"))).alias("avg_review_score"))
+    j = sellers.select("seller_key", "seller_id", "seller_city", "seller_state").join(s, "seller_key", "left").join(r, "seller_id", "left")
+    return j.select(
+        "seller_key", "seller_id", "seller_city", "seller_state",
+        z("total_orders", "bigint"), z("total_revenue"), z("total_units_sold", "bigint"), z("avg_freight"), z("avg_review_score"),
+        z("avg_delivery_days"), z("on_time_delivery_pct"),
+    )
+
+
+def seller_geography(sellers: DataFrame, sales: DataFrame, logistics: DataFrame) -> DataFrame:
+    """Per seller state: sellers (with or without sales), revenue of their sales rows, and the on-time
+    percentage of those rows whose order was delivered; 0 without any."""
+    s = sales.join(logistics.select("order_id", "delivery_status"), "order_id", "left").groupBy("seller_key").agg(
+        F.sum("total_payment_value").alias("revenue"),
+        F.count_if(F.col("delivery_status") == "On Time").alias("on_time"),
+        F.count("delivery_status").alias("delivered"),
+    )
+    g = sellers.select("seller_key", "seller_state").join(s, "seller_key", "left").groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.try_divide(100.0 * F.sum("on_time"), F.sum("delivered")).alias("on_time_percentage"),
+    )
+    return g.select("seller_state", "sellers", z("revenue"), z("on_time_percentage"))
 
 
 def vw_customer_360(dim: DataFrame, sales: DataFrame, fact_reviews: DataFrame, logistics: DataFrame, clean_orders: DataFrame) -> DataFrame:
@@ -419,10 +437,11 @@ def kpi_product_performance(pp: DataFrame, ctx: RunContext = RunContext(), k: in
 
 
 def kpi_seller_metrics(sp: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """One-row seller KPI: active, top-rated and punctual sellers, revenue and the top seller's share."""
+    """One-row seller KPI: all, active, top-rated and punctual sellers, revenue and the top seller's share."""
     return sp.agg(
         F.lit("Seller Metrics").alias("kpi_category"),
-        F.count_distinct("seller_key").alias("active_sellers"),
+        F.count(F.lit(1)).alias("total_sellers"),
+        F.count_if(F.col("total_orders") > 0).alias("active_sellers"),
         F.count_if(F.col("avg_review_score") >= 4.5).alias("top_rated_sellers"),
         F.count_if(F.col("on_time_delivery_pct") > 90).alias("punctual_sellers"),
         F.round(F.sum("total_revenue"), 2).alias("total_seller_revenue"),
@@ -430,7 +449,10 @@ def kpi_seller_metrics(sp: DataFrame, ctx: RunContext = RunContext()) -> DataFra
         pct(F.max("total_revenue"), F.sum("total_revenue")).alias("top_seller_revenue_share"),
         F.round(F.avg("avg_review_score"), 2).alias("avg_seller_rating"),
         F.round(F.avg("avg_delivery_days"), 1).alias("avg_seller_delivery_days"),
+        F.round(F.avg("on_time_delivery_pct"), 2).alias("avg_on_time_delivery_pct"),
+        F.round(F.avg("avg_freight"), 2).alias("avg_freight_per_seller"),
         F.sum("total_orders").alias("total_seller_orders"),
+        F.round(F.avg("total_orders"), 2).alias("avg_orders_per_seller"),
         F.sum("total_units_sold").alias("total_units_sold"),
         ctx.as_of_ts.alias("calculated_at"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Declared column types of the twelve raw tables, as the loaders receive them.
+# Declared column types of the raw tables, as the loaders receive them.
 LINEAGE = "_ingestion_timestamp timestamp, _source_file string, _source_bucket string"
 LINEAGE_COLUMNS = ("_ingestion_timestamp", "_source_file", "_source_bucket")
 RAW_SCHEMAS = {
@@ -34,6 +34,7 @@ RAW_SCHEMAS = {
     "review_creation_date string, review_answer_timestamp string",
     "products": "product_id string, product_category_name string, product_name_lenght double, product_description_lenght double, "
     "product_photos_qty double, product_weight_g double, product_length_cm double, product_height_cm double, product_width_cm double",
+    "sellers": "seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string",
 }
 MOVIE_TABLES = ("movies", "ratings", "tags", "links", "genome_tags", "genome_scores")
 COMMERCE_TABLES = ("shop_customers", "shop_orders", "order_items", "payments", "reviews", "products")

@@ -128,3 +128,24 @@ def test_check_suites_find_raw_faults_and_pass_clean_tables(spark, data_dir):
     clean = jobs.quality_suite(spark, root).collect()
     assert [r for r in clean if r.status == "error"] == []
     assert any(r.status == "pass" for r in clean)
+
+
+def test_seller_views_count_every_valid_seller(spark):
+    sellers = spark.createDataFrame(
+        [(" s1 ", 2000, "São Paulo", "sp"), ("s1", 1500, "Rio", "RJ"), ("s1", None, "Rio", "AC"), ("s2", 1500, "Rio", " RJ "), ("s3", 3000, " ", "SP"), ("s4", 4000, "x", "XX"), ("s5", 5000, "y", "SP")],
+        "seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string",
+    )
+    dim = M.dim_seller(C.silver_sellers(sellers, one_per_zip=False))
+    assert {(r.seller_id, r.seller_state) for r in dim.collect()} == {("s1", "RJ"), ("s2", "RJ"), ("s5", "SP")}
+    orders = spark.createDataFrame([("a", "c1", "DELIVERED", 1), ("b", "c1", "DELIVERED", -1), ("c", "c2", "SHIPPED", 0)], "order_id string, customer_id string, order_status string, early int").selectExpr(
+        "order_id", "customer_id", "order_status", "timestamp'2024-01-01' AS order_purchase_timestamp", "timestamp'2024-01-01' AS order_approved_at",
+        "timestamp'2024-01-02' AS order_delivered_carrier_date", "timestamp'2024-01-05' AS order_delivered_customer_date", "date_add(date'2024-01-05', early)::timestamp AS order_estimated_delivery_date")
+    items = spark.createDataFrame([("a", "p1", "s1"), ("a", "p1", "s1"), ("a", "p2", "s2"), ("b", "p1", "s1"), ("c", "p1", "s1"), ("c", "p1", "s4")], "order_id string, product_id string, seller_id string").selectExpr("*", "10.00BD AS price", "1.00BD AS freight_value")
+    payments = spark.createDataFrame([("a", 30.0), ("b", 10.5)], "order_id string, payment_value double").selectExpr("order_id", "payment_value::decimal(10,2)")
+    reviews = spark.createDataFrame([("a", 5), ("b", 2)], "order_id string, review_score int")
+    sales, logistics = M.facts_sales(orders, items, payments), M.facts_logistics(orders)
+    found = {r.seller_state: tuple(r)[1:] for r in M.seller_geography(dim, sales, logistics).collect()}
+    assert found == {"RJ": (2, 70.5, 100 * 2 / 3), "SP": (1, 0.0, 0.0)}
+    view = {r.seller_id: r for r in M.vm_seller_performance(dim, sales, reviews, logistics, items).collect()}
+    assert (view["s1"].total_orders, view["s1"].total_units_sold, view["s1"].avg_review_score, view["s1"].on_time_delivery_pct) == (3, 4, 4.0, 50.0)
+    assert (view["s5"].total_orders, view["s5"].total_revenue, view["s5"].avg_review_score) == (0, 0.0, 0.0)
