@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -24,17 +25,19 @@ SIGNED = re.compile(r"(\w*[^\W\d_İ])([!-&(-/:-@\[-`{-~]+)")
 
 
 class PieceTable:
-    """A bounded table of the ids of pieces, filled by ``encode_new`` (texts to packed ids).
+    """A bounded table of the ids of pieces, filled by ``encode_new`` (texts to packed ids) and, for
+    pieces that start with a space and don't end in a blank, by ``encode_words``.
 
     Its keys lack the leading space. Pieces move to ``older`` when ``LIMIT`` newer ones have come, and
     are forgotten at the next turn unless they were met again. A piece that ends in a blank depends on
     what follows and is kept as None.
     """
 
-    LIMIT = 400_000
+    LIMIT = 600_000
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]] | None = None):
         self.encode_new = encode_new
+        self.encode_words = encode_words or encode_new
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
         self.signs: dict[str, bytes] = {}
@@ -53,7 +56,7 @@ class PieceTable:
                 new.add(p)
         new.update(w for _, w, _ in signed if w not in known)
         new = list(new)
-        known.update(zip(new, self.encode_new([" " + p for p in new])))
+        known.update(zip(new, self.encode_words([" " + p for p in new])))
         for p, word, signs in signed:
             if signs not in self.signs:
                 if len(self.signs) > 50_000:
@@ -80,14 +83,22 @@ class PieceTable:
         return out
 
 
+@lru_cache(maxsize=1)
 def library_table(path: str) -> PieceTable:
-    """Ids by the ``tokenizers`` library for the vocabulary file ``path``, without added special tokens."""
+    """Ids by the ``tokenizers`` library for the vocabulary file ``path``, without added special tokens.
+
+    A Python worker keeps its table for the tasks that follow.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(path)
     library.no_padding()
     library.no_truncation()
+    ids_of = library.get_vocab(with_added_tokens=False)
+    ending = [i for t, i in ids_of.items() if t.endswith("</w>")]  # ids that end a word, in vocabularies that have such
+    bounds = np.zeros(library.get_vocab_size(with_added_tokens=True), bool)
+    bounds[ending or [i for t, i in ids_of.items() if t.startswith("\u0120")]] = True  # else ids that start with a space
 
     def encode(pieces: list[str]) -> list[bytes]:
         found = []
@@ -95,4 +106,19 @@ def library_table(path: str) -> PieceTable:
             found += [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(pieces[at : at + 5_000], add_special_tokens=False)]
         return found
 
-    return PieceTable(encode)
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Words of letters alone go in one call for many, which costs half as much as an entry for each."""
+        plain = [w for w in words if w[1:].isalpha()]
+        found = dict.fromkeys(words)
+        for at in range(0, len(plain), 1_000):
+            some = plain[at : at + 1_000]
+            ids = np.array(library.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(bounds[ids])
+            if len(cuts) == len(some):  # else a letter became a letter and a mark in lower case
+                raw, cuts = ids.tobytes(), [0, *(4 * (cuts + 1) if ending else 4 * cuts[1:]).tolist(), 4 * len(ids)]
+                found.update(zip(some, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [w for w, ids in found.items() if ids is None]
+        found.update(zip(rest, encode(rest)))
+        return [found[w] for w in words]
+
+    return PieceTable(encode, encode_words)
