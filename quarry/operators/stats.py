@@ -56,7 +56,7 @@ def impute_by_group(df: DataFrame, cols: Sequence[str], group: str, complete: Co
     basis = df.filter(complete) if complete is not None else df
     gm = basis.groupBy(group).agg(*[F.avg(c).alias(f"__g_{c}") for c in cols])
     om = df.agg(*[F.avg(c).alias(f"__o_{c}") for c in cols])
-    out = df.join(F.broadcast(gm), on=group, how="left").crossJoin(F.broadcast(om))
+    out = df.join(gm, on=group, how="left").crossJoin(F.broadcast(om))
     for c in cols:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__g_{c}"), F.col(f"__o_{c}")))
     return out.drop(*[f"__g_{c}" for c in cols], *[f"__o_{c}" for c in cols])

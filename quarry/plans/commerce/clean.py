@@ -208,7 +208,7 @@ def silver_products(products: DataFrame, translation: DataFrame | None = None, c
         [F.col("product_category_name").asc_nulls_last(), *[F.col(m).asc_nulls_last() for m in MEASURES]],
     )
     p = p.withColumn("_pt", F.lower(F.trim("product_category_name")))
-    p = p.join(F.broadcast(t.withColumnRenamed("product_category_name", "_pt")), "_pt", "left")
+    p = p.join(t.withColumnRenamed("product_category_name", "_pt"), "_pt", "left")
     p = p.withColumn("category", F.coalesce("product_category_name_english", "_pt", F.lit("uncategorized")))
     complete = F.col("product_weight_g").isNotNull() & F.col(SIDES[0]).isNotNull() & F.col(SIDES[1]).isNotNull() & F.col(SIDES[2]).isNotNull()
     p = impute_by_group(p, list(MEASURES), "category", complete)

@@ -277,7 +277,7 @@ def monthly_change(clean_ratings: DataFrame) -> DataFrame:
 def genome_with_text(clean_scores: DataFrame, clean_genome_tags: DataFrame) -> DataFrame:
     """Clean scores inner-joined to clean genome tag text (a fixed vocabulary, broadcast)."""
     return clean_scores.select("movie_id", "tag_id", "relevance").join(
-        F.broadcast(clean_genome_tags.select("tag_id", "tag")), "tag_id"
+        clean_genome_tags.select("tag_id", "tag"), "tag_id"
     )
 
 

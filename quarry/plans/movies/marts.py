@@ -222,7 +222,7 @@ def fact_genome_scores(clean_scores: DataFrame, clean_genome_tags: DataFrame, ct
     The genome vocabulary is a fixed list of a few hundred tags, so it is broadcast.
     """
     tags = clean_genome_tags.select("tag_id", "tag", "tag_original")
-    s = clean_scores.join(F.broadcast(tags), "tag_id", "left")
+    s = clean_scores.join(tags, "tag_id", "left")
     r = F.col("relevance")
     return s.select(
         fingerprint64(F.col("movie_id"), F.col("tag_id")).alias("genome_score_key"),

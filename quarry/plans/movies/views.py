@@ -318,7 +318,7 @@ def view_tag_intelligence(tag_fact: DataFrame, genome: DataFrame, genome_tags: D
     tm = tag_fact.groupBy("tag", "movie_id").agg(F.count(F.lit(1)).alias("_e"))
     mr = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating_value").alias("_s"))
     wr = tm.join(mr, "movie_id").groupBy("tag").agg((F.sum(F.col("_e") * F.col("_s")) / F.sum(F.col("_e") * F.col("_n"))).alias("avg_rating_of_tagged_movies"))
-    g = genome.join(F.broadcast(genome_tags.select("tag_id", "tag")), "tag_id").groupBy("tag").agg(
+    g = genome.join(genome_tags.select("tag_id", "tag"), "tag_id").groupBy("tag").agg(
         F.round(F.avg("relevance"), 3).alias("genome_avg_relevance"), F.count_distinct("movie_id").alias("genome_movies")
     )
     j = u.join(g, "tag", "full").join(wr, "tag", "left")
