@@ -124,7 +124,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", drop:
         table = PieceTable(lambda pieces: [bpe.piece(p) for p in pieces])
 
         def work(texts):
-            ids = table.encode([t or "" for t in texts.to_pylist()])
+            ids = table.encode(texts)
             return ids, [len(i) // 4 for i in ids], [hashlib.sha256(bpe.decode(i).encode()).hexdigest() for i in ids]
 
         return work

@@ -93,7 +93,7 @@ def cut_texts(docs: DataFrame, vocabulary: str, size: int, end_id: int) -> DataF
         for batch in batches:
             for rows in slices(batch, 1):
                 out = []
-                for doc, ids in zip(rows.column(0).to_pylist(), table.encode([t or "" for t in rows.column(1).to_pylist()])):
+                for doc, ids in zip(rows.column(0).to_pylist(), table.encode(rows.column(1))):
                     ids += end
                     for n, at in enumerate(range(0, len(ids), 4 * size)):
                         piece = ids[at : at + 4 * size]

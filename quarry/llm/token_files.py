@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     table = library_table(vocabulary)
     width = 2 if max(vocabulary_size(vocabulary), end_id + 1) <= 1 << 16 else 4
     chosen = docs.join(F.broadcast(sample_rows(docs, "doc_id", SAMPLE_DOCS)), "doc_id").limit(2 * SAMPLE_DOCS)
-    dictionary = train_dictionary([packed(i, width) for r in chosen.collect() for i in table.encode([r.text or ""])])
+    dictionary = train_dictionary([packed(i, width) for i in table.encode(pa.array([r.text for r in chosen.collect()], pa.string()))])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, width, bytearray(dictionary))], "dict_sha256 string, width int, content binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
         for batch in batches:
             for rows in slices(batch, 2):
                 part = rows.column(0)[0].as_py()
-                ids = table.encode([t or "" for t in rows.column(2).to_pylist()])
+                ids = table.encode(rows.column(2))
                 for doc, i in zip(rows.column(1).to_pylist(), ids):
                     i = packed(i + end_id.to_bytes(4, "little"), width)
                     held.append((doc, len(i) // width, press.compress(i)))
