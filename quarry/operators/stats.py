@@ -76,9 +76,9 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000) ->
     """Exact interpolated quantile (as ``percentile``) of a column whose distinct values may be many.
 
     ``percentile`` keeps every distinct value in one map; here a bounded sketch
-    (``percentile_approx``) brackets the two ranks needed, an exact count places the bracket, and
-    only the rows inside it (about 4/accuracy of them) are ranked. Returns a scalar; falls back to
-    ``percentile`` when the bracket misses (possible only with heavy ties at its ends).
+    (``percentile_approx``) brackets the two ranks needed, and only the distinct values inside the
+    bracket are ranked, each with its row count. So a value that many rows share is one row there.
+    A bracket that misses a rank is widened.
     """
     s = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()).persist()
     try:
@@ -88,22 +88,22 @@ def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 10000) ->
 
 
 def _bracketed_quantile(s: DataFrame, p: float, accuracy: int) -> float | None:
-    eps = 2.0 / accuracy
-    row = s.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, p - eps), min(1.0, p + eps)], accuracy).alias("b"),
-    ).first()
-    n = int(row["n"])
-    if n == 0:
+    n, eps = s.count(), 2.0 / accuracy
+    if not n:
         return None
     h = (n - 1) * p
     lo, hi = int(h // 1), int(-(-h // 1))
-    a, b = row["b"][0], row["b"][1]
-    below = s.filter(F.col("v") < a).count()
-    inside = s.filter(F.col("v").between(a, b))
-    m = inside.count()
-    if below > lo or below + m <= hi:
-        return s.agg(F.percentile("v", F.lit(p))).first()[0]
-    ranked = inside.withColumn("_r", F.row_number().over(Window.orderBy("v")) - 1 + F.lit(below))
-    got = {int(r["_r"]): r["v"] for r in ranked.filter(F.col("_r").isin(lo, hi)).collect()}
-    return got[lo] + (h - lo) * (got[hi] - got[lo])
+    while True:
+        a, b = s.agg(
+            F.percentile_approx("v", p - eps, accuracy) if p > eps else F.min("v"),
+            F.percentile_approx("v", p + eps, accuracy) if p + eps < 1 else F.max("v"),
+        ).first()
+        inside = F.col("v").between(a, b)
+        below, m = s.agg(F.count_if(F.col("v") < a), F.count_if(inside)).first()
+        if below <= lo and hi < below + m:
+            break
+        eps *= 4
+    values = s.filter(inside).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below)
+    x, y = values.select("v", upto.alias("upto")).agg(*(F.min(F.when(F.col("upto") > rank, F.col("v"))) for rank in (lo, hi))).first()
+    return x + (h - lo) * (y - x)

@@ -9,6 +9,7 @@ from ...session import materialize, new_dir, shared_dir, use_utc
 from ...sources import storage as S
 from ...sources.tables import read_table, table_path
 from . import audit as AU
+from . import behaviour as B
 from . import checks as K
 from . import clean as C
 from . import marts as M
@@ -60,6 +61,14 @@ def located_sellers(spark: SparkSession, root: str) -> DataFrame:
     return M.dim_seller(C.silver_sellers(_raw(spark, root, "sellers"), CTX, one_per_zip=False), CTX)
 
 
+def delay_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return B.delay_review_scores(logistics_fact(spark, root), review_fact(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return B.customer_retention(clean_orders(spark, root), clean_customers(spark, root))
+
+
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return M.dim_customer(clean_customers(spark, root), clean_orders(spark, root), CTX)
 

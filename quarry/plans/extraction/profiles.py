@@ -7,9 +7,8 @@ are column expressions (``transform``, ``explode``) over those arrays.
 
 from __future__ import annotations
 
-import uuid
-
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ...functions.html import parse_tree
 from ...functions.lenient_json import is_no_data, normalize_literal
+from ...operators.sections import union_sections
 
 POSITION = "struct<title:string,duration:string,location:string,description:string>"
 EXPERIENCE = f"array<struct<company_name:string,total_duration:string,positions:array<{POSITION}>>>"
@@ -239,6 +239,28 @@ def merge_sections(df: DataFrame, exp: str = "experience", edu: str = "education
     )
 
 
+SHEET = (
+    "profile_url", "profile_name", "headline", "about", "section", "company_name", "company_total_duration", "position_title",
+    "position_duration", "location", "description", "school_name", "degree", "duration", "activities", "grade",
+)
+
+
+def section_sheet(positions: DataFrame, schools: DataFrame, path: str) -> DataFrame:
+    """Write positions and schools as one flat sheet with a section column, and return it as stored.
+
+    Both carry the profile's own columns. Missing and empty values become 'N/A'; columns that belong to
+    the other section stay NULL.
+    """
+    from ...sources.storage import export_report, read_report
+
+    def filled(df: DataFrame) -> DataFrame:
+        return df.select(*[F.when(F.col(c) != "", F.col(c)).otherwise(NA).alias(c) for c in df.columns])
+
+    sheet = union_sections({"Experience": filled(positions), "Education": filled(schools)}).select(*SHEET)
+    export_report(sheet, path, na="")
+    return read_report(positions.sparkSession, path)
+
+
 def store_records(df: DataFrame, cols=("experience", "education", "certifications")) -> DataFrame:
     """Nested sections as JSON text cells, the stored form of extracted records."""
     return df.withColumns({c: F.to_json(F.col(c)) for c in cols if c in df.columns})

@@ -8,7 +8,7 @@ at most ten distinct values, so that state stays tiny however hot the movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ...functions.arrays import element_pairs
@@ -19,21 +19,55 @@ from ...operators.windows import lag_of, moving_avg, pct_change
 from .clean import STANDARD_GENRES
 
 
+def summarise_ratings(counts: DataFrame, key: str, *more: Column) -> DataFrame:
+    """Per ``key``: ``total``, ``mean``, ``stddev`` (sample), ``median`` (observed) and the aggregates ``more``.
+
+    ``counts`` has a row per key and rating value (and what else splits them) with the count ``n``.
+    Ratings take at most ten values, so these rows are few however many ratings a key has.
+    """
+    r, n = F.col("rating_value").cast("double"), F.col("n")
+    total, first, second = F.sum(n), F.sum(n * r), F.sum(n * r * r)
+    g = counts.groupBy(key).agg(
+        total.alias("total"),
+        (first / total).alias("mean"),
+        F.sqrt(F.greatest(F.try_divide(second - first * first / total, (total - 1).cast("double")), F.lit(0.0))).alias("stddev"),
+        F.array_sort(F.collect_list(F.struct(r.alias("v"), n.alias("n")))).alias("_values"),
+        *more,
+    )
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("double").alias("v"))
+
+    def step(acc: Column, x: Column) -> Column:
+        reached = acc["v"].isNull() & ((acc["seen"] + x["n"]) * 2 >= F.col("total"))
+        return F.struct((acc["seen"] + x["n"]).alias("seen"), F.when(reached, x["v"]).otherwise(acc["v"]).alias("v"))
+
+    g = g.withColumn("median", F.aggregate("_values", start, step, lambda acc: acc["v"])).drop("_values")
+    return g.withColumn("stddev", F.when(F.col("total") > 1, F.col("stddev")))
+
+
+def distinct_per_key(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
+    """Distinct non-NULL values of ``col`` per ``key``, reduced to pairs before they are counted."""
+    return df.select(key, col).distinct().groupBy(key).agg(F.count(col).alias(name))
+
+
 def rating_stats(ratings: DataFrame) -> DataFrame:
     """Per movie: count, distinct users, mean, sample deviation, observed median, extremes, positive share.
 
     ``ratings`` has the columns of ``valid_ratings`` (user_id, movie_id, timestamp_unix, rating_value).
     """
     r = F.col("rating_value")
-    return ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("rating_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.round(F.avg(r), 2).alias("mean_rating"),
-        F.round(F.stddev_samp(r), 2).alias("stddev_rating"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rating_value)").cast("double").alias("median_rating"),
-        F.min(r).alias("min_rating"),
-        F.max(r).alias("max_rating"),
-        pct(F.count_if(r >= 4.0), F.count(F.lit(1))).alias("positive_pct"),
+    counts = ratings.groupBy("movie_id", "rating_value").agg(F.count(F.lit(1)).alias("n"))
+    positive = F.coalesce(F.sum(F.when(r >= 4.0, F.col("n"))), F.lit(0))
+    s = summarise_ratings(counts, "movie_id", F.min(r).alias("min_rating"), F.max(r).alias("max_rating"), positive.alias("_positive"))
+    return s.join(distinct_per_key(ratings, "movie_id", "user_id", "user_count"), "movie_id").select(
+        "movie_id",
+        F.col("total").alias("rating_count"),
+        "user_count",
+        F.round("mean", 2).alias("mean_rating"),
+        F.round("stddev", 2).alias("stddev_rating"),
+        F.col("median").alias("median_rating"),
+        "min_rating",
+        "max_rating",
+        pct(F.col("_positive"), F.col("total")).alias("positive_pct"),
     )
 
 

@@ -7,7 +7,7 @@ moving a filter before the dedup would change which rows survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ...functions.dates import as_of_epoch, epoch_to_date
@@ -132,6 +132,28 @@ def valid_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFra
     )
 
 
+def refused_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """The raw ratings that do not become rows of ``valid_ratings``, each with the first reason that applies.
+
+    A valid row is a duplicate if its (user, movie, time) holds a higher-rated row, itself valid or not,
+    or an equal one that was taken.
+    """
+    key = ["userId", "movieId", "timestamp"]
+    r, t = F.col("rating"), F.col("timestamp")
+    reason = (
+        F.when(F.col("userId").isNull() | F.col("movieId").isNull() | r.isNull() | t.isNull(), "CRITICAL: Missing Required Field")
+        .when((F.col("userId") == 0) | (F.col("movieId") == 0), "CRITICAL: Empty/Zero ID")
+        .when(~r.between(0.5, 5.0), "ERROR: Rating Out of Range")
+        .when((r * 2) != F.floor(r * 2), "ERROR: Invalid Rating Increment")
+        .when((t <= 0) | (t > as_of_epoch(ctx.as_of)), "ERROR: Invalid Timestamp")
+        .when(F.row_number().over(Window.partitionBy(*key).orderBy(r.desc_nulls_last())) > 1, "WARNING: Duplicate Record")
+    )
+    return ratings.withColumn("_reason", reason).filter(F.col("_reason").isNotNull()).select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating", F.col("timestamp").alias("timestamp_unix"),
+        F.col("_reason").alias("data_quality_status"), F.col("_source_file").alias("source_file"),
+    )
+
+
 def silver_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Valid, deduplicated rating events with UTC calendar parts (see ``valid_ratings``)."""
     v = valid_ratings(ratings, ctx)

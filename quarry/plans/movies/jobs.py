@@ -30,6 +30,14 @@ def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
     return C.silver_ratings(_raw(spark, root, "ratings"), CTX)
 
 
+def quarantine_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean ratings and refused ones to tables of their own; return the refused ones."""
+    raw, path = _raw(spark, root, "ratings"), new_dir(spark, "warehouse/movies/rating_load")
+    C.silver_ratings(raw, CTX).write.parquet(f"{path}/clean")
+    C.refused_ratings(raw, CTX).write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
+
+
 def valid_ratings(spark: SparkSession, root: str) -> DataFrame:
     return C.valid_ratings(_raw(spark, root, "ratings"), CTX)
 

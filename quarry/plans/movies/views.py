@@ -15,7 +15,7 @@ from ...functions.numbers import pct
 from ...operators.audit import RunContext
 from ...operators.dedup import top_k_per_key
 from ...operators.windows import lag_of, moving_avg, pct_change, rank_by_sized
-from .analytics import first_tags, genome_top_tags
+from .analytics import distinct_per_key, first_tags, genome_top_tags, summarise_ratings
 
 # Genre, mood and sentiment words that classify a tag.
 TAG_GENRES = (
@@ -63,18 +63,21 @@ def dim_tags(clean_tags: DataFrame, clean_genome_tags: DataFrame, ctx: RunContex
 
 def rating_profile(fact: DataFrame, key: str) -> DataFrame:
     """Rating statistics per ``key`` (movie or user) over the rating fact."""
-    r = F.col("rating_value").cast("double")
-    return fact.groupBy(key).agg(
-        F.count(F.lit(1)).alias("total_ratings"),
-        F.round(F.avg(r), 2).alias("avg_rating"),
-        F.round(F.stddev_samp(r), 2).alias("rating_stddev"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rating_value)").cast("double").alias("rating_median"),
-        F.count_if(F.col("rating_sentiment") == "Positive").alias("positive_ratings"),
-        F.count_if(F.col("rating_sentiment") == "Negative").alias("negative_ratings"),
-        F.count_if(F.col("rating_sentiment") == "Neutral").alias("neutral_ratings"),
-        F.count_distinct("user_id" if key == "movie_id" else "movie_id").alias("unique_raters" if key == "movie_id" else "unique_movies"),
-        F.min("rating_date").alias("first_rating_date"),
-        F.max("rating_date").alias("last_rating_date"),
+    counts = fact.groupBy(key, "rating_value", "rating_sentiment").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rating_date").alias("_first"), F.max("rating_date").alias("_last")
+    )
+
+    def felt(sentiment: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("rating_sentiment") == sentiment, F.col("n"))), F.lit(0)).alias(f"{sentiment.lower()}_ratings")
+
+    s = summarise_ratings(
+        counts, key, felt("Positive"), felt("Negative"), felt("Neutral"),
+        F.min("_first").alias("first_rating_date"), F.max("_last").alias("last_rating_date"),
+    )
+    other, name = ("user_id", "unique_raters") if key == "movie_id" else ("movie_id", "unique_movies")
+    return s.join(distinct_per_key(fact, key, other, name), key).select(
+        key, F.col("total").alias("total_ratings"), F.round("mean", 2).alias("avg_rating"), F.round("stddev", 2).alias("rating_stddev"),
+        F.col("median").alias("rating_median"), "positive_ratings", "negative_ratings", "neutral_ratings", name, "first_rating_date", "last_rating_date",
     )
 
 
@@ -200,18 +203,22 @@ def view_genre_analysis(fact: DataFrame, movies: DataFrame, ctx: RunContext = Ru
     """
     today = ctx.as_of_date
     y5, y10 = F.add_months(today, -60), F.add_months(today, -120)
-    r = F.col("rating_value").cast("double")
-    j = fact.select("movie_id", "user_id", "rating_value", "rating_date").join(movies.select("movie_id", "primary_genre"), "movie_id")
-    g = j.groupBy(F.col("primary_genre").alias("genre")).agg(
-        F.count(F.lit(1)).alias("total_ratings"),
-        F.count_distinct("movie_id").alias("total_movies"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.round(F.avg(r), 2).alias("avg_rating"),
-        F.round(F.stddev_samp(r), 2).alias("rating_stddev"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rating_value)").cast("double").alias("rating_median"),
-        F.count_if(F.col("rating_date") >= y5).alias("ratings_last_5yr"),
-        F.count_if(F.col("rating_date") >= y10).alias("ratings_last_10yr"),
-        F.round(F.avg(F.when(F.col("rating_date") >= y5, r)), 2).alias("avg_rating_last_5yr"),
+    genre_of = movies.select("movie_id", F.col("primary_genre").alias("genre"))
+    d, r, n = F.col("rating_date"), F.col("rating_value").cast("double"), F.col("n")
+    # at most thirty rows per movie, then per genre
+    per_movie = fact.groupBy("movie_id", "rating_value", (d >= y5).alias("in5"), (d >= y10).alias("in10")).agg(F.count(F.lit(1)).alias("n")).join(genre_of, "movie_id")
+    counts = per_movie.groupBy("genre", "rating_value", "in5", "in10").agg(F.sum("n").alias("n"))
+    recent = F.sum(F.when(F.col("in5"), n))
+    g = summarise_ratings(
+        counts, "genre", F.coalesce(recent, F.lit(0)).alias("ratings_last_5yr"), F.coalesce(F.sum(F.when(F.col("in10"), n)), F.lit(0)).alias("ratings_last_10yr"),
+        F.round(F.try_divide(F.sum(F.when(F.col("in5"), n * r)), recent), 2).alias("avg_rating_last_5yr"),
+    )
+    users = fact.select("movie_id", "user_id").distinct().join(genre_of, "movie_id")
+    g = g.join(distinct_per_key(per_movie, "genre", "movie_id", "total_movies").withColumnRenamed("genre", "_g"), F.col("genre").eqNullSafe(F.col("_g"))).drop("_g")
+    g = g.join(distinct_per_key(users, "genre", "user_id", "unique_users").withColumnRenamed("genre", "_g"), F.col("genre").eqNullSafe(F.col("_g"))).drop("_g")
+    g = g.select(
+        "genre", F.col("total").alias("total_ratings"), "total_movies", "unique_users", F.round("mean", 2).alias("avg_rating"),
+        F.round("stddev", 2).alias("rating_stddev"), F.col("median").alias("rating_median"), "ratings_last_5yr", "ratings_last_10yr", "avg_rating_last_5yr",
     )
 
     def rank(*order):

@@ -149,3 +149,32 @@ def test_seller_views_count_every_valid_seller(spark):
     view = {r.seller_id: r for r in M.vm_seller_performance(dim, sales, reviews, logistics, items).collect()}
     assert (view["s1"].total_orders, view["s1"].total_units_sold, view["s1"].avg_review_score, view["s1"].on_time_delivery_pct) == (3, 4, 4.0, 50.0)
     assert (view["s5"].total_orders, view["s5"].total_revenue, view["s5"].avg_review_score) == (0, 0.0, 0.0)
+
+
+def test_median_of_mostly_equal_values(spark):
+    from quarry.operators.stats import exact_quantile
+
+    df = spark.createDataFrame([(float(v),) for v in [7] * 500 + list(range(8, 508))], "x double")
+    assert exact_quantile(df, "x", 0.5, accuracy=100) == 7.5
+    assert exact_quantile(df, "x", 0.25, accuracy=100) == 7.0
+
+
+def test_reviews_by_delay_count_each_order_once(spark):
+    from quarry.plans.commerce.behaviour import delay_review_scores
+
+    late = spark.createDataFrame([("a", -2), ("b", -2), ("c", 3)], "order_id string, delivery_vs_estimate_days int")
+    reviews = spark.createDataFrame([("a", 1), ("a", 4), ("x", 5)], "order_id string, review_score int")
+    r = {x.days_late: tuple(x)[1:] for x in delay_review_scores(late, reviews).collect()}
+    assert r == {2: (2, 2, 2.5, 50.0, 50.0), -3: (1, 0, None, None, None)}
+
+
+def test_retention_follows_persons_over_customer_ids(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.commerce.behaviour import customer_retention
+
+    rows = [("c1", "DELIVERED", "2020-01-31"), ("c2", "SHIPPED", "2020-02-01"), ("c2", "SHIPPED", "2020-02-09"), ("c3", "DELIVERED", "2020-01-05"), ("c3", "CANCELED", "2020-03-05"), ("c4", "DELIVERED", "2021-02-01"), ("no", "DELIVERED", "2020-01-01")]
+    orders = spark.createDataFrame(rows, "customer_id string, order_status string, t string").withColumn("order_purchase_timestamp", F.to_timestamp_ntz("t"))
+    persons = spark.createDataFrame([("c1", "p"), ("c2", "p"), ("c3", "q"), ("c4", "r")], "customer_id string, customer_unique_id string")
+    got = {(str(r.cohort_month), r.months_since): tuple(r)[2:] for r in customer_retention(orders, persons).collect()}
+    assert got == {("2020-01-01", 0): (2, 2, 2, 1.0), ("2020-01-01", 1): (2, 1, 2, 0.5), ("2021-02-01", 0): (1, 1, 1, 1.0)}

@@ -66,3 +66,15 @@ def test_compose_summary_defaults(spark):
     df = spark.createDataFrame([("b", None, None, "https://site.example/@handle1?x=1"), (None, "l", "h", None)], "biography string, external_url string, handle string, url string")
     got = [r.summary for r in J.compose_summary(df).collect()]
     assert got == ["Bio: b | Link: N/A | Handle: handle1", "Bio: N/A | Link: l | Handle: h"]
+
+
+def test_section_sheet_keeps_both_kinds_of_entries(spark, tmp_path):
+    from quarry.plans.extraction.profiles import section_sheet
+
+    profile = "profile_url string, profile_name string, headline string, about string"
+    positions = spark.createDataFrame([("u", "n", "", None, "Firm", None, "Chef\n", "2 yrs", None, "x, \"y\"")], profile + ", company_name string, company_total_duration string, position_title string, position_duration string, location string, description string")
+    schools = spark.createDataFrame([("u", "n", "h", None, None, "BSc", None, None, None, "1")], profile + ", school_name string, degree string, duration string, description string, activities string, grade string")
+    got = {r.section: tuple(r) for r in section_sheet(positions, schools, str(tmp_path / "sheet")).collect()}
+    na, none = "N/A", None
+    assert got["Experience"] == ("u", "n", na, na, "Experience", "Firm", na, "Chef\n", "2 yrs", na, 'x, "y"', none, none, none, none, none)
+    assert got["Education"] == ("u", "n", "h", na, "Education", none, none, none, none, none, na, na, "BSc", na, na, "1")

@@ -157,3 +157,28 @@ def test_quartiles_exact_and_approx_against_ranks(spark):
             rank = math.ceil(p * n)
             lo, hi = vs.index(got) + 1, n - vs[::-1].index(got)
             assert lo - 0.01 * n <= rank <= hi + 0.01 * n
+
+
+def test_ratings_are_either_clean_or_refused_with_a_reason(spark):
+    rows = [
+        (1, 1, 4.0, 10), (1, 1, 4.0, 10), (1, 1, 3.0, 10),  # one is kept
+        (2, 1, 9.0, 10), (2, 1, 3.0, 10),  # the highest is out of range, the other still a duplicate
+        (None, 1, 3.0, 10), (0, 1, 3.0, 10), (3, 1, 3.3, 10), (3, 1, 3.0, 0), (3, 1, None, 10),
+    ]
+    df = spark.createDataFrame([r + (None, "f", "b") for r in rows], "userId bigint, movieId bigint, rating double, timestamp bigint" + LIN)
+    got = sorted((r.data_quality_status.split(": ")[1], r.rating) for r in C.refused_ratings(df).filter("rating is not null").collect())
+    assert got == [("Duplicate Record", 3.0), ("Duplicate Record", 3.0), ("Duplicate Record", 4.0), ("Empty/Zero ID", 3.0), ("Invalid Rating Increment", 3.3), ("Invalid Timestamp", 3.0), ("Missing Required Field", 3.0), ("Rating Out of Range", 9.0)]
+    assert C.refused_ratings(df).count() + C.silver_ratings(df).count() == len(rows)
+
+
+def test_genre_statistics_count_users_and_movies_once(spark):
+    from quarry.plans.movies.views import view_genre_analysis
+
+    rows = [(1, 1, 4.0, "2024-01-01"), (1, 2, 5.0, "2016-01-01"), (2, 1, 1.0, "1999-01-01"), (3, 3, 3.0, "2024-01-01")]
+    fact = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating_value double, rating_date string").withColumn("rating_date", F.to_date("rating_date"))
+    movies = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (3, "War"), (4, "War")], "movie_id bigint, primary_genre string")
+    r = {x.genre: x for x in view_genre_analysis(fact, movies).collect()}
+    d = r["Drama"]
+    assert (d.total_ratings, d.total_movies, d.unique_users, d.avg_rating, d.rating_stddev, d.rating_median) == (3, 2, 2, 3.33, 2.08, 4.0)
+    assert (d.ratings_last_5yr, d.ratings_last_10yr, d.avg_rating_last_5yr, d.rank_by_volume) == (1, 2, 4.0, 1)
+    assert (r["War"].total_movies, r["War"].rating_stddev, r["War"].rank_by_users) == (1, None, 2)
