@@ -17,7 +17,7 @@ from quarry.llm.texts import derive, utf8
 
 #: Phrases that every template's label rests on.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening or operative phrases of well-known public licences.
+#: Opening or operative phrases of well-known public licences, and the short notices that name them.
 TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache-2.0",
@@ -31,6 +31,30 @@ TEMPLATES = {
     "creative commons attribution sharealike": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
     "spdx license identifier": "spdx",
+    "mit license": "mit",
+    "mit licence": "mit",
+    "apache license 2 0": "apache-2.0",
+    "apache 2 0 license": "apache-2.0",
+    "bsd license": "bsd",
+    "2 clause bsd": "bsd",
+    "3 clause bsd": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "isc license": "isc",
+    "mozilla public license": "mpl",
+    "boost software license": "bsl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
+    "gnu gpl": "gpl",
+    "cc by sa": "cc-by-sa",
+    "cc by nc": "cc-by-nc",
+    "cc by nd": "cc-by-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
 }
 #: A-Z to lower case; ASCII other than letters and digits to spaces.
 FOLD = bytes((b + 32 if 65 <= b <= 90 else b) if b > 127 or chr(b).isalnum() else 32 for b in range(256))
