@@ -1,6 +1,6 @@
 """Licence texts in documents, found by a positional index of their rarest words.
 
-Each template is indexed under its words of highest inverse document frequency among all templates. A
+Each template is indexed under its words of highest inverse document frequency in the texts. A
 document looks up those of its words that the index holds, rarest first. Each occurrence proposes the
 place where the template would begin. Places that two rare words agree on are checked against the
 whole key phrase, word by word.
@@ -12,8 +12,9 @@ import math
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarry.llm.texts import derive, utf8
+from quarry.llm.texts import derive, expand, utf8
 
 #: Phrases that every template's label rests on.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -61,12 +62,13 @@ FOLD = bytes((b + 32 if 65 <= b <= 90 else b) if b > 127 or chr(b).isalnum() els
 
 
 class RareWords:
-    """The index: for a word, the templates it stands for and its place in them."""
+    """The index: for a word, the templates it stands for and its place in them.
 
-    def __init__(self, phrases: dict[str, str]):
+    ``found`` has the number of texts that hold a word, and ``texts`` the number of all."""
+
+    def __init__(self, phrases: dict[str, str], found: dict[bytes, int], texts: int):
         self.templates = [(tuple(p.encode().split()), label) for p, label in phrases.items()]
-        found = Counter(w for words, _ in self.templates for w in set(words))
-        self.idf = {w: math.log((1 + len(self.templates)) / n) for w, n in found.items()}
+        self.idf = {w: math.log((2 + texts) / (1 + found.get(w, 0))) for words, _ in self.templates for w in words}
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
         for t, (words, _) in enumerate(self.templates):
             for w in sorted(set(words), key=lambda w: (-self.idf[w], w))[:2]:
@@ -86,6 +88,21 @@ class RareWords:
         return sorted((t, at) for (t, at), by in agreed.items() if at >= 0 and len(by) >= min(2, len(set(self.templates[t][0]))) and tuple(words[at : at + len(self.templates[t][0])]) == self.templates[t][0])
 
 
+def count_texts(docs: DataFrame, words: set[bytes], text_col: str = "text") -> tuple[dict[bytes, int], int]:
+    """How many texts hold each of ``words``, and how many texts there are."""
+
+    def make():
+        def work(texts):
+            found = Counter(w for t in utf8(texts) for w in words.intersection(t.translate(FOLD).split()))
+            return [None, *found], [len(texts), *found.values()]
+
+        return work
+
+    counts = expand(docs.select(text_col), make, "word binary, texts long").groupBy("word").agg(F.sum("texts").alias("texts")).collect()
+    found = {r.word and bytes(r.word): r.texts for r in counts}
+    return found, found.pop(None, 0)
+
+
 def scan_licenses(docs: DataFrame, base: dict[str, str] | None = None, templates: dict[str, str] | None = None, text_col: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
     """Add the licence phrases found in whole texts.
 
@@ -94,14 +111,16 @@ def scan_licenses(docs: DataFrame, base: dict[str, str] | None = None, templates
     (places of base phrases), ``first_word`` and ``last_word`` (first and last word index where one
     starts, else null), ``base_labels`` and ``labels`` (distinct, sorted, comma-joined), ``score``
     (share of the document's indexed words, weighted by rarity, that lie in a phrase found) and
-    ``n_words``. Null texts count as empty; overlapping phrases all count.
+    ``n_words``. Null texts count as empty; overlapping phrases all count. The texts are read once
+    beforehand, to count how many hold each word of the phrases.
     """
     base = BASE if base is None else base
     phrases = base | (TEMPLATES if templates is None else templates)
     n_base = len(base)
+    found, texts = count_texts(docs, {w for p in phrases for w in p.encode().split()}, text_col)
 
     def make():
-        index = RareWords(phrases)
+        index = RareWords(phrases, found, texts)
 
         def one(text):
             words = text.translate(FOLD).split()
