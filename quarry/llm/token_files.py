@@ -106,9 +106,13 @@ def vocabulary_size(path: str) -> int:
     return Tokenizer.from_file(path).get_vocab_size(with_added_tokens=True)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
     """Read a dataset back: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
-    ``ids`` (binary, little-endian unsigned 32-bit)."""
+    ``ids`` (binary, little-endian unsigned 32-bit).
+
+    With ``wanted``, a table with a column ``doc_id``, only the frames of these documents are
+    decompressed. Ids that are null or not in the dataset give no row.
+    """
     digest, width, dictionary = spark.read.parquet(f"{path}/dictionary").first()
     dictionary = bytes(dictionary)
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
@@ -119,21 +123,29 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def make():
         press = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
-        def work(base, doc_ids, tokens, ends, digests, frames):
+        def work(base, doc_ids, tokens, ends, digests, places, frames):
             docs, starts, counts, ids = [], [], [], []
-            for b, d, n, e, known, f in zip(*(c.to_pylist() for c in (base, doc_ids, tokens, ends, digests, frames))):
+            for b, d, n, e, known, some, f in zip(*(c.to_pylist() for c in (base, doc_ids, tokens, ends, digests, places, frames))):
                 if known != digest:
                     raise ValueError("a block needs another dictionary")
-                docs += d
-                counts += n
-                starts += (b + np.cumsum([0, *n[:-1]])).tolist()
-                ids += [np.frombuffer(press.decompress(f[x:y]), f"<u{width}").astype("<u4").tobytes() for x, y in zip([0, *e], e)]
+                some = range(len(d)) if some is None else some
+                first, cuts = (b + np.cumsum([0, *n[:-1]])).tolist(), [0, *e]
+                docs += [d[i] for i in some]
+                counts += [n[i] for i in some]
+                starts += [first[i] for i in some]
+                ids += [np.frombuffer(press.decompress(f[cuts[i] : cuts[i + 1]]), f"<u{width}").astype("<u4").tobytes() for i in some]
             return docs, starts, counts, ids
 
         return work
 
     # one row per file, so the size is bounded by the number of files
-    rows = blocks.join(F.broadcast(files), "part").select((F.col("base") + F.col("start")).alias("base"), "doc_ids", "tokens", "ends", "dict_sha256", "frames")
+    rows = blocks.join(F.broadcast(files), "part")
+    if wanted is None:
+        rows = rows.withColumn("places", F.lit(None).cast("array<int>"))
+    else:
+        held = blocks.select("part", "start", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+        rows = rows.join(held.groupBy("part", "start").agg(F.sort_array(F.collect_list("place")).alias("places")), ["part", "start"])
+    rows = rows.select((F.col("base") + F.col("start")).alias("base"), "doc_ids", "tokens", "ends", "dict_sha256", "places", "frames")
     return expand(rows, make, "doc_id long, start long, n_tokens long, ids binary")
 
 
