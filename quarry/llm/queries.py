@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, languages, licenses, packing, quality, repeats, secret_scan, simhash, token_files, vectors
+from quarry.llm import byte_pairs, divergence, languages, licenses, packing, quality, repeats, secret_scan, simhash, text_model, token_files, vectors
 from quarry.sources.tables import read_table
 
 
@@ -83,3 +83,15 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group per stored vector."""
     return vectors.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a language model that has not seen the documents of one fold."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    found = text_model.score_texts(texts(spark, root), ~held_out)
+    return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of each source differs from the other sources and from its language."""
+    return divergence.audit_sources(read_table(spark, root, "documents").select("text", "lang", "source"))
