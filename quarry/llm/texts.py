@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from quarry.session import ship_package
+from quarry.session import SHUFFLE_CLEANUP, ship_package
 
 #: Bytes of input handled at once in a Python worker; one longer text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -99,6 +100,17 @@ def drop_finished_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the shuffle files of every query made and run in this block deleted when the query ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, each computed once while the word stays in this bounded table."""
 
