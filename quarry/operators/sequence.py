@@ -87,3 +87,16 @@ def chunk_offsets(chunked: DataFrame, key: str) -> DataFrame:
     c = chunked.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     return c.select(key, "_chunk", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_offset"))
+
+
+def flags_before(df: DataFrame, key: str, order: list[str], flag: str, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Add ``_flags``: how many earlier rows of the stream have ``flag`` set; long streams are chunked."""
+    chunked = chunk_streams(df, key, order[0], chunk_rows)
+    one = F.when(F.col(flag), 1).otherwise(0)
+    sums = chunked.groupBy(key, "_chunk").agg(F.sum(one).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(F.col(key).alias("_key"), F.col("_chunk").alias("_at"), F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    local = F.coalesce(F.sum(one).over(chunk_window(key, order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = chunked.withColumn("_local", local)
+    rows = rows.join(sums, rows[key].eqNullSafe(sums["_key"]) & (rows["_chunk"] == sums["_at"]))
+    return rows.withColumn("_flags", F.col("_local") + F.col("_offset")).drop("_key", "_at", "_offset", "_local", "_chunk")

@@ -5,24 +5,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import ship_package, shared_dir, use_utc
+from ..session import shared_dir, use_utc
 from ..sources.storage import RAW_SCHEMAS
 from ..sources.tables import table_path
 from . import arrival as A
 from . import rates as R
-from .runner import fresh_run_dir, read_files_stream, run_available
+from .runner import fresh_run_dir, read_files_stream
 
 EVENTS_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
 
 def rolling_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling event rate per user, computed by a stateful stream over the events files."""
+    """Rolling event rate per user, computed by a stream over the events files."""
     use_utc(spark)
-    ship_package(spark)
     run = fresh_run_dir(spark, shared_dir(spark), "rolling_rate")
     stream = read_files_stream(spark, table_path(root, "events"), EVENTS_SCHEMA)
-    run_available(R.rolling_rate_stream(stream), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.schema(R.OUT_SCHEMA).parquet(f"{run}/out")
+    R.stream_rolling_rate(stream, f"{run}/out", f"{run}/checkpoint")
+    return R.stored_rolling_rate(spark, f"{run}/out")
 
 
 def ratings_on_arrival(spark: SparkSession, root: str) -> DataFrame:

@@ -1,28 +1,24 @@
 """Smoothing per-stream class predictions, and holding the last result on frames without one.
 
 Input rows are frames: (stream_id, event_id, ts, class, confidence), class NULL when nothing was
-detected. Smoothing takes the majority class of the last ``n`` detections (ties to the lowest
-class) with that class's mean confidence; under ``min_n`` detections the raw prediction passes.
-The batch forms use row-frame windows and array functions; the streaming form keeps the detection
-buffer, frame count and last result per stream in state. A frame that arrives in a later
-micro-batch than frames it precedes is kept with NULL frame number and results, and leaves the
-stream's state unchanged.
+detected, and optionally ``reset``. Smoothing takes the majority class of the last ``n`` detections (ties
+to the lowest class) with that class's mean confidence; under ``min_n`` detections the raw prediction
+passes. A frame with ``reset`` ends a segment: the next frame starts with no detections and nothing shown.
+
+The streaming form applies the same windows, per micro-batch, to the stretch of each stream from its
+earliest new frame on, with the detections before it as context, so the order of arrival does not change
+the result.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators.sequence import chunk_offsets, chunk_streams, chunk_window, with_halo
+from ..operators.dedup import top_k_per_key
+from ..operators.sequence import chunk_offsets, chunk_streams, chunk_window, flags_before, with_halo
 from ..session import materialize
+from .corrections import join_by_stream, read_corrected, run_corrected, time_position
 
 
 def _majority(buf: Column) -> Column:
@@ -40,227 +36,123 @@ def _majority(buf: Column) -> Column:
 ORDER = ["ts", "event_id", "class", "confidence"]
 
 
-def _smoothed(frames: DataFrame, n: int, min_n: int, chunk_rows: int) -> DataFrame:
-    d = frames.filter(F.col("class").isNotNull())
-    d = with_halo(chunk_streams(d, "stream_id", "ts", chunk_rows, min_chunk=n - 1), "stream_id", ORDER, n - 1)
-    w = chunk_window("stream_id", ORDER).rowsBetween(1 - n, 0)
-    d = d.withColumn("_buf", F.collect_list(F.struct(F.col("class").alias("c"), F.col("confidence").cast("double").alias("p"))).over(w))
-    d = d.filter(~F.col("_halo"))
+def in_segments(frames: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Add ``segment``: the stream and how many resets came before the frame."""
+    resets = F.lit(0).cast("long")
+    if "reset" in frames.columns:
+        frames = flags_before(frames, "stream_id", ORDER, "reset", chunk_rows)
+        resets = F.col("_flags").cast("long")
+    return frames.withColumn("segment", F.struct("stream_id", resets.alias("resets"))).drop("_flags")
+
+
+def smooth_detections(detections: DataFrame, key: str, order: list[str], n: int, min_n: int, chunk_rows: int) -> DataFrame:
+    """Add ``smoothed_class``, ``smoothed_confidence`` and ``buffer_size`` to rows that all have a class.
+
+    Long streams are split into ordered chunks with the previous chunk's last detections as a halo
+    (see ``quarry.operators.sequence``), so one busy stream does not occupy a single task.
+    """
+    d = with_halo(chunk_streams(detections, key, order[0], chunk_rows, min_chunk=n - 1), key, order, n - 1)
+    w = chunk_window(key, order).rowsBetween(1 - n, 0)
+    p = F.col("confidence").cast("double")
+    d = d.withColumn("_buf", F.collect_list(F.struct(F.col("class").alias("c"), p.alias("p"))).over(w)).filter(~F.col("_halo"))
     m = _majority(F.col("_buf"))
     small = F.size("_buf") < min_n
     return d.select(
-        "stream_id",
-        "event_id",
-        "ts",
-        F.col("class").cast("int").alias("class"),
-        F.col("confidence").cast("double").alias("confidence"),
+        *detections.columns,
         F.when(small, F.col("class")).otherwise(m["c"]).cast("int").alias("smoothed_class"),
-        F.when(small, F.col("confidence").cast("double")).otherwise(m["p"]).alias("smoothed_confidence"),
+        F.when(small, p).otherwise(m["p"]).alias("smoothed_confidence"),
         F.size("_buf").cast("int").alias("buffer_size"),
     )
 
 
 def smooth_predictions(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Batch form: one row per detection with its smoothed class and confidence and buffer size.
-
-    Long streams are split into ordered chunks with the previous chunk's last detections as a halo
-    (see ``quarry.operators.sequence``), so one busy stream does not occupy a single task.
-    """
-    return _smoothed(frames, n, min_n, chunk_rows).drop("confidence")
+    """Batch form: one row per detection with its smoothed class and confidence and buffer size."""
+    d = in_segments(frames, chunk_rows).filter(F.col("class").isNotNull()).withColumn("class", F.col("class").cast("int"))
+    d = smooth_detections(d, "segment", ORDER, n, min_n, chunk_rows)
+    return d.select("stream_id", "event_id", "ts", "class", "smoothed_class", "smoothed_confidence", "buffer_size")
 
 
 def confidence_band(c: Column) -> Column:
     return F.when(c.isNull(), None).when(c > 70, "high").when(c > 50, "medium").otherwise("low")
 
 
-def _join_per_chunk(rows: DataFrame, per_chunk: DataFrame) -> DataFrame:
+def _per_chunk(rows: DataFrame, per_chunk: DataFrame, key: str) -> DataFrame:
     """Join one-row-per-(stream, chunk) values onto rows; a NULL stream id is a stream too."""
-    r = per_chunk.withColumnRenamed("stream_id", "_s").withColumnRenamed("_chunk", "_c")
-    cond = rows["stream_id"].eqNullSafe(r["_s"]) & (rows["_chunk"] == r["_c"])
-    return rows.join(r, cond).drop("_s", "_c")
+    r = per_chunk.withColumnRenamed(key, "_s").withColumnRenamed("_chunk", "_c")
+    return rows.join(r, rows[key].eqNullSafe(r["_s"]) & (rows["_chunk"] == r["_c"])).drop("_s", "_c")
 
 
-def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Batch form: per frame after the first ``warmup``, the shown class and confidence and a band.
+def number_frames(frames: DataFrame, chunk_rows: int) -> DataFrame:
+    """Add ``frame_no``, the 1-based place in the stream."""
+    f = chunk_streams(frames, "stream_id", "ts", chunk_rows)
+    f = _per_chunk(f.withColumn("_local", F.row_number().over(chunk_window("stream_id", ORDER))), chunk_offsets(f, "stream_id"), "stream_id")
+    return f.withColumn("frame_no", (F.col("_local") + F.col("_offset")).cast("bigint")).drop("_local", "_offset", "_chunk")
+
 
-    Detection frames show their smoothed result; other frames repeat the latest earlier one. Each
-    frame is either a smoothed detection or a frame without one, so the two are unioned, never
-    joined: repeated event ids keep one row per frame. Long streams are processed in ordered
-    chunks: frame numbers add the row counts of earlier chunks, and a chunk's frames before its
-    first detection take the last result of earlier chunks (a small table of one row per chunk).
-    The frames feed several passes, so they are written once to the checkpoint folder.
+def label_frames(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
+    """All frames with their number, smoothed result (detections) and the result shown.
+
+    Each frame is either a smoothed detection or a frame without one, so the two are unioned, never
+    joined: repeated event ids keep one row per frame. A chunk's frames before its first detection take
+    the last result of earlier chunks (a small table of one row per chunk). The frames feed several
+    passes, so they are written once to the checkpoint folder.
     """
-    frames = materialize(frames.select("stream_id", "event_id", "ts", "class", "confidence"))
-    s = _smoothed(frames, n, min_n, chunk_rows).drop("buffer_size")
-    idle = frames.filter(F.col("class").isNull()).select(
-        "stream_id",
-        "event_id",
-        "ts",
-        F.col("class").cast("int").alias("class"),
-        F.col("confidence").cast("double").alias("confidence"),
-        F.lit(None).cast("int").alias("smoothed_class"),
-        F.lit(None).cast("double").alias("smoothed_confidence"),
-    )
-    f = chunk_streams(s.unionByName(idle), "stream_id", "ts", chunk_rows)
-    w = chunk_window("stream_id", ORDER)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    frames = in_segments(number_frames(frames, chunk_rows), chunk_rows)
+    frames = materialize(frames.withColumn("class", F.col("class").cast("int")).withColumn("confidence", F.col("confidence").cast("double")))
+    s = smooth_detections(frames.filter(F.col("class").isNotNull()), "segment", ORDER, n, min_n, chunk_rows)
+    f = chunk_streams(s.unionByName(frames.filter(F.col("class").isNull()), allowMissingColumns=True), "segment", "ts", chunk_rows)
+    upto = chunk_window("segment", ORDER).rowsBetween(Window.unboundedPreceding, 0)
     res = F.struct(F.col("smoothed_class").alias("c"), F.col("smoothed_confidence").alias("p"))
-    f = f.select(
-        "stream_id",
-        "event_id",
-        "_chunk",
-        F.row_number().over(w).alias("_local"),
-        F.last(F.when(F.col("smoothed_class").isNotNull(), res), ignorenulls=True).over(upto).alias("_shown"),
-    )
-    last_per_chunk = f.groupBy("stream_id", "_chunk").agg(F.max_by("_shown", "_local").alias("_end"))
-    carry = last_per_chunk.select(
-        "stream_id",
-        "_chunk",
-        F.last("_end", ignorenulls=True)
-        .over(Window.partitionBy("stream_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
-    f = _join_per_chunk(_join_per_chunk(f, chunk_offsets(f, "stream_id")), carry)
+    f = f.withColumn("_shown", F.last(F.when(F.col("smoothed_class").isNotNull(), res), ignorenulls=True).over(upto))
+    last_per_chunk = f.groupBy("segment", "_chunk").agg(F.max_by("_shown", "frame_no").alias("_end"))
+    earlier = Window.partitionBy("segment").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_per_chunk.select("segment", "_chunk", F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
     shown = F.coalesce(F.col("_shown"), F.col("_carry"))
-    f = f.select(
-        "stream_id",
-        "event_id",
-        (F.col("_local") + F.col("_offset")).cast("bigint").alias("frame_no"),
-        shown["c"].cast("int").alias("shown_class"),
-        shown["p"].alias("shown_confidence"),
-    )
-    return f.filter(F.col("frame_no") > warmup).withColumn("band", confidence_band(F.col("shown_confidence")))
+    f = _per_chunk(f, carry, "segment").withColumn("shown_class", shown["c"].cast("int")).withColumn("shown_confidence", shown["p"])
+    return f.drop("_shown", "_carry", "_chunk", "segment")
+
+
+def hold_last(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Batch form: per frame after the first ``warmup``, the shown class and confidence and a band.
+
+    Detection frames show their smoothed result; other frames repeat the latest earlier one.
+    """
+    return held_from_frames(label_frames(frames, n, min_n, chunk_rows), warmup)
 
 
 FRAME_SCHEMA = (
     "stream_id string, event_id bigint, ts timestamp_ntz, class int, frame_no bigint, smoothed_class int, "
     "smoothed_confidence double, buffer_size int, shown_class int, shown_confidence double"
 )
-STATE_SCHEMA = "frames bigint, last_us bigint, last_id bigint, buf string, shown_class int, shown_conf double"
-
-
-def _window_majority(c: np.ndarray, p: np.ndarray, ok: np.ndarray, block: int = 65536):
-    """Per window row of ``c`` (classes), ``p`` (confidences) and ``ok`` (real entries): the most
-    frequent class, lowest on ties, and its mean confidence. Rows are taken in blocks so the
-    pairwise comparison stays small however long the stream."""
-    best = np.empty(len(c), dtype="int64")
-    mean = np.empty(len(c), dtype="float64")
-    for lo in range(0, len(c), block):
-        cb, pb, ob = c[lo : lo + block], p[lo : lo + block], ok[lo : lo + block]
-        counts = ((cb[:, :, None] == cb[:, None, :]) & ob[:, None, :]).sum(axis=2)
-        counts = np.where(ob, counts, -1)
-        top = counts.max(axis=1, keepdims=True)
-        w = np.where(counts == top, cb, np.iinfo("int64").max).min(axis=1)
-        hit = ob & (cb == w[:, None])
-        best[lo : lo + block] = w
-        mean[lo : lo + block] = np.where(hit, pb, 0.0).sum(axis=1) / hit.sum(axis=1)
-    return best, mean
-
-
-def _smooth_state_fn(n: int, min_n: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            frames, last_us, last_id, buf_json, shown_c, shown_p = state.get
-            buf = json.loads(buf_json)
-        else:
-            frames, last_us, last_id, buf, shown_c, shown_p = 0, None, None, [], None, None
-        pdf["_us"] = pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64")
-        pdf = pdf.sort_values(["_us", "event_id", "class", "confidence"], kind="mergesort", na_position="first", ignore_index=True)
-        if last_us is not None:
-            on_time = (pdf["_us"] > last_us) | ((pdf["_us"] == last_us) & (pdf["event_id"] > last_id))
-            late = pdf[~on_time]
-            if len(late):
-                na = pd.Series(pd.NA, index=late.index, dtype="Int64")
-                yield pd.DataFrame(
-                    {
-                        "stream_id": key[0],
-                        "event_id": late["event_id"].astype("int64"),
-                        "ts": late["ts"],
-                        "class": late["class"].astype("Int64"),
-                        "frame_no": na,
-                        "smoothed_class": na,
-                        "smoothed_confidence": np.nan,
-                        "buffer_size": na,
-                        "shown_class": na,
-                        "shown_confidence": np.nan,
-                    }
-                )
-            pdf = pdf[on_time].reset_index(drop=True)
-        if pdf.empty:
-            return
-        m = len(pdf)
-        det = pdf["class"].notna().to_numpy()
-        new_c = pdf["class"].to_numpy()[det].astype("int64")
-        new_p = pdf["confidence"].to_numpy(dtype="float64")[det]
-        carried = buf[-(n - 1):] if n > 1 else []
-        k = len(carried)
-        all_c = np.concatenate([np.array([b[0] for b in carried], dtype="int64"), new_c])
-        all_p = np.concatenate([np.array([b[1] for b in carried], dtype="float64"), new_p])
-        pad = n - 1
-        pc = np.concatenate([np.zeros(pad, dtype="int64"), all_c])
-        pp = np.concatenate([np.zeros(pad, dtype="float64"), all_p])
-        po = np.concatenate([np.zeros(pad, dtype=bool), np.ones(len(all_c), dtype=bool)])
-        wc = sliding_window_view(pc, n)[k:]
-        wp = sliding_window_view(pp, n)[k:]
-        wo = sliding_window_view(po, n)[k:]
-        size = wo.sum(axis=1)
-        best, mean = _window_majority(wc, wp, wo)
-        small = size < min_n
-        sc = np.where(small, new_c, best)
-        sp = np.where(small, new_p, mean)
-        smoothed_c = pd.Series(pd.NA, index=range(m), dtype="Int64")
-        smoothed_p = pd.Series(np.nan, index=range(m), dtype="float64")
-        sizes = pd.Series(pd.NA, index=range(m), dtype="Int64")
-        raw_c = pd.Series(pd.NA, index=range(m), dtype="Int64")
-        raw_c[det] = new_c
-        smoothed_c[det] = sc
-        smoothed_p[det] = sp
-        sizes[det] = size
-        # Each frame shows the result of the latest detection up to it (a NULL confidence included).
-        last = np.maximum.accumulate(np.where(det, np.arange(m), -1))
-        seen = last >= 0
-        shown_cls = pd.Series(pd.NA if shown_c is None else shown_c, index=range(m), dtype="Int64")
-        shown_conf = pd.Series(np.nan if shown_p is None else shown_p, index=range(m), dtype="float64")
-        shown_cls[seen] = smoothed_c.to_numpy()[last[seen]]
-        shown_conf[seen] = smoothed_p.to_numpy()[last[seen]]
-        out = pd.DataFrame(
-            {
-                "stream_id": key[0],
-                "event_id": pdf["event_id"].astype("int64"),
-                "ts": pdf["ts"],
-                "class": raw_c,
-                "frame_no": frames + np.arange(1, m + 1, dtype="int64"),
-                "smoothed_class": smoothed_c,
-                "smoothed_confidence": smoothed_p,
-                "buffer_size": sizes,
-                "shown_class": shown_cls,
-                "shown_confidence": shown_conf,
-            }
-        )
-        tail = [[int(c), float(x)] for c, x in zip(all_c[-n:], all_p[-n:])]
-        last_c, last_p = out["shown_class"].iloc[-1], out["shown_confidence"].iloc[-1]
-        state.update(
-            (
-                int(frames + m),
-                int(pdf["_us"].iloc[-1]),
-                int(pdf["event_id"].iloc[-1]),
-                json.dumps(tail),
-                None if pd.isna(last_c) else int(last_c),
-                None if pd.isna(last_p) else float(last_p),
-            )
-        )
-        yield out
-
-    return fn
-
-
-def smooth_stream(frames: DataFrame, n: int = 10, min_n: int = 5) -> DataFrame:
-    """Streaming form: every frame with its smoothed result (detections) and the shown result."""
-    f = frames.select("stream_id", "event_id", "ts", F.col("class").cast("int").alias("class"), F.col("confidence").cast("double").alias("confidence"))
-    return f.groupBy("stream_id").applyInPandasWithState(
-        _smooth_state_fn(n, min_n), FRAME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+
+def stream_frames(frames: DataFrame, target: str, checkpoint: str, n: int = 10, min_n: int = 5) -> None:
+    """Streaming form: store the frames that have arrived and their results below ``target``."""
+    at = time_position("ts")
+    place = F.struct("ts", "event_id", "class", "confidence")
+
+    def stretch(rows, starts):
+        known = join_by_stream(rows, starts, "stream_id").withColumn("at", at)
+        old = known.where("at < start")
+        cut = F.max(F.when(F.col("reset"), place)) if "reset" in rows.columns else F.lit(None)
+        counts = old.groupBy("stream_id").agg(F.count("*").alias("before"), cut.alias("cut"))
+        seen = join_by_stream(old.where("class is not null"), counts.drop("before"), "stream_id")
+        seen = seen.where(F.col("cut").isNull() | (place > F.col("cut"))) if "reset" in rows.columns else seen
+        context = top_k_per_key(seen, ["stream_id"], [F.desc(c) for c in ORDER], n).drop("rank", "cut")
+        context = materialize(context)
+        held = context.groupBy("stream_id").agg(F.count("*").alias("held"))
+        found = label_frames(known.where("at >= start").unionByName(context), n, min_n).where("at >= start").drop("start")
+        found = join_by_stream(join_by_stream(found, counts.drop("cut"), "stream_id", "left"), held, "stream_id", "left")
+        number = F.col("frame_no") + F.coalesce("before", F.lit(0)) - F.coalesce("held", F.lit(0))
+        columns = [c.split()[0] for c in FRAME_SCHEMA.split(", ")]
+        return found.withColumn("frame_no", number).select(*columns, "at"), starts
+
+    run_corrected(frames, "stream_id", at, stretch, target, checkpoint)
+
+
+def stored_frames(spark: SparkSession, target: str) -> DataFrame:
+    """All frames that have arrived, with their results."""
+    return read_corrected(spark, target, "stream_id", FRAME_SCHEMA)
 
 
 def smoothed_from_frames(out: DataFrame) -> DataFrame:
@@ -271,8 +163,7 @@ def smoothed_from_frames(out: DataFrame) -> DataFrame:
 
 
 def held_from_frames(out: DataFrame, warmup: int = 30) -> DataFrame:
-    """Frames after the warm-up from the streaming output, in the batch form's columns; late
-    frames (no frame number) are kept."""
-    return out.filter((F.col("frame_no") > warmup) | F.col("frame_no").isNull()).select(
+    """Frames after the warm-up from the streaming output, in the batch form's columns."""
+    return out.filter(F.col("frame_no") > warmup).select(
         "stream_id", "event_id", "frame_no", "shown_class", "shown_confidence", confidence_band(F.col("shown_confidence")).alias("band")
     )

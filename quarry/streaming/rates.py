@@ -1,44 +1,36 @@
 """Rolling event rate per stream: mean of 1/gap over the last ``n`` gaps between events.
 
-The batch form is a row-frame window; the streaming form keeps, per stream, the last event time
-and the last n-1 rates in state (``applyInPandasWithState``), so each micro-batch only touches its
-own rows, and computes gaps and rolling means column-wise over each stream's rows of the batch.
-Both order a stream by (ts, event_id). A row that arrives in a later micro-batch than rows it
-precedes is kept with NULL gap, rate and rolling rate, and leaves the stream's state unchanged.
+The batch form is a row-frame window. The streaming form applies it, per micro-batch, to the stretch of
+each stream from its earliest new event on, with the ``n`` events before it as context. Both order a stream
+by (ts, event_id), so the order of arrival does not change the result.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..operators.dedup import top_k_per_key
 from ..operators.sequence import chunk_streams, chunk_window, with_halo
+from .corrections import join_by_stream, read_corrected, run_corrected, time_position
 
 OUT_SCHEMA = "user_id bigint, event_id bigint, gap_seconds double, rate double, rolling_rate double"
-STATE_SCHEMA = "last_us bigint, last_id bigint, rates string"
-# Microseconds a missing time maps to: it sorts first, as NULLs do in the batch form's ordering.
-NO_TIME = np.iinfo("int64").min
 
 
 def rolling_rate(
-    events: DataFrame, key: str = "user_id", ts: str = "ts", tie: str = "event_id", n: int = 30, chunk_rows: int = 1_000_000
+    events: DataFrame, key: str = "user_id", ts: str = "ts", tie: str = "event_id", n: int = 30, chunk_rows: int = 1_000_000, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Batch form: per event, seconds since the stream's previous event, 1/gap and the rolling mean.
 
     Streams longer than ``chunk_rows`` are split into ordered chunks, each carrying the previous
-    chunk's last ``n`` events as a halo, so a very active stream is spread over many tasks.
+    chunk's last ``n`` events as a halo, so a very active stream is spread over many tasks. Columns in
+    ``keep`` pass through.
     """
-    c = with_halo(chunk_streams(events.select(key, tie, ts), key, ts, chunk_rows, min_chunk=n), key, [ts, tie], n)
+    c = with_halo(chunk_streams(events.select(key, tie, ts, *keep), key, ts, chunk_rows, min_chunk=n), key, [ts, tie], n)
     w = chunk_window(key, [ts, tie])
     prev = F.lag(ts).over(w)
     gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts)) / 1e6
-    e = c.select(key, tie, ts, "_chunk", "_halo", gap.alias("gap_seconds"))
+    e = c.select(key, tie, ts, *keep, "_chunk", "_halo", gap.alias("gap_seconds"))
     e = e.withColumn("rate", F.when(F.col("gap_seconds") != 0, 1.0 / F.col("gap_seconds")))
     e = e.withColumn("rolling_rate", F.avg("rate").over(w.rowsBetween(1 - n, 0)))
     return e.filter(~F.col("_halo")).select(
@@ -47,45 +39,23 @@ def rolling_rate(
         "gap_seconds",
         "rate",
         "rolling_rate",
+        *keep,
     )
 
 
-def _rate_state_fn(n: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            last_us, last_id, rates_json = state.get
-            carried = [np.nan if r is None else r for r in json.loads(rates_json)]
-        else:
-            last_us, last_id, carried = None, None, []
-        t = pd.DataFrame(
-            {"us": pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64"), "event_id": pdf["event_id"].astype("int64")}
-        ).sort_values(["us", "event_id"], kind="mergesort", ignore_index=True)
-        if last_us is not None:
-            on_time = (t["us"] > last_us) | ((t["us"] == last_us) & (t["event_id"] > last_id))
-            late = t[~on_time]
-            if len(late):
-                yield pd.DataFrame({"user_id": key[0], "event_id": late["event_id"], "gap_seconds": np.nan, "rate": np.nan, "rolling_rate": np.nan})
-            t = t[on_time].reset_index(drop=True)
-        if t.empty:
-            return
-        prev = t["us"].shift(1)
-        if last_us is not None:
-            prev.iloc[0] = last_us
-        known = (t["us"] != NO_TIME) & prev.notna() & (prev != NO_TIME)
-        gap = ((t["us"] - prev) / 1e6).where(known)
-        rate = (1.0 / gap).where(gap != 0)
-        seq = pd.Series(np.concatenate([np.asarray(carried, dtype="float64"), rate.to_numpy(dtype="float64")]))
-        rolling = seq.rolling(n, min_periods=1).mean().to_numpy()[len(carried):]
-        tail = seq.to_numpy()[-(n - 1):] if n > 1 else []
-        state.update((int(t["us"].iloc[-1]), int(t["event_id"].iloc[-1]), json.dumps([None if np.isnan(r) else float(r) for r in tail])))
-        yield pd.DataFrame({"user_id": key[0], "event_id": t["event_id"], "gap_seconds": gap, "rate": rate, "rolling_rate": rolling})
+def stream_rolling_rate(events: DataFrame, target: str, checkpoint: str, n: int = 30) -> None:
+    """Streaming form: store the events that have arrived (``user_id, event_id, ts``) and their rates below ``target``."""
+    at = time_position("ts")
 
-    return fn
+    def stretch(rows, starts):
+        known = join_by_stream(rows, starts, "user_id").withColumn("at", at)
+        before = top_k_per_key(known.where("at < start"), ["user_id"], [F.desc("ts"), F.desc("event_id")], n).drop("rank")
+        found = rolling_rate(known.where("at >= start").unionByName(before), n=n, keep=("at", "start"))
+        return found.where("at >= start").drop("start"), starts
 
+    run_corrected(events.select("user_id", "event_id", "ts"), "user_id", at, stretch, target, checkpoint)
 
-def rolling_rate_stream(events: DataFrame, n: int = 30) -> DataFrame:
-    """Streaming form over a stream of (event_id, ts, user_id) rows; agrees with ``rolling_rate``."""
-    return events.select("user_id", "event_id", "ts").groupBy("user_id").applyInPandasWithState(
-        _rate_state_fn(n), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+def stored_rolling_rate(spark: SparkSession, target: str) -> DataFrame:
+    """The rates of all events that have arrived."""
+    return read_corrected(spark, target, "user_id", OUT_SCHEMA)

@@ -1,18 +1,19 @@
+import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.streaming import arrival as AR
 from quarry.streaming import predictions as P
 from quarry.streaming import rates as R
-from quarry.streaming.runner import read_files_stream, run_available
+from quarry.streaming.runner import read_files_stream
 
 FRAMES = "stream_id string, event_id bigint, ts timestamp_ntz, class int, confidence double"
 
 
 def _frames(spark):
-    import datetime as dt
-
     rows = []
     base = dt.datetime(2024, 1, 1)
     pattern = [0, 0, 1, None, 1, 1, 2, 0, None, 1, 1, 1, 0, 2, 2, None, 2, 2, 2, 0] * 3
@@ -22,32 +23,7 @@ def _frames(spark):
     return spark.createDataFrame(rows, FRAMES)
 
 
-def test_smoothing_stream_equals_batch_across_batches_and_restart(spark, tmp_path):
-    frames = _frames(spark)
-    src = str(tmp_path / "src")
-    ordered = frames.orderBy("ts").collect()
-    chunks = [ordered[i : i + 30] for i in range(0, len(ordered), 30)]
-    for i, ch in enumerate(chunks[:2]):
-        spark.createDataFrame(ch, FRAMES).coalesce(1).write.mode("append").parquet(src)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    run_available(P.smooth_stream(read_files_stream(spark, src, FRAMES, max_files=1)), out, ck)
-    for ch in chunks[2:]:
-        spark.createDataFrame(ch, FRAMES).coalesce(1).write.mode("append").parquet(src)
-    run_available(P.smooth_stream(read_files_stream(spark, src, FRAMES, max_files=1)), out, ck)
-    streamed = spark.read.schema(P.FRAME_SCHEMA).parquet(out)
-    assert streamed.count() == frames.count()
-    a = P.smoothed_from_frames(streamed).orderBy("event_id").collect()
-    b = P.smooth_predictions(frames).orderBy("event_id").collect()
-    assert [(r.event_id, r.smoothed_class, r.buffer_size) for r in a] == [(r.event_id, r.smoothed_class, r.buffer_size) for r in b]
-    assert all(abs(x.smoothed_confidence - y.smoothed_confidence) < 1e-9 for x, y in zip(a, b))
-    h1 = P.held_from_frames(streamed, warmup=5).orderBy("event_id").collect()
-    h2 = P.hold_last(frames, warmup=5).orderBy("event_id").collect()
-    assert [(r.event_id, r.frame_no, r.shown_class, r.band) for r in h1] == [(r.event_id, r.frame_no, r.shown_class, r.band) for r in h2]
-
-
 def test_majority_ties_go_to_lowest_class(spark):
-    import datetime as dt
-
     t = dt.datetime(2024, 1, 1)
     rows = [("s", i, t + dt.timedelta(seconds=i), c, 50.0 + i) for i, c in enumerate([3, 1, 3, 1, 2])]
     r = P.smooth_predictions(spark.createDataFrame(rows, FRAMES)).orderBy("event_id").collect()
@@ -55,27 +31,6 @@ def test_majority_ties_go_to_lowest_class(spark):
     assert r[4].smoothed_confidence == (51.0 + 53.0) / 2
 
 
-def test_rolling_rate_stream_equals_batch(spark, tmp_path):
-    import datetime as dt
-
-    t = dt.datetime(2024, 1, 1)
-    rows = [(i, t + dt.timedelta(seconds=(i // 2) * 3 + (i % 2) * 0.5), i % 2, "view", 1.0, None) for i in range(80)]
-    schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
-    ev = spark.createDataFrame(rows, schema)
-    src = str(tmp_path / "ev")
-    for lo in range(0, 80, 20):
-        ev.filter((F.col("event_id") >= lo) & (F.col("event_id") < lo + 20)).coalesce(1).write.mode("append").parquet(src)
-    out = str(tmp_path / "out")
-    run_available(R.rolling_rate_stream(read_files_stream(spark, src, schema, max_files=1)), out, str(tmp_path / "ck"))
-    s = {r.event_id: r for r in spark.read.schema(R.OUT_SCHEMA).parquet(out).collect()}
-    b = {r.event_id: r for r in R.rolling_rate(ev).collect()}
-    assert set(s) == set(b)
-    for k in b:
-        assert (s[k].gap_seconds is None) == (b[k].gap_seconds is None)
-        if b[k].rolling_rate is not None:
-            assert abs(s[k].rolling_rate - b[k].rolling_rate) < 1e-9
-
-
 def test_ratings_arrival_equals_batch_cleaning(spark, tmp_path):
     from quarry.plans.movies.clean import silver_ratings
     from quarry.sources.storage import RAW_SCHEMAS
@@ -112,8 +67,6 @@ def test_chunked_windows_equal_single_stream_windows(spark):
 
 
 def test_chunked_rolling_rate_equals_plain(spark):
-    import datetime as dt
-
     t = dt.datetime(2024, 1, 1)
     rows = [(i, t + dt.timedelta(seconds=i * 1.5 + (i % 3)), 0 if i % 5 else 1, "view", 1.0, None) for i in range(300)]
     ev = spark.createDataFrame(rows, "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string")
@@ -139,101 +92,7 @@ def test_hot_streams_are_split_into_ordered_chunks(spark):
             assert x.hi < y.lo
 
 
-def test_rolling_rate_stream_odd_rows_equal_batch(spark, tmp_path):
-    import datetime as dt
-    import random
-
-    rng = random.Random(3)
-    t0 = dt.datetime(2024, 1, 1)
-    rows, us = [], {1: 0, 2: 0, 3: 0}
-    for i in range(400):
-        u = 1 if i % 4 else rng.choice([2, 3])  # user 1 holds three quarters of the events
-        us[u] += rng.choice([0, 0, 1, 250_000, 1_000_000, 7_500_001])  # zero gaps give NULL rates
-        rows.append((i, t0 + dt.timedelta(microseconds=us[u]), u, "view", 1.0, None))
-    schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
-    ev = spark.createDataFrame(rows, schema)
-    src = str(tmp_path / "ev")
-    for lo in range(0, 400, 80):
-        part = rows[lo : lo + 80]
-        rng.shuffle(part)
-        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
-    out = str(tmp_path / "out")
-    run_available(R.rolling_rate_stream(read_files_stream(spark, src, schema, max_files=1)), out, str(tmp_path / "ck"))
-    s = {r.event_id: r for r in spark.read.schema(R.OUT_SCHEMA).parquet(out).collect()}
-    b = {r.event_id: r for r in R.rolling_rate(ev).collect()}
-    assert set(s) == set(b) == set(range(400))
-    assert any(r.rate is None and r.gap_seconds == 0 for r in b.values())
-    for k, want in b.items():
-        got = s[k]
-        assert got.user_id == want.user_id
-        for c in ("gap_seconds", "rate", "rolling_rate"):
-            x, y = getattr(got, c), getattr(want, c)
-            assert (x is None) == (y is None), (k, c, x, y)
-            if y is not None:
-                assert abs(x - y) <= 1e-9 * max(1.0, abs(y)), (k, c, x, y)
-
-
-def test_smoothing_stream_odd_rows_equal_batch(spark, tmp_path):
-    import datetime as dt
-    import random
-
-    rng = random.Random(11)
-    t0 = dt.datetime(2024, 1, 1)
-    rows, sec = [], {"hot": 0, "cold": 0}
-    for i in range(360):
-        s = "hot" if i % 5 else "cold"
-        sec[s] += rng.choice([0, 1, 2])  # repeated timestamps are ordered by event id
-        c = None if rng.random() < 0.3 else rng.choice([0, 1, 2, 7])
-        rows.append((s, i, t0 + dt.timedelta(seconds=sec[s]), c, None if c is None else float(rng.randint(20, 99))))
-    frames = spark.createDataFrame(rows, FRAMES)
-    src = str(tmp_path / "src")
-    for lo in range(0, 360, 45):
-        part = rows[lo : lo + 45]
-        rng.shuffle(part)
-        spark.createDataFrame(part, FRAMES).coalesce(1).write.mode("append").parquet(src)
-    out = str(tmp_path / "out")
-    run_available(P.smooth_stream(read_files_stream(spark, src, FRAMES, max_files=1)), out, str(tmp_path / "ck"))
-    streamed = spark.read.schema(P.FRAME_SCHEMA).parquet(out)
-    assert streamed.count() == 360
-    a = {r.event_id: r for r in P.smoothed_from_frames(streamed).collect()}
-    b = {r.event_id: r for r in P.smooth_predictions(frames).collect()}
-    assert set(a) == set(b) == {r[1] for r in rows if r[3] is not None}
-    for k, want in b.items():
-        got = a[k]
-        assert (got.smoothed_class, got.buffer_size) == (want.smoothed_class, want.buffer_size), k
-        assert abs(got.smoothed_confidence - want.smoothed_confidence) < 1e-9
-    h1 = {r.event_id: r for r in P.held_from_frames(streamed, warmup=0).collect()}
-    h2 = {r.event_id: r for r in P.hold_last(frames, warmup=0).collect()}
-    assert set(h1) == set(h2) == set(range(360))
-    for k, want in h2.items():
-        got = h1[k]
-        assert (got.frame_no, got.shown_class, got.band) == (want.frame_no, want.shown_class, want.band), k
-
-
-def test_window_majority_blocks_agree():
-    import numpy as np
-
-    rng = np.random.default_rng(5)
-    c = rng.integers(0, 4, size=(1000, 10))
-    p = rng.uniform(0, 100, size=(1000, 10))
-    ok = rng.random((1000, 10)) < 0.8
-    ok[:, -1] = True
-    whole = P._window_majority(c, p, ok)
-    blocked = P._window_majority(c, p, ok, block=7)
-    assert (whole[0] == blocked[0]).all() and np.allclose(whole[1], blocked[1])
-    for i in range(0, 1000, 97):
-        vals = [(int(x), float(y)) for x, y, o in zip(c[i], p[i], ok[i]) if o]
-        counts = {}
-        for x, _ in vals:
-            counts[x] = counts.get(x, 0) + 1
-        best = min(counts, key=lambda x: (-counts[x], x))
-        ps = [y for x, y in vals if x == best]
-        assert whole[0][i] == best and abs(whole[1][i] - sum(ps) / len(ps)) < 1e-9
-
-
 def test_hold_last_keeps_one_row_per_frame_with_repeated_ids_and_null_stream(spark):
-    import datetime as dt
-
     t = dt.datetime(2024, 1, 1)
     rows = [
         ("a", 1, t, 2, 60.0),
@@ -252,45 +111,70 @@ def test_hold_last_keeps_one_row_per_frame_with_repeated_ids_and_null_stream(spa
     assert sorted(by[None]) == [(1, 3, 1), (2, 4, 1)]
 
 
-def test_late_rows_are_kept_with_null_results(spark, tmp_path):
-    import datetime as dt
-
+def test_detection_without_confidence_is_shown_as_is(spark):
     t = dt.datetime(2024, 1, 1)
-    schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
-    src = str(tmp_path / "ev")
-    first = [(i, t + dt.timedelta(seconds=10 * i), 1, "view", 1.0, None) for i in range(1, 6)]
-    late = [(99, t + dt.timedelta(seconds=15), 1, "view", 1.0, None)]  # earlier than rows already seen
-    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
-    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
-    out = str(tmp_path / "out")
-    run_available(R.rolling_rate_stream(read_files_stream(spark, src, schema, max_files=1)), out, str(tmp_path / "ck"))
-    got = {r.event_id: r for r in spark.read.schema(R.OUT_SCHEMA).parquet(out).collect()}
-    assert set(got) == {1, 2, 3, 4, 5, 99}
-    assert (got[99].gap_seconds, got[99].rate, got[99].rolling_rate) == (None, None, None)
-    assert got[5].gap_seconds == 10.0
+    rows = [("s", 1, t, 1, 60.0), ("s", 2, t + dt.timedelta(seconds=1), 2, None), ("s", 3, t + dt.timedelta(seconds=2), None, None)]
+    held = {r.event_id: (r.frame_no, r.shown_class, r.shown_confidence) for r in P.hold_last(spark.createDataFrame(rows, FRAMES), warmup=0).collect()}
+    assert held == {1: (1, 1, 60.0), 2: (2, 2, None), 3: (3, 2, None)}
 
-    fsrc = str(tmp_path / "frames")
-    spark.createDataFrame([("s", i, t + dt.timedelta(seconds=10 * i), 1, 60.0) for i in range(1, 6)], FRAMES).coalesce(1).write.mode("append").parquet(fsrc)
-    spark.createDataFrame([("s", 99, t + dt.timedelta(seconds=15), 2, 70.0)], FRAMES).coalesce(1).write.mode("append").parquet(fsrc)
-    fout = str(tmp_path / "fout")
-    run_available(P.smooth_stream(read_files_stream(spark, fsrc, FRAMES, max_files=1)), fout, str(tmp_path / "fck"))
-    streamed = spark.read.schema(P.FRAME_SCHEMA).parquet(fout)
-    rows = {r.event_id: r for r in streamed.collect()}
-    assert set(rows) == {1, 2, 3, 4, 5, 99}
-    assert rows[99]["class"] == 2 and rows[99].frame_no is None and rows[99].smoothed_class is None
-    assert {r.event_id for r in P.held_from_frames(streamed, warmup=2).collect()} == {3, 4, 5, 99}
 
+def _rounded(values):
+    return tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in values)
 
-def test_detection_without_confidence_is_shown_as_is(spark, tmp_path):
-    import datetime as dt
 
-    t = dt.datetime(2024, 1, 1)
-    rows = [("s", 1, t, 1, 60.0), ("s", 2, t + dt.timedelta(seconds=1), 2, None), ("s", 3, t + dt.timedelta(seconds=2), None, None)]
-    frames = spark.createDataFrame(rows, FRAMES)
-    src = str(tmp_path / "src")
-    frames.coalesce(1).write.parquet(src)
+def _arrive(spark, rows, schema, folder, files, run):
+    """Let rows arrive out of order as ``files`` files, with a restart after the first half."""
+    random.Random(1).shuffle(rows)
+    size = -(-len(rows) // files)
+    for half in (range(files // 2), range(files // 2, files)):
+        for i in half:
+            spark.createDataFrame(rows[i * size : (i + 1) * size], schema).coalesce(1).write.mode("append").parquet(folder)
+        run(read_files_stream(spark, folder, schema, max_files=2))
+
+
+def test_rates_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    rng, t0 = random.Random(3), dt.datetime(2024, 1, 1)
+    rows, us = [], {1: 0, 2: 0, None: 0}
+    for i in range(200):
+        u = 1 if i % 4 else rng.choice([2, None])  # user 1 holds three quarters of the events
+        us[u] += rng.choice([0, 0, 1, 250_000, 1_000_000, 7_500_001])  # zero gaps give NULL rates
+        rows.append((i, t0 + dt.timedelta(microseconds=us[u]) if i % 50 else None, u))
+    schema = "event_id bigint, ts timestamp_ntz, user_id bigint"
+    out = str(tmp_path / "out")
+    _arrive(spark, list(rows), schema, str(tmp_path / "in"), 4, lambda s: R.stream_rolling_rate(s, out, str(tmp_path / "ck")))
+    got = {r.event_id: r for r in R.stored_rolling_rate(spark, out).collect()}
+    wanted = {r.event_id: r for r in R.rolling_rate(spark.createDataFrame(rows, schema)).collect()}
+    assert got.keys() == wanted.keys() == set(range(200))
+    assert {k: _rounded(r) for k, r in got.items()} == {k: _rounded(r) for k, r in wanted.items()}
+
+
+@pytest.mark.parametrize("resets", [False, True])
+def test_frames_do_not_depend_on_the_order_of_arrival(spark, tmp_path, resets):
+    rng, t0 = random.Random(11), dt.datetime(2024, 1, 1)
+    rows, sec = [], {"hot": 0, "cold": 0, None: 0}
+    for i in range(240):
+        s = "hot" if i % 5 else rng.choice(["cold", None])
+        sec[s] += rng.choice([0, 1, 2])  # repeated times are ordered by event id
+        c = None if rng.random() < 0.3 else rng.choice([0, 1, 2, 7])
+        rows.append((s, i, t0 + dt.timedelta(seconds=sec[s]), c, None if c is None else float(rng.randint(20, 99)), rng.choice([None, False] * 8 + [True])))
+    schema = FRAMES + ", reset boolean"
+    if not resets:
+        rows, schema = [r[:-1] for r in rows], FRAMES
     out = str(tmp_path / "out")
-    run_available(P.smooth_stream(read_files_stream(spark, src, FRAMES)), out, str(tmp_path / "ck"))
-    streamed = {r.event_id: (r.frame_no, r.shown_class, r.shown_confidence) for r in P.held_from_frames(spark.read.schema(P.FRAME_SCHEMA).parquet(out), warmup=0).collect()}
-    batch = {r.event_id: (r.frame_no, r.shown_class, r.shown_confidence) for r in P.hold_last(frames, warmup=0).collect()}
-    assert streamed == batch == {1: (1, 1, 60.0), 2: (2, 2, None), 3: (3, 2, None)}
+    _arrive(spark, list(rows), schema, str(tmp_path / "in"), 4, lambda s: P.stream_frames(s, out, str(tmp_path / "ck")))
+    stored = P.stored_frames(spark, out).cache()
+    # a plain pass over each stream in order
+    wanted, state = {}, {}
+    for s, i, _, c, p, *reset in sorted(rows, key=lambda r: (str(r[0]), r[2], r[1])):
+        n, buffer, shown = state.get(s, (0, [], (None, None)))
+        if c is not None:
+            buffer = [*buffer, (c, p)][-10:]
+            classes = [x for x, _ in buffer]
+            best = min(classes, key=lambda x: (-classes.count(x), x))
+            same = [y for x, y in buffer if x == best]
+            shown = (c, p) if len(buffer) < 5 else (best, sum(same) / len(same))
+        wanted[i] = (n + 1, _rounded(shown), len(buffer) if c is not None else None)
+        state[s] = (n + 1, [], (None, None)) if reset and reset[0] else (n + 1, buffer, shown)
+    assert {r.event_id: (r.frame_no, _rounded([r.shown_class, r.shown_confidence]), r.buffer_size) for r in stored.collect()} == wanted
+    held = {r.event_id: (r.frame_no, r.shown_class) for r in P.hold_last(spark.createDataFrame(rows, schema), warmup=0, chunk_rows=60).collect()}
+    assert held == {i: (n, shown[0]) for i, (n, shown, _) in wanted.items()}
