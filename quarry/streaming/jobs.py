@@ -10,10 +10,15 @@ from ..sources.storage import RAW_SCHEMAS
 from ..sources.tables import table_path
 from . import arrival as A
 from . import rates as R
+from . import transcripts as T
 from .runner import fresh_run_dir, read_files_stream
 
 EVENTS_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
+CAMERA_SCHEMA = (
+    "frame_id bigint, camera_id bigint, frame_no bigint, captured_at timestamp, class int, confidence double, reset boolean, label int, pixels array<int>"
+)
+
 
 def rolling_rate(spark: SparkSession, root: str) -> DataFrame:
     """Rolling event rate per user, computed by a stream over the events files."""
@@ -31,3 +36,11 @@ def ratings_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     stream = read_files_stream(spark, table_path(root, "ratings"), RAW_SCHEMAS["ratings"], max_files=1)
     A.start_ratings_ingest(stream, f"{run}/clean", f"{run}/checkpoint").awaitTermination()
     return A.clean_ratings_table(spark, f"{run}/clean")
+
+
+def camera_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """The letters shown to each camera between resets, from the stream of its frames."""
+    run = fresh_run_dir(spark, shared_dir(spark), "transcripts")
+    stream = read_files_stream(spark, table_path(root, "camera_frames"), CAMERA_SCHEMA)
+    T.stream_transcripts(stream, f"{run}/out", f"{run}/checkpoint")
+    return T.stored_transcripts(spark, f"{run}/out")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.streaming import arrival as AR
 from quarry.streaming import predictions as P
 from quarry.streaming import rates as R
+from quarry.streaming import transcripts as T
 from quarry.streaming.runner import read_files_stream
 
 FRAMES = "stream_id string, event_id bigint, ts timestamp_ntz, class int, confidence double"
@@ -178,3 +179,29 @@ def test_frames_do_not_depend_on_the_order_of_arrival(spark, tmp_path, resets):
     assert {r.event_id: (r.frame_no, _rounded([r.shown_class, r.shown_confidence]), r.buffer_size) for r in stored.collect()} == wanted
     held = {r.event_id: (r.frame_no, r.shown_class) for r in P.hold_last(spark.createDataFrame(rows, schema), warmup=0, chunk_rows=60).collect()}
     assert held == {i: (n, shown[0]) for i, (n, shown, _) in wanted.items()}
+
+
+def test_transcripts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    rng, rows = random.Random(7), []
+    for camera, frames in ((1, 400), (2, 20), (3, 90)):
+        for no in range(1, frames + 1):
+            c = rng.choice([None, 0, 1, 1, 9, 23, 24])
+            rows.append((camera, no // 2 * 2 if no % 30 == 1 else no, len(rows), c, None if c is None else 50.0, rng.choice([None, False] * 15 + [True])))
+    wanted, state = {}, {}
+    for camera, no, i, c, _, reset in sorted(rows, key=lambda r: r[:3]):
+        n, segment, buffer = state.get(camera, (0, 1, []))
+        frames, detections, text = wanted.get((camera, segment), (0, 0, ""))
+        if c is not None and c < 24 and n >= 30:
+            buffer = [*buffer, c][-10:]
+            shown = c if len(buffer) < 5 else min(buffer, key=lambda x: (-buffer.count(x), x))
+            letter = "ABCDEFGHIKLMNOPQRSTUVWXY"[shown]
+            detections, text = detections + 1, text if text.endswith(letter) else text + letter
+        wanted[camera, segment] = (frames + 1, detections, text)
+        state[camera] = (n + 1, segment + 1, []) if reset else (n + 1, segment, buffer)
+    schema = "camera_id bigint, frame_no bigint, frame_id bigint, class int, confidence double, reset boolean"
+    plain = T.transcribe(spark.createDataFrame(rows, schema), chunk_rows=100).collect()
+    assert {(r.camera_id, r.segment_no): tuple(r)[2:] for r in plain} == wanted
+    out = str(tmp_path / "out")
+    _arrive(spark, list(rows), schema, str(tmp_path / "in"), 4, lambda s: T.stream_transcripts(s, out, str(tmp_path / "ck")))
+    got = T.stored_transcripts(spark, out).collect()
+    assert len(got) == len(wanted) and {(r.camera_id, r.segment_no): tuple(r)[2:] for r in got} == wanted
