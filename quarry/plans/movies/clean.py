@@ -7,7 +7,7 @@ moving a filter before the dedup would change which rows survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ...functions.dates import as_of_epoch, epoch_to_date
@@ -102,15 +102,8 @@ def silver_movies(movies: DataFrame, ctx: RunContext = RunContext()) -> DataFram
     return with_audit(out, ctx)
 
 
-def valid_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """(user_id, movie_id, timestamp_unix, rating) of clean ratings, before calendar parts.
-
-    The highest rating of each (user, movie, time) wins and is then validated, so a group whose
-    top row is invalid disappears. Taking ``max`` is a partial aggregate: each task reduces its
-    rows per key before the shuffle, so repeated rows cost nothing downstream.
-    """
-    limit = as_of_epoch(ctx.as_of)
-    top = ratings.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
+def is_valid_rating(ctx: RunContext = RunContext()) -> Column:
+    """Whether the raw columns of a rating event hold a valid one."""
     r = F.col("rating")
     ok = (
         F.col("userId").isNotNull()
@@ -122,9 +115,20 @@ def valid_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFra
         & r.between(0.5, 5.0)
         & ((r * 2) == F.floor(r * 2))
         & (F.col("timestamp") > 0)
-        & (F.col("timestamp") <= limit)
+        & (F.col("timestamp") <= as_of_epoch(ctx.as_of))
     )
-    return top.filter(ok).select(
+    return F.coalesce(ok, F.lit(False))
+
+
+def valid_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """(user_id, movie_id, timestamp_unix, rating) of clean ratings, before calendar parts.
+
+    The highest rating of each (user, movie, time) wins and is then validated, so a group whose
+    top row is invalid disappears. Taking ``max`` is a partial aggregate: each task reduces its
+    rows per key before the shuffle, so repeated rows cost nothing downstream.
+    """
+    top = ratings.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
+    return top.filter(is_valid_rating(ctx)).select(
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
         F.col("timestamp").alias("timestamp_unix"),

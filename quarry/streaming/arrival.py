@@ -1,10 +1,10 @@
-"""Ingest on file arrival: each new ratings file is validated and merged exactly once.
+"""Ingest on file arrival: newly arrived ratings are merged into the clean ratings table exactly once.
 
-The stream keeps, per (user, movie, time), the highest rating seen in any file (a streaming
-aggregation whose state is the one value per key). Every micro-batch writes the keys it changed
-to its own batch folder, overwriting it on a replay, so restarts neither skip nor repeat a file.
-The clean table is the latest value per key, kept when valid — the same result as cleaning the
-whole table at once, whatever the order of arrival or the batch boundaries.
+The table is split into buckets by key. A micro-batch reads only the buckets that its rows fall into, keeps
+the highest rating of each (user, movie, time) seen so far, and writes these buckets anew; an index says
+which batch holds the current files of each bucket. Valid ratings and refused ones lie in folders of their
+own: a refused rating still outranks lower ones that arrive later. So the table is the same as if all files
+were cleaned at once, whatever the order of arrival, the batch boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -13,23 +13,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import RunContext
-from ..plans.movies.clean import valid_ratings
+from ..plans.movies.clean import is_valid_rating
+from .corrections import BatchStore
 
+KEYS = ("userId", "movieId", "timestamp")
+STORED = "userId bigint, movieId bigint, timestamp bigint, rating double"
+INDEX = "bucket int, kept boolean, batch bigint, place string"
 
-def start_ratings_ingest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start the merge of arriving ratings into ``target`` (batch folders of per-key maxima)."""
-    top = stream.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+def _current(store: BatchStore, before: int | None = None) -> list:
+    """Folders that hold the newest version of each bucket: one row per bucket and validity."""
+    index = store.read("index", INDEX, before)
+    newest = index.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return index.join(newest, ["bucket", "batch"]).collect()  # two rows a bucket at most
 
-    w = top.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
 
+def _read(store: BatchStore, places: list) -> DataFrame:
+    paths = [f"{store.path}/{r.place}/ratings/bucket={r.bucket}/kept={str(r.kept).lower()}" for r in places]
+    return store.spark.read.schema(STORED).parquet(*paths) if paths else store.spark.createDataFrame([], STORED)
 
-def clean_ratings_table(spark: SparkSession, target: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """The clean ratings table: latest maximum per key across batches, kept only when valid."""
-    landed = spark.read.parquet(target).select("userId", "movieId", "timestamp", "rating")
-    v = valid_ratings(landed, ctx)
-    return v.select("user_id", "movie_id", F.col("rating_value").cast("decimal(38,9)").alias("rating"), "timestamp_unix")
+
+def ingest_ratings(stream: DataFrame, target: str, checkpoint: str, buckets: int = 64, ctx: RunContext = RunContext()) -> None:
+    """Merge all ratings files that are there now into the table below ``target``, then stop.
+
+    ``buckets`` must stay the same for a table; choose it so that a bucket holds some hundred megabytes.
+    """
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        store = BatchStore(rows.sparkSession, target)
+        place = store.new_place()
+        bucket = F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int").alias("bucket")
+        new = store.write(place, "arrived", rows.groupBy(*KEYS).agg(F.max("rating").alias("rating")).select("*", bucket))
+        touched = {r.bucket for r in new.select("bucket").distinct().collect()}
+        old = _read(store, [r for r in _current(store, before=batch) if r.bucket in touched]).select("*", bucket)
+        top = old.unionByName(new).groupBy("bucket", *KEYS).agg(F.max("rating").alias("rating")).withColumn("kept", is_valid_rating(ctx))
+        path = f"{store.path}/{place}/ratings"
+        top.repartition("bucket").write.partitionBy("bucket", "kept").parquet(path)
+        if touched:
+            written = store.spark.read.schema(f"{STORED}, bucket int, kept boolean").parquet(path).select("bucket", "kept").distinct()
+            store.write(place, "index", written.select("*", F.lit(batch).cast("long").alias("batch"), F.lit(place).alias("place")))
+            store.commit(batch, place)
+
+    query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def clean_ratings_table(spark: SparkSession, target: str) -> DataFrame:
+    """The stored clean ratings."""
+    store = BatchStore(spark, target)
+    kept = _read(store, [r for r in _current(store) if r.kept])
+    return kept.select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), F.col("rating").cast("decimal(38,9)").alias("rating"), F.col("timestamp").alias("timestamp_unix")
+    )

@@ -33,8 +33,8 @@ def ratings_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Clean ratings built by the arrival stream over the ratings files."""
     use_utc(spark)
     run = fresh_run_dir(spark, shared_dir(spark), "ratings_arrival")
-    stream = read_files_stream(spark, table_path(root, "ratings"), RAW_SCHEMAS["ratings"], max_files=1)
-    A.start_ratings_ingest(stream, f"{run}/clean", f"{run}/checkpoint").awaitTermination()
+    stream = read_files_stream(spark, table_path(root, "ratings"), RAW_SCHEMAS["ratings"])
+    A.ingest_ratings(stream, f"{run}/clean", f"{run}/checkpoint")
     return A.clean_ratings_table(spark, f"{run}/clean")
 
 

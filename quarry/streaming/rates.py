@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import top_k_per_key
 from ..operators.sequence import chunk_streams, chunk_window, with_halo
+from ..session import materialize
 from .corrections import join_by_stream, read_corrected, run_corrected, time_position
 
 OUT_SCHEMA = "user_id bigint, event_id bigint, gap_seconds double, rate double, rolling_rate double"
@@ -50,7 +51,8 @@ def stream_rolling_rate(events: DataFrame, target: str, checkpoint: str, n: int
     def stretch(rows, starts):
         known = join_by_stream(rows, starts, "user_id").withColumn("at", at)
         before = top_k_per_key(known.where("at < start"), ["user_id"], [F.desc("ts"), F.desc("event_id")], n).drop("rank")
-        found = rolling_rate(known.where("at >= start").unionByName(before), n=n, keep=("at", "start"))
+        part = materialize(known.where("at >= start").unionByName(before))
+        found = rolling_rate(part, n=n, keep=("at", "start"))
         return found.where("at >= start").drop("start"), starts
 
     run_corrected(events.select("user_id", "event_id", "ts"), "user_id", at, stretch, target, checkpoint)

@@ -1,4 +1,4 @@
-"""Running a streaming query to completion over the files present, with a durable checkpoint."""
+"""Folders of streaming runs, and streams over the files of a table."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def run_available(stream: DataFrame, sink_path: str, checkpoint: str, mode: str = "append", fmt: str = "parquet") -> None:
-    """Process every file available now (``availableNow``), then stop; progress lives in ``checkpoint``,
-    so a rerun with the same checkpoint resumes without skipping or repeating a file."""
-    q = (
-        stream.writeStream.format(fmt)
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .option("path", sink_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
 def fresh_run_dir(spark: SparkSession, base: str, name: str) -> str:
     """A new folder name for one streaming run (sink and checkpoint) under ``base``."""
     return f"{base.rstrip('/')}/streams/{name}/{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import top_k_per_key
 from ..operators.sequence import chunk_streams, chunk_window, flags_before, with_halo
+from ..session import materialize
 from .corrections import join_by_stream, read_corrected, run_corrected
 from .predictions import smooth_detections
 
@@ -39,10 +40,11 @@ def transcribe(frames: DataFrame, warmup: int = 30, n: int = 10, min_n: int = 5,
     f = join_by_stream(flags_before(frames, "camera_id", ORDER, "reset", chunk_rows), first, "camera_id", "left")
     f = f.withColumn("segment", F.struct("camera_id", (F.col("_flags") + F.col("done") + 1).alias("no")))
     detected = F.col("class").between(0, len(LETTERS) - 1) & (F.col("_warm").isNull() | (F.struct(*ORDER) > F.col("_warm")))
-    sizes = f.groupBy("segment").agg(F.count("*").alias("frames"), F.count_if(detected).alias("detections"))
+    f = materialize(f.select("segment", *ORDER, "class", "confidence", F.coalesce(detected, F.lit(False)).alias("detected")))
+    sizes = f.groupBy("segment").agg(F.count("*").alias("frames"), F.count_if("detected").alias("detections"))
 
-    d = smooth_detections(f.where(detected).select("segment", *ORDER, "class", "confidence"), "segment", ORDER, n, min_n, chunk_rows)
-    d = with_halo(chunk_streams(d.select("segment", *ORDER, "smoothed_class"), "segment", ORDER[0], chunk_rows), "segment", ORDER, 1)
+    d = smooth_detections(f.where("detected").drop("detected"), "segment", ORDER, n, min_n, chunk_rows)
+    d = with_halo(chunk_streams(materialize(d.select("segment", *ORDER, "smoothed_class")), "segment", ORDER[0], chunk_rows), "segment", ORDER, 1)
     before = F.lag("smoothed_class").over(chunk_window("segment", ORDER))
     d = d.withColumn("_new", ~F.col("smoothed_class").eqNullSafe(before)).where(~F.col("_halo") & F.col("_new"))
     shown = F.array_sort(F.collect_list(F.struct(*ORDER, letter(F.col("smoothed_class")).alias("letter"))))

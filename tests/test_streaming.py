@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 import random
 
 import pytest
@@ -46,12 +45,11 @@ def test_ratings_arrival_equals_batch_cleaning(spark, tmp_path):
     target, ck = str(tmp_path / "clean"), str(tmp_path / "ck")
     for i, f in enumerate(files):
         spark.createDataFrame([r + lin for r in f], RAW_SCHEMAS["ratings"]).coalesce(1).write.mode("append").parquet(src)
-        AR.start_ratings_ingest(read_files_stream(spark, src, RAW_SCHEMAS["ratings"], max_files=1), target, ck).awaitTermination()
+        AR.ingest_ratings(read_files_stream(spark, src, RAW_SCHEMAS["ratings"], max_files=1), target, ck, buckets=2)
     got = sorted((r.user_id, r.movie_id, float(r.rating)) for r in AR.clean_ratings_table(spark, target).collect())
     allrows = spark.createDataFrame([r + lin for f in files for r in f], RAW_SCHEMAS["ratings"])
     want = sorted((r.user_id, r.movie_id, float(r.rating)) for r in silver_ratings(allrows).collect())
     assert got == want == [(1, 1, 4.0), (3, 1, 2.0), (4, 4, 1.0)]
-    assert len(os.listdir(target)) >= 3
 
 
 def test_chunked_windows_equal_single_stream_windows(spark):
