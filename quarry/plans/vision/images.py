@@ -187,35 +187,72 @@ def _hsv(rgb: np.ndarray) -> np.ndarray:
     return np.stack([hue * 30, s * 255, mx * 255], axis=-1)
 
 
+#: A disc of five pixels across.
+DISC = np.array([[0, 0, 1, 0, 0], [1, 1, 1, 1, 1], [1, 1, 1, 1, 1], [1, 1, 1, 1, 1], [0, 0, 1, 0, 0]], dtype=bool)
+BLUR = np.array([1, 4, 6, 4, 1]) / 16
+
+
+def _grown(mask: np.ndarray, shape: np.ndarray = DISC) -> np.ndarray:
+    """The mask with ``shape`` laid over each of its pixels."""
+    r = len(shape) // 2
+    wide = np.pad(mask, r)
+    out = np.zeros_like(mask)
+    for dy, dx in np.argwhere(shape):
+        out |= wide[dy : dy + mask.shape[0], dx : dx + mask.shape[1]]
+    return out
+
+
+def _shrunk(mask: np.ndarray) -> np.ndarray:
+    return ~_grown(~mask)
+
+
+def _clean_mask(mask: np.ndarray) -> np.ndarray:
+    """Close gaps, remove specks, then smooth the outline."""
+    mask = _shrunk(_grown(mask))
+    mask = _grown(_shrunk(mask))
+    soft = np.pad(mask * 255.0, 2)
+    soft = sum(w * soft[i : i + mask.shape[0]] for i, w in enumerate(BLUR))
+    soft = sum(w * soft[:, i : i + mask.shape[1]] for i, w in enumerate(BLUR))
+    return soft >= 0.5
+
+
 def _largest_region(mask: np.ndarray) -> tuple[int, tuple[int, int, int, int] | None]:
-    """Pixel area and bounding box (y0, x0, y1, x1) of the largest 4-connected region."""
-    h, w = mask.shape
-    seen = np.zeros_like(mask, dtype=bool)
-    best, box = 0, None
-    for y in range(h):
-        for x in range(w):
-            if mask[y, x] and not seen[y, x]:
-                stack, area = [(y, x)], 0
-                seen[y, x] = True
-                y0, x0, y1, x1 = y, x, y, x
-                while stack:
-                    cy, cx = stack.pop()
-                    area += 1
-                    y0, x0, y1, x1 = min(y0, cy), min(x0, cx), max(y1, cy), max(x1, cx)
-                    for ny, nx in ((cy + 1, cx), (cy - 1, cx), (cy, cx + 1), (cy, cx - 1)):
-                        if 0 <= ny < h and 0 <= nx < w and mask[ny, nx] and not seen[ny, nx]:
-                            seen[ny, nx] = True
-                            stack.append((ny, nx))
-                if area > best:
-                    best, box = area, (y0, x0, y1, x1)
-    return best, box
+    """Pixel area and bounding box (y0, x0, y1, x1) of the largest connected region.
+
+    Regions are joined from the runs of set pixels in each row: two runs of neighbouring rows belong
+    together where they touch, diagonally too.
+    """
+    edges = np.diff(np.pad(mask, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    rows, starts = np.nonzero(edges == 1)
+    ends = np.nonzero(edges == -1)[1]
+    if not len(rows):
+        return 0, None
+    # in one line of all rows, a run touches those of the next row from the first that ends at or after its start
+    width = mask.shape[1] + 2
+    first = np.searchsorted(rows * width + ends, (rows + 1) * width + starts)
+    last = np.searchsorted(rows * width + starts, (rows + 1) * width + ends, side="right")
+    parent = list(range(len(rows)))
+
+    def root(i):
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    for i in np.flatnonzero(last > first):
+        for j in range(first[i], last[i]):
+            a, b = root(i), root(j)
+            parent[max(a, b)] = min(a, b)
+    regions = np.array([root(i) for i in range(len(rows))])
+    areas = np.bincount(regions, ends - starts)
+    hit = regions == areas.argmax()
+    return int(areas.max()), (int(rows[hit].min()), int(starts[hit].min()), int(rows[hit].max()), int(ends[hit].max()) - 1)
 
 
 def detect_regions(frames: DataFrame, lower=(0, 20, 70), upper=(20, 255, 255), min_area: int = 3000, pad: int = 40) -> DataFrame:
-    """Largest skin-coloured region per RGB frame: HSV mask, area, padded and clipped box, and crop.
+    """Largest skin-coloured region per RGB frame: cleaned HSV mask, area, padded and clipped box, and crop.
 
     ``frames`` has (frame_id, pixels as RGB 0..255 row-major, height, width). Frames without a
-    region of ``min_area`` pixels keep a NULL box and crop.
+    region of ``min_area`` pixels keep a NULL box and crop; the area is NULL too where pixels are missing.
     """
     from ...session import ship_package
 
@@ -225,11 +262,14 @@ def detect_regions(frames: DataFrame, lower=(0, 20, 70), upper=(20, 255, 255), m
         for b in batches:
             rows = []
             for fid, px, h, w in zip(b["frame_id"], b["pixels"], b["height"], b["width"]):
+                if px is None or pd.isna(h) or pd.isna(w) or len(px) != h * w * 3 or np.isnan(np.asarray(px, dtype=np.float64)).any():
+                    rows.append((fid, *[None] * 6))
+                    continue
                 h, w = int(h), int(w)
                 rgb = np.asarray(px, dtype=np.float64).reshape(h, w, 3)
                 hsv = _hsv(rgb)
                 mask = np.all((hsv >= np.array(lower)) & (hsv <= np.array(upper)), axis=-1)
-                area, box = _largest_region(mask)
+                area, box = _largest_region(_clean_mask(mask))
                 if box is None or area < min_area:
                     rows.append((fid, int(area), None, None, None, None, None))
                     continue
@@ -237,7 +277,7 @@ def detect_regions(frames: DataFrame, lower=(0, 20, 70), upper=(20, 255, 255), m
                 y1, x1 = min(h - 1, box[2] + pad), min(w - 1, box[3] + pad)
                 crop = rgb[y0 : y1 + 1, x0 : x1 + 1].astype(np.float32).ravel()
                 rows.append((fid, int(area), y0, x0, y1, x1, crop))
-            yield pd.DataFrame(rows, columns=["frame_id", "region_area", "y0", "x0", "y1", "x1", "crop"])
+            yield pd.DataFrame(rows, columns=["frame_id", "region_area", "y0", "x0", "y1", "x1", "crop"], dtype=object)
 
     return frames.select("frame_id", "pixels", "height", "width").mapInPandas(
         fn, "frame_id bigint, region_area int, y0 int, x0 int, y1 int, x1 int, crop array<float>"

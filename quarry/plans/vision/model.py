@@ -7,6 +7,9 @@ then saves it. Scores, confusion matrix and report are aggregates over scored ro
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -25,8 +28,34 @@ class TrainResult:
     path: str | None
 
 
-def features(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn("features", array_to_vector(F.col(col).cast("array<double>")))
+def features(df: DataFrame, col: str, size: int | None = None) -> DataFrame:
+    """Add the vector ``features``; NULL where values are missing or, given ``size``, their number differs."""
+    values = F.col(col).cast("array<double>")
+    usable = values.isNotNull() & (F.size(values) > 0) & ~F.exists(values, lambda v: v.isNull() | F.isnan(v))
+    if size:
+        usable &= F.size(values) == size
+    filled = F.transform(F.coalesce(values, F.array().cast("array<double>")), lambda v: F.coalesce(v, F.lit(0.0)))
+    return df.withColumn("features", F.when(usable, array_to_vector(filled)))
+
+
+def fingerprint(df: DataFrame, *settings) -> str:
+    """A name for the rows of ``df`` in any order, together with settings."""
+    found = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((df.dtypes, tuple(found), settings)).encode()).hexdigest()
+
+
+def saved_model(data: DataFrame, folder: str, fit: Callable[[], LogisticRegressionModel], *settings) -> LogisticRegressionModel:
+    """The model stored in ``folder`` for these data and settings; fitted and stored only if there is none."""
+    spark = data.sparkSession
+    path = f"{folder.rstrip('/')}/{fingerprint(data, *settings)}"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(place(path)):
+        # a model appears under its name only when it is complete
+        written = f"{path}-{uuid.uuid4().hex}"
+        fit().save(written)
+        fs.rename(place(written), place(path))
+    return LogisticRegressionModel.load(path)
 
 
 def validation_loss(model: LogisticRegressionModel, val: DataFrame, label: str = "class_index") -> float:
@@ -39,8 +68,8 @@ def validation_loss(model: LogisticRegressionModel, val: DataFrame, label: str =
 def train_classifier(train: DataFrame, val: DataFrame, max_epochs: int = 10, reg: float = 0.0, path: str | None = None) -> TrainResult:
     """Fit on ``train`` (columns features, class_index) and keep the model with the lowest validation loss."""
     best = None
-    train = train.select("features", "class_index").persist()
-    val = val.select("features", "class_index").persist()
+    train = train.where("features is not null").select("features", "class_index").persist()
+    val = val.where("features is not null").select("features", "class_index").persist()
     for passes in range(1, max_epochs + 1):
         lr = LogisticRegression(featuresCol="features", labelCol="class_index", family="multinomial", maxIter=passes, regParam=reg, tol=0.0)
         m = lr.fit(train)
@@ -56,8 +85,11 @@ def train_classifier(train: DataFrame, val: DataFrame, max_epochs: int = 10, reg
 
 
 def predict_top_k(model: LogisticRegressionModel, df: DataFrame, key: str = "vec_id", k: int = 5) -> DataFrame:
-    """Best class, its confidence in percent, the ``k`` most probable classes (ties to the lower class)."""
-    p = model.transform(df).select(key, vector_to_array("probability").alias("p"))
+    """Best class, its confidence in percent, the ``k`` most probable classes (ties to the lower class).
+
+    A row without features is kept with NULL results."""
+    p = model.transform(df.where("features is not null")).select(key, vector_to_array("probability").alias("p"))
+    p = p.unionByName(df.where("features is null").select(key, F.lit(None).cast("array<double>").alias("p")))
     ranked = F.array_sort(F.transform(F.col("p"), lambda v, i: F.struct((-v).alias("neg"), i.alias("c"), v.alias("v"))))
     top = F.slice(ranked, 1, k)
     return p.select(
@@ -66,7 +98,7 @@ def predict_top_k(model: LogisticRegressionModel, df: DataFrame, key: str = "vec
         (F.get(top, 0)["v"] * 100).alias("confidence_pct"),
         F.transform(top, lambda s: s["c"].cast("int")).alias("top5_classes"),
         F.transform(top, lambda s: s["v"]).alias("top5_probs"),
-        letter(F.get(top, 0)["c"]).alias("letter"),
+        F.when(F.col("p").isNotNull(), letter(F.get(top, 0)["c"])).alias("letter"),
     )
 
 
@@ -81,12 +113,13 @@ def confusion_matrix(df: DataFrame, truth: str = "true_label", pred: str = "pred
 def classification_report(df: DataFrame, truth: str = "true_label", pred: str = "predicted") -> DataFrame:
     """Per class precision, recall, F1 and support, then accuracy, macro and weighted averages.
 
-    Built from the confusion counts (one row per class pair), so the data is read once.
+    Built from the confusion counts (one row per class pair), so the data is read once. An image without
+    a prediction counts against its true class.
     """
     cm = confusion_matrix(df, truth, pred)
     tp = cm.filter(F.col("true_label") == F.col("predicted")).select(F.col("true_label").alias("c"), F.col("image_count").alias("tp"))
     sup = cm.groupBy(F.col("true_label").alias("c")).agg(F.sum("image_count").alias("support"))
-    prd = cm.groupBy(F.col("predicted").alias("c")).agg(F.sum("image_count").alias("npred"))
+    prd = cm.where("predicted is not null").groupBy(F.col("predicted").alias("c")).agg(F.sum("image_count").alias("npred"))
     per = sup.join(prd, "c", "full").join(tp, "c", "left").fillna(0, ["support", "npred", "tp"])
     prec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("npred")), F.lit(0.0))
     rec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support")), F.lit(0.0))

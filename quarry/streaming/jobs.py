@@ -11,14 +11,10 @@ from ..sources.tables import table_path
 from . import arrival as A
 from . import rates as R
 from . import transcripts as T
-from .runner import fresh_run_dir, read_files_stream
+from .runner import CAMERA_SCHEMA, fresh_run_dir, read_files_stream
 
 EVENTS_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
-CAMERA_SCHEMA = (
-    "frame_id bigint, camera_id bigint, frame_no bigint, captured_at timestamp, class int, confidence double, reset boolean, label int, pixels array<int>"
-)
-
 
 def rolling_rate(spark: SparkSession, root: str) -> DataFrame:
     """Rolling event rate per user, computed by a stream over the events files."""

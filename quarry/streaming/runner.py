@@ -6,6 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Columns of stored camera frames.
+CAMERA_SCHEMA = (
+    "frame_id bigint, camera_id bigint, frame_no bigint, captured_at timestamp, class int, confidence double, reset boolean, label int, pixels array<int>"
+)
+
 
 def fresh_run_dir(spark: SparkSession, base: str, name: str) -> str:
     """A new folder name for one streaming run (sink and checkpoint) under ``base``."""

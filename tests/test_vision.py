@@ -90,3 +90,71 @@ def test_preprocess_and_augment_shapes(spark):
     b = I.augment_images(df, copies=2, seed=3).orderBy("copy").collect()
     assert [r.copy for r in a] == [0, 1, 2] and a[0].pixels == df.first().pixels
     assert a[1].pixels == b[1].pixels and len(a[2].pixels) == 64
+
+
+def test_noise_and_gaps_do_not_change_the_region():
+    """A made-up mask: a large square, then the same with pinholes, a cut and specks, beside a smaller one."""
+    mask = np.zeros((80, 90), dtype=bool)
+    mask[10:50, 12:60] = True
+    mask[60:75, 5:20] = True
+    area, box = I._largest_region(I._clean_mask(mask))
+    assert box == (8, 10, 51, 61) and abs(area - 44 * 52) <= 40
+    noisy = mask.copy()
+    noisy[20:22, 30:32] = False
+    noisy[10:50, 40] = False
+    noisy[[2, 70, 55], [80, 70, 40]] = True
+    assert I._largest_region(I._clean_mask(noisy))[1] == box
+
+
+def test_regions_match_a_flood_fill():
+    rng = np.random.default_rng(2)
+    for _ in range(40):
+        mask = rng.random((17, 23)) < rng.choice([0.05, 0.3, 0.45])
+        left, areas = {tuple(p) for p in np.argwhere(mask)}, [0]
+        while left:
+            todo, area = [left.pop()], 0
+            while todo:
+                y, x = todo.pop()
+                area += 1
+                near = {(y + a, x + b) for a in (-1, 0, 1) for b in (-1, 0, 1)} & left
+                left -= near
+                todo += near
+            areas.append(area)
+        assert I._largest_region(mask)[0] == max(areas)
+    assert I._largest_region(np.zeros((3, 3), dtype=bool)) == (0, None)
+
+
+def test_missing_values_keep_their_row_and_add_no_class(spark):
+    rows = [(k, k % 2, [float(k % 2), 1.0]) for k in range(20)] + [(20, 1, None), (21, 0, [None, 1.0]), (22, 0, []), (23, 1, [1.0])]
+    data = M.features(spark.createDataFrame(rows, "vec_id bigint, class_index int, embedding array<double>"), "embedding", 2)
+    model = M.train_classifier(data, data, max_epochs=2).model
+    found = M.predict_top_k(model, data, k=2).join(data.select("vec_id", "class_index"), "vec_id")
+    got = {r.vec_id: (r.predicted_class, r.letter) for r in found.collect()}
+    assert len(got) == 24 and all(got[k] == (None, None) for k in range(20, 24)) and got[3] == (1, "B")
+    report = {r.row_name: r for r in M.classification_report(found, "class_index", "predicted_class").collect()}
+    assert report.keys() == {"0", "1", "accuracy", "macro avg", "weighted avg"} and report["0"].recall == 10 / 12
+
+
+def test_arriving_images_are_read_with_the_saved_model(spark, tmp_path, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    from quarry.plans.vision import arrivals as A
+    from quarry.streaming.runner import CAMERA_SCHEMA, read_files_stream
+
+    labels, rows = (0, 8, 10, 24), []
+    for k in range(60):
+        pixels = [10] * 784
+        pixels[(k % 4) * 100 : (k % 4) * 100 + 90] = [200 + k % 7] * 90
+        rows.append((k, 1, k, None, None, None, None, labels[k % 4] if k % 9 else None, pixels))
+    rows += [(60, 1, 60, None, None, None, None, 0, None), (61, 1, 61, None, None, None, None, 0, [0] * 783), (62, 1, 62, None, None, None, None, 0, [256] * 784)]
+    frames = spark.createDataFrame(rows, CAMERA_SCHEMA).repartition(4)
+    frames.write.parquet(str(tmp_path / "in"))
+    A.letter_model(frames, str(tmp_path / "models"))
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *a: 1 / 0)  # nothing is fitted again
+    model = A.letter_model(frames, str(tmp_path / "models"))
+    assert A.held_out_accuracy(model, frames).first().accuracy == 1
+    for _ in range(2):  # the second run finds nothing new
+        A.read_images(read_files_stream(spark, str(tmp_path / "in"), CAMERA_SCHEMA, max_files=2), model, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = A.stored_letters(spark, str(tmp_path / "out")).collect()
+    assert len(got) == 62
+    assert {r.frame_id: (r.predicted_label, r.letter) for r in got} == {k: (labels[k % 4], "AIKY"[k % 4]) for k in range(60)} | {61: (None, None), 62: (None, None)}
