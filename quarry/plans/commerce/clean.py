@@ -80,7 +80,7 @@ def silver_order_items(items: DataFrame, ctx: RunContext = RunContext()) -> Data
 def payment_candidates(payments: DataFrame) -> DataFrame:
     """Best value per (order, sequence), canonical type, value rounded to two places (before fences).
 
-    A value too large for the type becomes NULL."""
+    Values stay doubles here, so that very large ones count in the quartiles."""
     p = payments.filter(F.col("order_id").isNotNull() & F.col("payment_sequential").isNotNull())
     p = dedup_best(
         p,
@@ -92,7 +92,7 @@ def payment_candidates(payments: DataFrame) -> DataFrame:
         "payment_sequential",
         canonicalize(F.col("payment_type"), PAYMENT_TYPES).alias("payment_type"),
         "payment_installments",
-        F.round("payment_value", 2).try_cast("decimal(10,2)").alias("payment_value"),
+        F.round("payment_value", 2).alias("payment_value"),
     )
 
 
@@ -106,12 +106,9 @@ def silver_payments(payments: DataFrame, k: float = 1.5) -> DataFrame:
     """Clean payments: positive instalments and value, inside the IQR fences of all candidates."""
     c = payment_candidates(payments)
     f = payment_fences(c, k).select("lower_fence", "upper_fence")
-    v = F.col("payment_value").cast("double")
-    return (
-        attach_scalars(c, f)
-        .filter((F.col("payment_installments") > 0) & (F.col("payment_value") > 0) & v.between(F.col("lower_fence"), F.col("upper_fence")))
-        .drop("lower_fence", "upper_fence")
-    )
+    v = F.col("payment_value")
+    kept = attach_scalars(c, f).filter((F.col("payment_installments") > 0) & (v > 0) & v.between(F.col("lower_fence"), F.col("upper_fence")))
+    return kept.drop("lower_fence", "upper_fence").withColumn("payment_value", v.try_cast("decimal(10,2)"))
 
 
 def silver_reviews(reviews: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ...functions.html import has_class, parse_tree
+from ...sources.storage import export_report
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -121,3 +122,21 @@ def weekday_hours(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
     hours = extract_key_values(detail_pages)
     renamed = hours.select("url", *[F.col(d).alias(d.lower()) for d in WEEKDAYS])
     return cards.select("page_id", "position", "name", "url").join(renamed, "url", "left")
+
+
+def widen(df: DataFrame, lists: dict[str, str]) -> DataFrame:
+    """Spread list columns over numbered ones (``{"services": "service"}`` gives service_1, service_2, ...).
+
+    A first pass finds the longest list; shorter ones are padded with NULL. The numbered columns take turns,
+    so parallel lists stay side by side.
+    """
+    longest = df.agg(*(F.max(F.size(c)).alias(c) for c in lists)).first()
+    places = range(max([longest[c] or 0 for c in lists], default=0))
+    wide = [F.get(c, i).alias(f"{name}_{i + 1}") for i in places for c, name in lists.items() if i < (longest[c] or 0)]
+    return df.select(*(c for c in df.columns if c not in lists), *wide)
+
+
+def export_wide(cards: DataFrame, detail_pages: DataFrame, path: str) -> None:
+    """Write one flat report: every card with its opening hours, then its services and prices side by side."""
+    hours = weekday_hours(cards, detail_pages).drop("name", "url")
+    export_report(widen(cards.join(hours, ["page_id", "position"]), {"services": "service", "prices": "price"}), path)

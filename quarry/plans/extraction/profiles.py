@@ -106,6 +106,14 @@ def extract_entries(pages: DataFrame, spec: EntrySpec = EntrySpec()) -> DataFram
     return pages.select("profile_id", "html").mapInPandas(_entries_fn(spec), schema)
 
 
+def _section_of(mark: Node) -> Node:
+    """The section that a mark stands for: itself if it holds text, else the nearest element around it that
+    does or that is a section."""
+    while mark.parent is not None and mark.tag != "section" and not mark.text():
+        mark = mark.parent
+    return mark
+
+
 def _about_fn(anchor_id: str, heading: str, min_len: int, skip: frozenset, key: str):
     pat = re.compile(heading) if heading else None
 
@@ -114,7 +122,8 @@ def _about_fn(anchor_id: str, heading: str, min_len: int, skip: frozenset, key:
             out = []
             for pid, html in zip(b[key], b["html"]):
                 root = parse_tree(html)
-                sec = root.find(lambda n: n.attrs.get("id") == anchor_id)
+                mark = root.find(lambda n: n.attrs.get("id") == anchor_id)
+                sec = _section_of(mark) if mark is not None else None
                 if sec is None and pat is not None:
                     h = root.find(lambda n: n.tag in ("h1", "h2", "h3") and pat.fullmatch(n.text() or "") is not None)
                     sec = h.parent if h is not None else None
@@ -129,7 +138,7 @@ def _about_fn(anchor_id: str, heading: str, min_len: int, skip: frozenset, key:
 
 def extract_section(pages: DataFrame, anchor_id: str = "about", heading: str | None = "About", min_len: int = 41,
                     skip=("button", "a", "svg", "h1", "h2", "h3"), key: str = "page_id") -> DataFrame:
-    """A page's section found by id, else by the first h1-h3 whose text matches ``heading``
+    """A page's section found by id (of the section or of an empty element in it), else by the first h1-h3 whose text matches ``heading``
     (the heading's parent is the section); buttons, links, icons and headings are dropped, white space
     collapsed, and the first text piece of at least ``min_len`` characters is kept."""
     from ...session import ship_package

@@ -12,6 +12,7 @@ from ...sources.tables import read_table, table_path
 from . import analytics as A
 from . import clean as C
 from . import marts as M
+from . import recommend as R
 from . import views as V
 
 CTX = RunContext()
@@ -348,3 +349,18 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     put("kpi_executive_summary", V.kpi_executive_summary(fr, mp, ue, ga, ts, CTX))
     rows = [(n, spark.read.parquet(p).count()) for n, p in written]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie, the ten others whose tags are most alike."""
+    return R.similar_by_tags(clean_genome_scores(spark, root))
+
+
+def recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Learn tastes from clean ratings, save the model and its error, and list ten unseen movies per user."""
+    run = new_dir(spark, "models/tastes")
+    ratings = R.latest_ratings(valid_ratings(spark, root).withColumnRenamed("rating_value", "rating"))
+    taste = R.learn_tastes(ratings)
+    taste.model.save(f"{run}/model")
+    spark.createDataFrame([(taste.error, taste.mean_error)], "error double, mean_error double").write.parquet(f"{run}/error")
+    return R.recommend(taste, ratings, clean_movies(spark, root))

@@ -178,3 +178,14 @@ def test_retention_follows_persons_over_customer_ids(spark):
     persons = spark.createDataFrame([("c1", "p"), ("c2", "p"), ("c3", "q"), ("c4", "r")], "customer_id string, customer_unique_id string")
     got = {(str(r.cohort_month), r.months_since): tuple(r)[2:] for r in customer_retention(orders, persons).collect()}
     assert got == {("2020-01-01", 0): (2, 2, 2, 1.0), ("2020-01-01", 1): (2, 1, 2, 0.5), ("2021-02-01", 0): (1, 1, 1, 1.0)}
+
+
+def test_a_huge_payment_is_an_outlier(spark):
+    from quarry.plans.commerce.audit import payment_fence_audit
+    from quarry.plans.commerce.clean import silver_payments
+
+    rows = [(f"o{i}", 1, "boleto", 1, float(10 + i)) for i in range(8)] + [("big", 1, "boleto", 1, 250_000_000.0), ("none", 1, "boleto", 1, None)]
+    payments = spark.createDataFrame(rows, "order_id string, payment_sequential bigint, payment_type string, payment_installments bigint, payment_value double")
+    audit = payment_fence_audit(payments).first()
+    assert (audit.q1, audit.q3, audit.dropped_zero_value, audit.dropped_outliers, audit.kept_rows) == (12.0, 16.0, 1, 1, 8)
+    assert silver_payments(payments).count() == 8

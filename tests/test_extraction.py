@@ -78,3 +78,23 @@ def test_section_sheet_keeps_both_kinds_of_entries(spark, tmp_path):
     na, none = "N/A", None
     assert got["Experience"] == ("u", "n", na, na, "Experience", "Firm", na, "Chef\n", "2 yrs", na, 'x, "y"', none, none, none, none, none)
     assert got["Education"] == ("u", "n", "h", na, "Education", none, none, none, none, none, na, na, "BSc", na, na, "1")
+
+
+def test_about_section_found_by_an_empty_anchor_or_heading(spark):
+    from quarry.plans.extraction.profiles import extract_section
+
+    skills, text = f"<section><h2>Skills</h2><p>{'x' * 60}</p></section>", "I like  long &lt;walks&gt; along the river, every single day."
+    marks = ['<div id="about"></div>', '<div><span id="about"></span></div>', "<h2>About</h2>", "", '<div id="about"></div>']
+    body = [text] * 4 + ["Too short."]
+    rows = [(i, f'<html>{skills}<section>{m}<button>See more</button><a href="/">Edit</a><p>{t}</p></section></html>') for i, (m, t) in enumerate(zip(marks, body))]
+    got = {r.doc_id: r.about for r in extract_section(spark.createDataFrame(rows, "doc_id bigint, html string"), key="doc_id").collect()}
+    assert got == {i: "I like long <walks> along the river, every single day." if i < 3 else None for i in range(5)}
+
+
+def test_lists_widen_to_the_longest(spark):
+    from quarry.plans.extraction.listings import widen
+
+    rows = [(1, ["a", "b"], ["1"]), (2, None, []), (3, [f"s{i}" for i in range(11)], ["2", "3"])]
+    wide = widen(spark.createDataFrame(rows, "id int, services array<string>, prices array<string>"), {"services": "service", "prices": "price"})
+    assert wide.columns == ["id", "service_1", "price_1", "service_2", "price_2", *(f"service_{i}" for i in range(3, 12))]
+    assert [tuple(r)[:4] for r in wide.orderBy("id").collect()] == [(1, "a", "1", "b"), (2, None, None, None), (3, "s0", "2", "s1")]
