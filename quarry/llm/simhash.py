@@ -141,6 +141,9 @@ def keep_one_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS, i
     """
     chosen = link_documents(docs, shingle, max_bits, id_col, text_col).where(F.col(id_col) == F.col("component_id"))
     no_id = F.lit(-(2**63))
-    chosen = chosen.select(F.col(id_col).cast("long").alias("_key")).union(docs.sparkSession.range(1).select(no_id))
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), no_id))
-    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key", text_col]).drop("_key")
+    chosen = chosen.select(F.col(id_col).cast("long").alias("key")).union(docs.sparkSession.range(1).select(no_id))
+    # the other columns travel as one, so that none clashes with the key
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col))
+    keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("key"), F.col(text_col).alias("text"), rest.alias("rest"))
+    kept = keyed.join(chosen, "key", "left_semi").dropDuplicates(["key", "text"])
+    return kept.select(*(F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`") for c in docs.columns))
