@@ -37,3 +37,9 @@ def compact_number(n: Column) -> Column:
         .when(n < 1_000_000_000, scaled(1_000_000, "M"))
         .otherwise(scaled(1_000_000_000, "B"))
     )
+
+
+def compact_text(c: Column) -> Column:
+    """``compact_number`` of a count given as text, with or without commas; other text stays as it is."""
+    n = F.replace(c, F.lit(","), F.lit("")).try_cast("bigint")
+    return F.when(n.isNull(), c).otherwise(compact_number(n))

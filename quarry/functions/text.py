@@ -24,7 +24,7 @@ def blank_to_null(c: Column) -> Column:
 def null_sentinels(c: Column, tokens=("na", "n/a", "null", "none")) -> Column:
     """Trimmed text; blank text or a placeholder token (any case) becomes NULL."""
     t = F.trim(c)
-    return F.when((t == "") | F.lower(t).isin(*tokens), F.lit(None)).otherwise(t)
+    return F.when((trim_ws(t) == "") | F.lower(t).isin(*tokens), F.lit(None)).otherwise(t)
 
 
 def canonicalize(c: Column, synonyms: dict[str, tuple[str, ...]]) -> Column:

@@ -1,9 +1,9 @@
 """Declarative data-quality checks graded pass, warn or error.
 
 Row checks (not_null, not_empty_string, between, matches, length_between, expression_is_true)
-become ``count_if`` terms of one aggregate, so a whole suite reads its table once. Distinct-value
-and group checks (accepted_values, unique, unique_combination, mean_between, not_constant,
-recency) are aggregates of their own. NULL passes every value check.
+and column checks (mean_between, not_constant, recency) become terms of one aggregate, so they read
+their table once. All accepted_values checks share a second pass, which groups the refused values only;
+unique and unique_combination group by their keys. NULL passes every value check.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ RESULT_COLUMNS = ["table_name", "column_name", "check_name", "failures", "status
 class Check:
     """One check on a column (or a comma-joined column list for unique_combination).
 
+    ``between`` leaves out the bounds themselves with ``strict``.
+
     kind: not_null, unique, unique_combination, accepted_values, not_empty_string, between,
     matches, length_between, mean_between, not_constant, recency, expression_is_true.
     ``warn_if``/``error_if`` grade the failure count (``> n``); by default any failure is an error.
@@ -42,7 +44,9 @@ def _row_condition(c: Check) -> Column | None:
     if c.kind == "not_empty_string":
         return F.trim(col) == ""
     if c.kind == "between":
-        return col.isNotNull() & ~col.between(F.lit(a["min"]), F.lit(a["max"]))
+        low, high = F.lit(a["min"]), F.lit(a["max"])
+        inside = (col > low) & (col < high) if a.get("strict") else col.between(low, high)
+        return col.isNotNull() & ~inside
     if c.kind == "matches":
         hit = col.rlike(r"\A(?:" + a["pattern"] + r")\z")
         return col.isNotNull() & (hit if a.get("negate") else ~hit)
@@ -57,18 +61,16 @@ def _row_condition(c: Check) -> Column | None:
 def _aggregate_failure(c: Check, df: DataFrame) -> Column | None:
     a = c.args
     col = F.col(c.column) if c.kind != "unique_combination" else None
-    if c.kind == "accepted_values":
-        return F.count_distinct(F.when(col.isNotNull() & ~col.isin(*a["values"]), col))
     if c.kind == "mean_between":
         m = F.avg(col)
         return F.when(m.isNotNull() & ~m.between(a["min"], a["max"]), 1).otherwise(0)
     if c.kind == "not_constant":
-        return F.when(F.count_distinct(col) <= 1, 1).otherwise(0)
+        return F.when(F.min(col).eqNullSafe(F.max(col)), 1).otherwise(0)
     if c.kind == "recency":
         is_text = df.schema[c.column].dataType.simpleString() == "string"
         newest = F.max(F.try_to_timestamp(col, F.lit(a.get("format", "yyyy-MM-dd HH:mm:ss"))) if is_text else col)
         cutoff = F.date_sub(F.to_date(F.lit(a["as_of"])), a["days"])
-        return F.when(newest.isNull() | (F.to_date(newest) < cutoff), 1).otherwise(0)
+        return F.when(F.to_date(newest) < cutoff, 1).otherwise(0)
     return None
 
 
@@ -81,6 +83,17 @@ def grade(failures: Column, c: Check) -> Column:
     return out.otherwise(F.lit("pass"))
 
 
+def _refused_values(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """(idx, failures): per accepted_values check, how many distinct values are not accepted."""
+    refused = []
+    for i, c in enumerate(checks):
+        col = F.col(c.column)
+        refused.append(F.when(~col.isin(*c.args["values"]), F.struct(F.lit(i).alias("idx"), col.cast("string").alias("value"))))
+    found = df.select(F.explode(F.array_compact(F.array(*refused))).alias("r")).select("r.*").distinct().groupBy("idx").agg(F.count("*").alias("failures"))
+    every = df.sparkSession.range(len(checks)).select(F.col("id").cast("int").alias("idx"))
+    return every.join(found, "idx", "left").select("idx", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+
+
 def run_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` on ``df``; one result row per check."""
     spark = df.sparkSession
@@ -103,6 +116,12 @@ def run_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
             "idx int, table_name string, column_name string, check_name string",
         )
         parts.append(long.join(F.broadcast(meta), "idx"))
+    listed = [c for c in checks if c.kind == "accepted_values"]
+    if listed:
+        meta = spark.createDataFrame(
+            [(i, table, c.column, c.kind) for i, c in enumerate(listed)], "idx int, table_name string, column_name string, check_name string"
+        )
+        parts.append(_refused_values(df, listed).join(F.broadcast(meta), "idx"))
     for c in checks:
         if c.kind in ("unique", "unique_combination"):
             cols = [x.strip() for x in c.column.split(",")]

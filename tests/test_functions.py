@@ -40,3 +40,32 @@ def test_html_scan_tolerates_malformed_pages():
     assert r["footer"] == "© me"
     assert r["hrefs"] == ["/x"]
     assert scan_page(None)["title"] is None
+
+
+def test_compact_text_reads_commas_and_keeps_other_text(spark):
+    from quarry.functions.numbers import compact_text
+
+    df = spark.createDataFrame([("1,250",), ("3400000",), ("12",), ("many",), ("",), (None,)], "c string")
+    assert [r[0] for r in df.select(compact_text(df.c)).collect()] == ["1.3K", "3.4M", "12", "many", "", None]
+
+
+def test_text_of_white_space_alone_is_missing(spark):
+    from quarry.functions.text import null_sentinels
+
+    df = spark.createDataFrame([("\t \n",), (" N/A ",), (" a\n",)], "c string")
+    assert [r[0] for r in df.select(null_sentinels(df.c)).collect()] == [None, None, "a\n"]
+
+
+def test_checks_count_distinct_refused_values_and_strict_bounds(spark):
+    from quarry.operators.checks import Check, run_checks
+
+    rows = [(1, "a", "x", None), (5, "b", "x", "no time"), (3, "c", None, None), (None, "c", "x", None), (5, None, "x", None)]
+    checks = [
+        Check("n", "between", {"min": 1, "max": 5, "strict": True}), Check("a", "accepted_values", {"values": ["a"]}), Check("b", "accepted_values", {"values": ["x"]}),
+        Check("b", "not_constant"), Check("a", "not_constant"), Check("t", "recency", {"days": 10, "as_of": "2025-01-01"}),
+    ]
+    got = {(r.column_name, r.check_name): (r.failures, r.status) for r in run_checks(spark.createDataFrame(rows, "n int, a string, b string, t string"), "t", checks).collect()}
+    assert got == {
+        ("n", "between"): (3, "error"), ("a", "accepted_values"): (2, "error"), ("b", "accepted_values"): (0, "pass"),
+        ("b", "not_constant"): (1, "error"), ("a", "not_constant"): (0, "pass"), ("t", "recency"): (0, "pass"),
+    }
