@@ -56,8 +56,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partiti
     return local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
 
 
-def rank_by_sized(df: DataFrame, metrics: dict[str, Sequence[Column]]) -> DataFrame:
-    """``rank_by`` for inputs of any size: each ranking is numbered over range partitions."""
-    for name, order in metrics.items():
-        df = global_row_number(df, order, name)
-    return df
+def rank_by_sized(df: DataFrame, key: str, metrics: dict[str, str]) -> DataFrame:
+    """Add global ranks (name to column, highest first, ties by ``key``) to a table with one row per key.
+
+    The table is stored once; each ranking moves only the key and its own column.
+    """
+    df = materialize(df)
+    out = df
+    for name, metric in metrics.items():
+        ranked = global_row_number(df.select(key, metric), [F.col(metric).desc_nulls_last(), F.col(key).asc()], name)
+        ranked = ranked.select(F.col(key).alias("_key"), name)
+        out = out.join(ranked, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    return out

@@ -296,12 +296,8 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     cr = materialize(clean_ratings(spark, root))
     fact = M.fact_ratings(cr, CTX)
     dm = movie_dimension(spark, root)
-    tags = clean_tags(spark, root)
-    m360 = V.view_movie_360(dm, fact, tags, clean_genome_scores(spark, root), clean_genome_tags(spark, root))
-    u360 = V.view_user_360(M.dim_users(cr, CTX), fact, dm, tags, CTX)
     return V.kpi_executive_summary(
-        fact, V.kpi_movie_performance(m360), V.kpi_user_engagement(u360), V.view_genre_analysis(fact, dm, CTX),
-        V.kpi_time_series(fact, M.dim_date(spark, CTX)), CTX,
+        fact, V.movie_tiers(fact, dm), M.dim_users(cr, CTX), V.view_genre_analysis(fact, dm, CTX), V.kpi_time_series(fact, M.dim_date(spark, CTX)), CTX
     )
 
 

@@ -120,6 +120,17 @@ def view_movie_360(movies: DataFrame, fact: DataFrame, tags: DataFrame, genome:
     ).drop("first_tags")
 
 
+def popularity_tier(n: Column) -> Column:
+    tiers = [(10000, "Blockbuster (10K+)"), (5000, "Major Hit (5K+)"), (1000, "Very Popular (1K+)"), (500, "Popular (500+)"), (100, "Moderate (100+)"), (50, "Niche (50+)")]
+    return band(n, tiers, "Limited (<50)")
+
+
+def movie_tiers(fact: DataFrame, movies: DataFrame) -> DataFrame:
+    """Popularity tier and mean rating of each rated movie, from its ratings alone."""
+    counts = fact.groupBy("movie_id").agg(F.count("*").alias("n"), F.round(F.avg(F.col("rating_value").cast("double")), 2).alias("avg_rating"))
+    return counts.join(movies.select("movie_id"), "movie_id").select("movie_id", popularity_tier(F.col("n")).alias("popularity_tier"), "avg_rating")
+
+
 def kpi_movie_performance(m360: DataFrame) -> DataFrame:
     """Rated movies: positive and negative percent, popularity, controversy and rating tiers, rating span."""
     r = m360.filter(F.col("total_ratings") > 0)
@@ -129,7 +140,7 @@ def kpi_movie_performance(m360: DataFrame) -> DataFrame:
         "total_ratings", "avg_rating", "rating_stddev", "rating_median", "unique_raters",
         F.round(F.lit(100.0) * F.col("positive_ratings") / n, 1).alias("pct_positive_ratings"),
         F.round(F.lit(100.0) * F.col("negative_ratings") / n, 1).alias("pct_negative_ratings"),
-        band(n, [(10000, "Blockbuster (10K+)"), (5000, "Major Hit (5K+)"), (1000, "Very Popular (1K+)"), (500, "Popular (500+)"), (100, "Moderate (100+)"), (50, "Niche (50+)")], "Limited (<50)").alias("popularity_tier"),
+        popularity_tier(n).alias("popularity_tier"),
         band(F.col("rating_stddev"), [(1.5, "Highly Controversial"), (1.2, "Somewhat Controversial"), (1.0, "Mixed Reviews")], "Consensus").alias("controversy_level"),
         band(F.col("avg_rating"), [(4.5, "5 Star (4.5+)"), (4.0, "4+ Star (4.0-4.5)"), (3.5, "3.5+ Star"), (3.0, "3+ Star"), (2.5, "2.5+ Star")], "Below 2.5 Star").alias("rating_tier"),
         F.col("overall_movie_score").alias("composite_score"),
@@ -308,8 +319,7 @@ def kpi_genre_combinations(movies: DataFrame, ratings: DataFrame, ctx: RunContex
 def view_tag_intelligence(tag_fact: DataFrame, genome: DataFrame, genome_tags: DataFrame, ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Per tag: user and genome statistics, tagged movies' mean rating weighted by tag events, ranks and bands.
 
-    The four global ranks use one-partition windows for small tag sets and range partitions with
-    offsets for large ones (``rank_by_sized``).
+    Each of the four global ranks numbers a slim table of tags over range partitions (``rank_by_sized``).
 
     The many-to-many tag-to-rating link is reduced first: ratings to (count, sum) per movie, tag
     events to a count per (tag, movie); the weighted mean is then a ratio of sums.
@@ -331,16 +341,8 @@ def view_tag_intelligence(tag_fact: DataFrame, genome: DataFrame, genome_tags: D
     j = u.join(g, "tag", "full").join(wr, "tag", "left")
     j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("user_tag_uses", "unique_users", "movies_tagged", "uses_last_90d", "uses_last_year", "genome_movies")})
 
-    tag = F.col("tag").asc()
-    j = rank_by_sized(
-        j,
-        {
-            "rank_by_usage": [F.col("user_tag_uses").desc(), tag],
-            "rank_by_relevance": [F.col("genome_avg_relevance").desc_nulls_last(), tag],
-            "rank_by_movies": [F.col("movies_tagged").desc(), tag],
-            "rank_by_users": [F.col("unique_users").desc(), tag],
-        },
-    )
+    ranks = {"rank_by_usage": "user_tag_uses", "rank_by_relevance": "genome_avg_relevance", "rank_by_movies": "movies_tagged", "rank_by_users": "unique_users"}
+    j = rank_by_sized(j, "tag", ranks)
     score = F.lit(0.3) * capped_log(F.col("user_tag_uses"), 3.0) + F.lit(0.4) * F.coalesce("genome_avg_relevance", F.lit(0.0)) + F.lit(0.3) * F.least(F.col("movies_tagged") / 100, F.lit(1.0))
     rel = F.col("genome_avg_relevance")
     return j.withColumns(
@@ -426,10 +428,11 @@ def kpi_time_series(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).drop("prev_day_ratings", "prev_week_ratings").orderBy("rating_date")
 
 
-def kpi_executive_summary(fact: DataFrame, movie_kpi: DataFrame, user_kpi: DataFrame, genre_kpi: DataFrame, series: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+def kpi_executive_summary(fact: DataFrame, movie_tiers: DataFrame, users: DataFrame, genre_kpi: DataFrame, series: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """One row: totals, 30- and 90-day activity, user and movie tier counts, top genres, latest trend.
 
-    Tier counts count rows (each user or movie once); the latest trend is the last day's label.
+    ``movie_tiers`` has a row per rated movie, ``users`` one per user with its ``user_type``; the latest
+    trend is the last day's label.
     """
     today = ctx.as_of_date
     d = F.col("rating_date")
@@ -440,8 +443,8 @@ def kpi_executive_summary(fact: DataFrame, movie_kpi: DataFrame, user_kpi: DataF
         F.count_distinct(F.when(d >= F.date_sub(today, 30), F.col("user_id"))).alias("active_users_30d"),
         F.count_distinct(F.when(d >= F.date_sub(today, 90), F.col("user_id"))).alias("active_users_90d"),
     )
-    u = user_kpi.agg(*[F.count_if(F.col("user_type") == v).alias(a) for v, a in (("Super Power User", "super_power_users"), ("Power User", "power_users"), ("Heavy User", "heavy_users"), ("Regular User", "regular_users"), ("Casual User", "casual_users"), ("Light User", "light_users"))])
-    m = movie_kpi.agg(*[F.count_if(F.col("popularity_tier") == v).alias(a) for v, a in (("Blockbuster (10K+)", "blockbuster_movies"), ("Major Hit (5K+)", "major_hit_movies"), ("Very Popular (1K+)", "very_popular_movies"))], F.count_if(F.col("avg_rating") >= 4.0).alias("highly_rated_movies"))
+    u = users.agg(*[F.count_if(F.col("user_type") == v).alias(a) for v, a in (("Super Power User", "super_power_users"), ("Power User", "power_users"), ("Heavy User", "heavy_users"), ("Regular User", "regular_users"), ("Casual User", "casual_users"), ("Light User", "light_users"))])
+    m = movie_tiers.agg(*[F.count_if(F.col("popularity_tier") == v).alias(a) for v, a in (("Blockbuster (10K+)", "blockbuster_movies"), ("Major Hit (5K+)", "major_hit_movies"), ("Very Popular (1K+)", "very_popular_movies"))], F.count_if(F.col("avg_rating") >= 4.0).alias("highly_rated_movies"))
 
     def top_genres(order_col: str, name: str) -> DataFrame:
         top = genre_kpi.orderBy(F.col(order_col).desc(), F.col("genre").asc()).limit(10)

@@ -12,7 +12,7 @@ from quarry.sources import storage
 def test_ranks_over_ranges_have_no_gaps(spark):
     n = 3_000_000
     df = spark.range(n).select("id", F.xxhash64("id").alias("h"))
-    r = rank_by_sized(df, {"rank": [F.col("h").desc(), F.col("id")]})
+    r = rank_by_sized(df, "id", {"rank": "h"})
     got = r.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank"), F.count("*")).first()
     assert tuple(got) == (1, n, n, n)
 
