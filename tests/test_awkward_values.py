@@ -44,9 +44,9 @@ def test_patterns_match_whole_values(spark):
     assert r.failures == 1
 
 
-def test_an_oversized_payment_does_not_stop_the_job(spark):
+def test_an_oversized_payment_keeps_its_value(spark):
     df = spark.createDataFrame([("o", 1, "boleto", 1, 250_000_000.0)], "order_id string, payment_sequential long, payment_type string, payment_installments long, payment_value double")
-    assert payment_candidates(df).first().payment_value is None
+    assert payment_candidates(df).first().payment_value == 250_000_000.0
 
 
 def test_a_seller_without_a_state_does_not_take_a_zip(spark):
