@@ -99,9 +99,10 @@ def label_frames(frames: DataFrame, n: int = 10, min_n: int = 5, chunk_rows: int
     """
     frames = in_segments(number_frames(frames, chunk_rows), chunk_rows)
     frames = materialize(frames.withColumn("class", F.col("class").cast("int")).withColumn("confidence", F.col("confidence").cast("double")))
-    s = smooth_detections(frames.filter(F.col("class").isNotNull()), "segment", ORDER, n, min_n, chunk_rows)
+    order = [*ORDER, "frame_no"]  # exact repeats of a frame keep the order of their numbers
+    s = smooth_detections(frames.filter(F.col("class").isNotNull()), "segment", order, n, min_n, chunk_rows)
     f = chunk_streams(s.unionByName(frames.filter(F.col("class").isNull()), allowMissingColumns=True), "segment", "ts", chunk_rows)
-    upto = chunk_window("segment", ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    upto = chunk_window("segment", order).rowsBetween(Window.unboundedPreceding, 0)
     res = F.struct(F.col("smoothed_class").alias("c"), F.col("smoothed_confidence").alias("p"))
     f = f.withColumn("_shown", F.last(F.when(F.col("smoothed_class").isNotNull(), res), ignorenulls=True).over(upto))
     last_per_chunk = f.groupBy("segment", "_chunk").agg(F.max_by("_shown", "frame_no").alias("_end"))
