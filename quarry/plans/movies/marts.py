@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ...functions.bands import band
@@ -44,18 +44,27 @@ TYPICAL_SETTING = (
 )
 
 
+def genre_attributes(genre: Column) -> dict[str, Column]:
+    """Key and descriptive attributes of a genre name; a NULL name has none."""
+    lists = {
+        "genre_super_category": (GENRE_SUPER_CATEGORY, "Other"),
+        "genre_mood": (GENRE_MOOD, "Mixed"),
+        "target_audience": (TARGET_AUDIENCE, "General"),
+        "typical_content_rating": (CONTENT_RATING, "Varies"),
+        "typical_setting": (TYPICAL_SETTING, "Contemporary"),
+    }
+    named = {name: F.when(genre.isNotNull(), band(genre, rules, default)) for name, (rules, default) in lists.items()}
+    return {"genre_key": fingerprint64(genre)} | named
+
+
 def dim_genres(clean_movies: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """One row per distinct genre name listed by clean movies, with descriptive attributes."""
     g = clean_movies.select(F.explode("genres_array").alias("genre_name")).filter(F.col("genre_name").isNotNull()).distinct()
-    n = F.col("genre_name")
+    about = genre_attributes(F.col("genre_name"))
     return g.select(
-        fingerprint64(n).alias("genre_key"),
-        n,
-        band(n, GENRE_SUPER_CATEGORY, "Other").alias("genre_super_category"),
-        band(n, GENRE_MOOD, "Mixed").alias("genre_mood"),
-        band(n, TARGET_AUDIENCE, "General").alias("target_audience"),
-        band(n, CONTENT_RATING, "Varies").alias("typical_content_rating"),
-        band(n, TYPICAL_SETTING, "Contemporary").alias("typical_setting"),
+        about.pop("genre_key").alias("genre_key"),
+        "genre_name",
+        *(c.alias(name) for name, c in about.items()),
         ctx.as_of_ts.alias("created_at"),
         ctx.as_of_ts.alias("updated_at"),
     )

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ...functions.bands import band
+from ...functions.keys import fingerprint64
 from ...functions.numbers import pct
 from ...operators.audit import RunContext
 from ...operators.dedup import top_k_per_key
 from ...operators.windows import lag_of, moving_avg, pct_change, rank_by_sized
-from .analytics import distinct_per_key, first_tags, genome_top_tags, summarise_ratings
+from .analytics import distinct_per_key, first_tags, genome_top_tags, summarise_ratings, tag_sources
+from .marts import genre_attributes
 
 # Genre, mood and sentiment words that classify a tag.
 TAG_GENRES = (
@@ -32,12 +34,8 @@ def capped_log(n: Column, scale: float) -> Column:
     return F.least(F.log10(n + 1) / scale, F.lit(1.0))
 
 
-def dim_tags(clean_tags: DataFrame, clean_genome_tags: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """Union of user and genome tag texts with source, length, word count, category and sentiment."""
-    from .analytics import tag_sources
-
-    t = tag_sources(clean_tags, clean_genome_tags)
-    tag = F.col("tag")
+def tag_attributes(tag: Column) -> dict[str, Column]:
+    """Key, length, word count, category and sentiment of a tag text."""
     category = (
         F.when(tag.rlike(r"^\d{4}s?$"), "Decade/Year")
         .when(tag.isin(*TAG_GENRES), "Genre")
@@ -48,14 +46,23 @@ def dim_tags(clean_tags: DataFrame, clean_genome_tags: DataFrame, ctx: RunContex
         .when(tag.rlike("visual|cinematography|effects"), "Technical")
         .otherwise("Descriptive")
     )
-    return t.select(
-        F.conv(F.substring(F.md5(tag), 1, 15), 16, 10).cast("bigint").alias("tag_key"),
-        tag.alias("tag_name"),
+    return {
+        "tag_key": fingerprint64(tag),
+        "tag_length": F.length(tag).cast("bigint"),
+        "word_count": F.size(F.split(tag, " ")).cast("bigint"),
+        "tag_category": category,
+        "tag_sentiment": F.when(tag.isin(*POSITIVE_WORDS), "Positive").when(tag.isin(*NEGATIVE_WORDS), "Negative").otherwise("Neutral/Descriptive"),
+    }
+
+
+def dim_tags(clean_tags: DataFrame, clean_genome_tags: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Union of user and genome tag texts with source, length, word count, category and sentiment."""
+    about = tag_attributes(F.col("tag"))
+    return tag_sources(clean_tags, clean_genome_tags).select(
+        about.pop("tag_key").alias("tag_key"),
+        F.col("tag").alias("tag_name"),
         F.col("source").alias("tag_source"),
-        F.length(tag).cast("bigint").alias("tag_length"),
-        F.size(F.split(tag, " ")).cast("bigint").alias("word_count"),
-        category.alias("tag_category"),
-        F.when(tag.isin(*POSITIVE_WORDS), "Positive").when(tag.isin(*NEGATIVE_WORDS), "Negative").otherwise("Neutral/Descriptive").alias("tag_sentiment"),
+        *(c.alias(name) for name, c in about.items()),
         ctx.as_of_ts.alias("created_at"),
         ctx.as_of_ts.alias("updated_at"),
     )
@@ -208,13 +215,16 @@ def kpi_user_engagement(u360: DataFrame) -> DataFrame:
 
 
 def view_genre_analysis(fact: DataFrame, movies: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """Per primary genre: statistics, 5- and 10-year counts, four ranks, bands, trend and health.
+    """Per primary genre: attributes, statistics, positive share, recent movies and ratings, four ranks,
+    bands, trend and health.
 
+    A recent movie is a rated one released at most 5 (or 10) calendar years before the run's year.
     Health = .4·mean/5 + .3·min(log10(n+1)/6, 1) + .3·(share of its ratings in the last 5 years).
     """
     today = ctx.as_of_date
     y5, y10 = F.add_months(today, -60), F.add_months(today, -120)
-    genre_of = movies.select("movie_id", F.col("primary_genre").alias("genre"))
+    year = int(ctx.as_of[:4])
+    genre_of = movies.select("movie_id", F.col("primary_genre").alias("genre"), "release_year")
     d, r, n = F.col("rating_date"), F.col("rating_value").cast("double"), F.col("n")
     # at most thirty rows per movie, then per genre
     per_movie = fact.groupBy("movie_id", "rating_value", (d >= y5).alias("in5"), (d >= y10).alias("in10")).agg(F.count(F.lit(1)).alias("n")).join(genre_of, "movie_id")
@@ -223,13 +233,21 @@ def view_genre_analysis(fact: DataFrame, movies: DataFrame, ctx: RunContext = Ru
     g = summarise_ratings(
         counts, "genre", F.coalesce(recent, F.lit(0)).alias("ratings_last_5yr"), F.coalesce(F.sum(F.when(F.col("in10"), n)), F.lit(0)).alias("ratings_last_10yr"),
         F.round(F.try_divide(F.sum(F.when(F.col("in5"), n * r)), recent), 2).alias("avg_rating_last_5yr"),
+        F.sum(F.when(r >= 4.0, n).otherwise(0)).alias("positive_ratings"), F.sum(F.when(r < 3.0, n).otherwise(0)).alias("negative_ratings"),
+    )
+    released = per_movie.select("movie_id", F.col("genre").alias("_g"), "release_year").distinct().groupBy("_g").agg(
+        F.count("movie_id").alias("total_movies"),
+        F.count_if(F.col("release_year") >= year - 10).alias("movies_last_10yr"), F.count_if(F.col("release_year") >= year - 5).alias("movies_last_5yr"),
     )
     users = fact.select("movie_id", "user_id").distinct().join(genre_of, "movie_id")
-    g = g.join(distinct_per_key(per_movie, "genre", "movie_id", "total_movies").withColumnRenamed("genre", "_g"), F.col("genre").eqNullSafe(F.col("_g"))).drop("_g")
+    g = g.join(released, F.col("genre").eqNullSafe(F.col("_g"))).drop("_g")
     g = g.join(distinct_per_key(users, "genre", "user_id", "unique_users").withColumnRenamed("genre", "_g"), F.col("genre").eqNullSafe(F.col("_g"))).drop("_g")
     g = g.select(
         "genre", F.col("total").alias("total_ratings"), "total_movies", "unique_users", F.round("mean", 2).alias("avg_rating"),
         F.round("stddev", 2).alias("rating_stddev"), F.col("median").alias("rating_median"), "ratings_last_5yr", "ratings_last_10yr", "avg_rating_last_5yr",
+        "movies_last_5yr", "movies_last_10yr", "positive_ratings", "negative_ratings",
+        F.round(F.lit(100.0) * F.col("positive_ratings") / F.col("total"), 1).alias("pct_positive"),
+        F.round(F.col("total") / F.col("total_movies"), 1).alias("avg_ratings_per_movie"),
     )
 
     def rank(*order):
@@ -254,6 +272,7 @@ def view_genre_analysis(fact: DataFrame, movies: DataFrame, ctx: RunContext = Ru
             .otherwise("Stable"),
             "genre_health_score": F.round(health, 3),
         }
+        | genre_attributes(F.col("genre"))
     )
 
 
@@ -317,31 +336,45 @@ def kpi_genre_combinations(movies: DataFrame, ratings: DataFrame, ctx: RunContex
 
 
 def view_tag_intelligence(tag_fact: DataFrame, genome: DataFrame, genome_tags: DataFrame, ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """Per tag: user and genome statistics, tagged movies' mean rating weighted by tag events, ranks and bands.
+    """Per tag: attributes, user and genome statistics, tagged movies' mean rating weighted by tag events,
+    ranks and bands.
 
-    Each of the four global ranks numbers a slim table of tags over range partitions (``rank_by_sized``).
+    Each of the five global ranks numbers a slim table of tags over range partitions (``rank_by_sized``).
 
     The many-to-many tag-to-rating link is reduced first: ratings to (count, sum) per movie, tag
     events to a count per (tag, movie); the weighted mean is then a ratio of sums.
+    ``ratings_for_tagged_movies`` counts each rating once however often its movie was tagged.
     Score = .3·min(log10(uses+1)/3, 1) + .4·relevance + .3·min(movies/100, 1).
     """
     today = ctx.as_of_date
     d = F.to_date("tagged_at")
     u = tag_fact.groupBy("tag").agg(
         F.count(F.lit(1)).alias("user_tag_uses"), F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("movie_id").alias("movies_tagged"), F.max(d).alias("last_used"),
+        F.count_distinct("movie_id").alias("movies_tagged"), F.min(d).alias("first_used"), F.max(d).alias("last_used"),
         F.count_if(d >= F.date_sub(today, 90)).alias("uses_last_90d"), F.count_if(d >= F.date_sub(today, 365)).alias("uses_last_year"),
+        F.min("tag_type").alias("tag_type"),  # a text has one type
     )
     tm = tag_fact.groupBy("tag", "movie_id").agg(F.count(F.lit(1)).alias("_e"))
     mr = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating_value").alias("_s"))
-    wr = tm.join(mr, "movie_id").groupBy("tag").agg((F.sum(F.col("_e") * F.col("_s")) / F.sum(F.col("_e") * F.col("_n"))).alias("avg_rating_of_tagged_movies"))
+    wr = tm.join(mr, "movie_id").groupBy("tag").agg(
+        (F.sum(F.col("_e") * F.col("_s")) / F.sum(F.col("_e") * F.col("_n"))).alias("avg_rating_of_tagged_movies"), F.sum("_n").alias("ratings_for_tagged_movies")
+    )
     g = genome.join(genome_tags.select("tag_id", "tag"), "tag_id").groupBy("tag").agg(
-        F.round(F.avg("relevance"), 3).alias("genome_avg_relevance"), F.count_distinct("movie_id").alias("genome_movies")
+        F.round(F.avg("relevance"), 3).alias("genome_avg_relevance"), F.round(F.stddev("relevance"), 3).alias("genome_relevance_stddev"),
+        F.count_distinct("movie_id").alias("genome_movies"), F.count_if(F.col("relevance") >= 0.8).alias("high_relevance_count"),
     )
-    j = u.join(g, "tag", "full").join(wr, "tag", "left")
-    j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("user_tag_uses", "unique_users", "movies_tagged", "uses_last_90d", "uses_last_year", "genome_movies")})
-
-    ranks = {"rank_by_usage": "user_tag_uses", "rank_by_relevance": "genome_avg_relevance", "rank_by_movies": "movies_tagged", "rank_by_users": "unique_users"}
+    listed = genome_tags.select("tag").distinct().withColumn("_listed", F.lit(True))
+    j = u.join(g, "tag", "full").join(wr, "tag", "left").join(listed, "tag", "left")
+    counts = ("user_tag_uses", "unique_users", "movies_tagged", "uses_last_90d", "uses_last_year", "genome_movies", "high_relevance_count", "ratings_for_tagged_movies")
+    j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in counts})
+    source = F.when(F.col("_listed") & (F.col("user_tag_uses") > 0), "Both").when(F.col("_listed"), "Genome System").otherwise("User Generated")
+    about = {"tag_source": source, "tag_type": F.coalesce("tag_type", F.lit("descriptive")), "total_movie_coverage": F.col("movies_tagged") + F.col("genome_movies")}
+    j = j.withColumns(about | tag_attributes(F.col("tag"))).drop("_listed")
+
+    ranks = {
+        "rank_by_usage": "user_tag_uses", "rank_by_relevance": "genome_avg_relevance", "rank_by_movies": "movies_tagged",
+        "rank_by_users": "unique_users", "rank_by_quality": "avg_rating_of_tagged_movies",
+    }
     j = rank_by_sized(j, "tag", ranks)
     score = F.lit(0.3) * capped_log(F.col("user_tag_uses"), 3.0) + F.lit(0.4) * F.coalesce("genome_avg_relevance", F.lit(0.0)) + F.lit(0.3) * F.least(F.col("movies_tagged") / 100, F.lit(1.0))
     rel = F.col("genome_avg_relevance")

@@ -176,9 +176,38 @@ def test_genre_statistics_count_users_and_movies_once(spark):
 
     rows = [(1, 1, 4.0, "2024-01-01"), (1, 2, 5.0, "2016-01-01"), (2, 1, 1.0, "1999-01-01"), (3, 3, 3.0, "2024-01-01")]
     fact = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating_value double, rating_date string").withColumn("rating_date", F.to_date("rating_date"))
-    movies = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (3, "War"), (4, "War")], "movie_id bigint, primary_genre string")
+    movies = spark.createDataFrame([(1, "Drama", 2016), (2, "Drama", None), (3, "War", 2020), (4, "War", 2021)], "movie_id bigint, primary_genre string, release_year int")
     r = {x.genre: x for x in view_genre_analysis(fact, movies).collect()}
     d = r["Drama"]
     assert (d.total_ratings, d.total_movies, d.unique_users, d.avg_rating, d.rating_stddev, d.rating_median) == (3, 2, 2, 3.33, 2.08, 4.0)
     assert (d.ratings_last_5yr, d.ratings_last_10yr, d.avg_rating_last_5yr, d.rank_by_volume) == (1, 2, 4.0, 1)
     assert (r["War"].total_movies, r["War"].rating_stddev, r["War"].rank_by_users) == (1, None, 2)
+    assert (d.positive_ratings, d.negative_ratings, d.pct_positive, d.avg_ratings_per_movie, d.movies_last_10yr, d.movies_last_5yr) == (2, 1, 66.7, 1.5, 1, 0)
+    assert (d.genre_mood, d.genre_super_category, r["War"].typical_setting, r["War"].movies_last_5yr) == ("Thoughtful", "Dramatic & Mysterious", "Historical", 1)
+
+
+def test_tag_view_describes_user_and_genome_tags(spark):
+    from quarry.plans.movies.views import kpi_tag_analytics, view_tag_intelligence
+
+    events = [(1, 1, "dark", "descriptive", "2024-12-01"), (1, 1, "dark", "descriptive", "2024-03-01"), (2, 2, "dark", "descriptive", "2010-05-05"), (2, 2, "1990s", "decade", None)]
+    fact = spark.createDataFrame(events, "user_id bigint, movie_id bigint, tag string, tag_type string, tagged_at string").withColumn("tagged_at", F.to_timestamp("tagged_at"))
+    genome = spark.createDataFrame([(1, 7, 0.9), (2, 7, 0.5), (1, 8, 0.1)], "movie_id bigint, tag_id bigint, relevance double")
+    names = spark.createDataFrame([(7, "dark"), (8, "plot twist"), (9, "unused")], "tag_id bigint, tag string")
+    ratings = spark.createDataFrame([(1, 5.0), (1, 4.0), (2, 1.0)], "movie_id bigint, rating_value double")
+    view = view_tag_intelligence(fact, genome, names, ratings)
+    r = {x.tag: x for x in view.collect()}
+    assert set(r) == {"dark", "1990s", "plot twist"}
+    dark, decade, twist = r["dark"], r["1990s"], r["plot twist"]
+    assert (dark.user_tag_uses, dark.unique_users, dark.movies_tagged, dark.uses_last_90d, dark.uses_last_year) == (3, 2, 2, 1, 2)
+    assert (dark.first_used, dark.last_used) == (dt.date(2010, 5, 5), dt.date(2024, 12, 1))
+    # movie 1 was tagged twice: (2 * 9 + 1) / (2 * 2 + 1)
+    assert (dark.avg_rating_of_tagged_movies, dark.ratings_for_tagged_movies, dark.rank_by_quality) == (3.8, 3, 1)
+    assert (dark.genome_avg_relevance, dark.genome_relevance_stddev, dark.high_relevance_count, dark.total_movie_coverage) == (0.7, 0.283, 1, 4)
+    assert [x.tag_source for x in (dark, decade, twist)] == ["Both", "User Generated", "Genome System"]
+    assert [x.tag_category for x in (dark, decade, twist)] == ["Mood/Tone", "Decade/Year", "Story Element"]
+    assert [x.tag_type for x in (dark, decade, twist)] == ["descriptive", "decade", "descriptive"]
+    assert [x.rank_by_quality for x in (dark, decade, twist)] == [1, 2, 3] and (twist.word_count, twist.tag_length) == (2, 10)
+    assert [x.activity_level for x in (dark, decade, twist)] == ["Recently Active", "Genome Only", "Genome Only"]
+    k = {x.tag: x for x in kpi_tag_analytics(view).collect()}
+    assert (k["dark"].uses_per_user, k["dark"].pct_uses_last_90d, k["dark"].tag_segment, k["dark"].lifecycle_stage) == (1.5, 33.33, "Niche but Relevant", "Emerging")
+    assert (k["plot twist"].uses_per_user, k["plot twist"].lifecycle_stage, k["plot twist"].days_since_last_use) == (None, "Genome Only", None)
