@@ -97,46 +97,41 @@ def _refused_values(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def run_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` on ``df``; one result row per check."""
     spark = df.sparkSession
-    single: list[tuple[Check, Column]] = []
-    for c in checks:
+    fields = "idx int, place int, table_name string, column_name string, check_name string"
+    single: list[tuple[int, Check, Column]] = []
+    for place, c in enumerate(checks):
         cond = _row_condition(c)
         if cond is not None:
-            single.append((c, F.count_if(cond)))
+            single.append((place, c, F.count_if(cond)))
         else:
             agg = _aggregate_failure(c, df)
             if agg is not None:
-                single.append((c, agg))
+                single.append((place, c, agg))
     parts: list[DataFrame] = []
     if single:
-        row = df.agg(*[expr.cast("bigint").alias(f"c{i}") for i, (_, expr) in enumerate(single)])
+        row = df.agg(*[expr.cast("bigint").alias(f"c{i}") for i, (_, _, expr) in enumerate(single)])
         stack = ", ".join(f"{i}, c{i}" for i in range(len(single)))
         long = row.selectExpr(f"stack({len(single)}, {stack}) as (idx, failures)")
-        meta = spark.createDataFrame(
-            [(i, table, c.column, c.kind) for i, (c, _) in enumerate(single)],
-            "idx int, table_name string, column_name string, check_name string",
-        )
+        meta = spark.createDataFrame([(i, place, table, c.column, c.kind) for i, (place, c, _) in enumerate(single)], fields)
         parts.append(long.join(F.broadcast(meta), "idx"))
-    listed = [c for c in checks if c.kind == "accepted_values"]
+    listed = [(place, c) for place, c in enumerate(checks) if c.kind == "accepted_values"]
     if listed:
-        meta = spark.createDataFrame(
-            [(i, table, c.column, c.kind) for i, c in enumerate(listed)], "idx int, table_name string, column_name string, check_name string"
-        )
-        parts.append(_refused_values(df, listed).join(F.broadcast(meta), "idx"))
-    for c in checks:
+        meta = spark.createDataFrame([(i, place, table, c.column, c.kind) for i, (place, c) in enumerate(listed)], fields)
+        parts.append(_refused_values(df, [c for _, c in listed]).join(F.broadcast(meta), "idx"))
+    for place, c in enumerate(checks):
         if c.kind in ("unique", "unique_combination"):
             cols = [x.strip() for x in c.column.split(",")]
             g = df.groupBy(*cols).count()
             if c.kind == "unique":
                 g = g.filter(F.col(cols[0]).isNotNull())
             n = g.filter(F.col("count") > 1).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-            parts.append(n.select(F.lit(-1).alias("idx"), "failures", F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name")))
+            parts.append(n.select(F.lit(-1).alias("idx"), F.lit(place).alias("place"), "failures", F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     graded = None
-    for c in checks:
-        cond = (F.col("column_name") == c.column) & (F.col("check_name") == c.kind)
-        g = grade(F.col("failures"), c)
+    for place, c in enumerate(checks):  # a column may have several checks of one kind
+        cond, g = F.col("place") == place, grade(F.col("failures"), c)
         graded = F.when(cond, g) if graded is None else graded.when(cond, g)
     return out.select("table_name", "column_name", "check_name", "failures", graded.otherwise(F.lit("error")).alias("status"))
 

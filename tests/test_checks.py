@@ -22,3 +22,10 @@ def test_each_check_counts_its_failures_and_lets_nulls_pass(spark):
     }
     types = {r.column_name: (r.expected_type, r.actual_type, r.status) for r in type_checks(spark, {"made_up": df.select("t", "n", "k")}, {"made_up": {"n": "double", "k": "bigint"}}).collect()}
     assert types == {"t": ("string", "string", "pass"), "n": ("double", "double", "pass"), "k": ("bigint", "int", "error")}
+
+
+def test_checks_of_one_kind_on_one_column_keep_their_own_grades(spark):
+    df = spark.createDataFrame([(1,), (9,), (9,)], "n int")
+    checks = [Check("n", "between", {"min": 0, "max": 5}, severity="warn"), Check("n", "between", {"min": 2, "max": 9}), Check("n", "unique", severity="warn"), Check("n", "accepted_values", {"values": [1]})]
+    got = sorted((r.check_name, r.failures, r.status) for r in run_checks(df, "made_up", checks).collect())
+    assert got == [("accepted_values", 1, "error"), ("between", 1, "error"), ("between", 2, "warn"), ("unique", 1, "warn")]
