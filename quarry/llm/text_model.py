@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import expand, short_lived_shuffles
+from quarry.llm.texts import expand
 from quarry.llm.token_files import new_folder
+from quarry.session import short_lived_shuffles
 
 CLASS_BITS, INPUTS, GATES = 5, 4, 13
 #: Entries of the hashed table per context.
