@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.html import parse_tree
+from ...functions.html import page_slices, parse_tree
 from ...functions.lenient_json import is_no_data, normalize_literal
 from ...operators.sections import union_sections
 
@@ -50,7 +50,7 @@ def _items(root, section: str, spec: EntrySpec):
 
 def _entries_fn(spec: EntrySpec):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in page_slices(batches):
             out = []
             for pid, html in zip(b["profile_id"], b["html"]):
                 root = parse_tree(html)
@@ -118,7 +118,7 @@ def _about_fn(anchor_id: str, heading: str, min_len: int, skip: frozenset, key:
     pat = re.compile(heading) if heading else None
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in page_slices(batches):
             out = []
             for pid, html in zip(b[key], b["html"]):
                 root = parse_tree(html)

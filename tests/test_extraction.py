@@ -98,3 +98,14 @@ def test_lists_widen_to_the_longest(spark):
     wide = widen(spark.createDataFrame(rows, "id int, services array<string>, prices array<string>"), {"services": "service", "prices": "price"})
     assert wide.columns == ["id", "service_1", "price_1", "service_2", "price_2", *(f"service_{i}" for i in range(3, 12))]
     assert [tuple(r)[:4] for r in wide.orderBy("id").collect()] == [(1, "a", "1", "b"), (2, None, None, None), (3, "s0", "2", "s1")]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pandas as pd
+
+    from quarry.functions.html import SLICE_CHARS, page_slices
+
+    pages = [None, "", "x" * (2 * SLICE_CHARS)] + ["y" * (SLICE_CHARS // 4)] * 9
+    found = list(page_slices([pd.DataFrame({"k": range(12), "html": pages}), pd.DataFrame({"k": [], "html": []})]))
+    assert [k for f in found for k in f["k"]] == list(range(12))
+    assert [len(f) for f in found] == [2, 1, 4, 4, 1, 0]
