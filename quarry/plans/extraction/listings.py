@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.html import has_class, parse_tree
+from ...functions.html import has_class, page_slices, parse_tree
 from ...sources.storage import export_report
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -50,7 +50,7 @@ def _rating(text: str | None) -> float | None:
 
 def _cards_fn(spec: ListingSpec):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in page_slices(batches):
             out = []
             for pid, url, html in zip(b["page_id"], b["url"], b["html"]):
                 root = parse_tree(html)
@@ -80,20 +80,26 @@ def _cards_fn(spec: ListingSpec):
     return fn
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal pages out to all tasks. They are small for the time that reading them takes, so by their size few
+    tasks would get them all."""
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def extract_listing(pages: DataFrame, spec: ListingSpec = ListingSpec()) -> DataFrame:
     """One row per card: page, position, name, address, rating, allowed badge, absolute URL and
     parallel service and price lists (no-break spaces read as spaces)."""
     from ...session import ship_package
 
     ship_package(pages.sparkSession)
-    c = pages.select("page_id", "url", "html").mapInPandas(_cards_fn(spec), f"page_id bigint, cards {CARD_SCHEMA}")
+    c = spread(pages.select("page_id", "url", "html")).mapInPandas(_cards_fn(spec), f"page_id bigint, cards {CARD_SCHEMA}")
     e = c.select("page_id", F.posexplode("cards").alias("pos", "card"))
     return e.select("page_id", (F.col("pos") + 1).cast("int").alias("position"), "card.*")
 
 
 def _rows_fn(label_tag: str, value_tag: str):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in page_slices(batches):
             out = []
             for url, html in zip(b["url"], b["html"]):
                 root = parse_tree(html)
@@ -112,7 +118,7 @@ def extract_key_values(detail_pages: DataFrame, keys=WEEKDAYS, label_tag: str =
     from ...session import ship_package
 
     ship_package(detail_pages.sparkSession)
-    kv = detail_pages.select("url", "html").mapInPandas(_rows_fn(label_tag, value_tag), "url string, label string, value string")
+    kv = spread(detail_pages.select("url", "html")).mapInPandas(_rows_fn(label_tag, value_tag), "url string, label string, value string")
     kv = kv.withColumn("label", F.initcap(F.trim("label"))).filter(F.col("label").isin(*keys))
     return kv.groupBy("url").pivot("label", list(keys)).agg(F.first("value", ignorenulls=True))
 
