@@ -124,10 +124,10 @@ def valid_ratings(ratings: DataFrame, ctx: RunContext = RunContext()) -> DataFra
     """(user_id, movie_id, timestamp_unix, rating) of clean ratings, before calendar parts.
 
     The highest rating of each (user, movie, time) wins and is then validated, so a group whose
-    top row is invalid disappears. Taking ``max`` is a partial aggregate: each task reduces its
-    rows per key before the shuffle, so repeated rows cost nothing downstream.
+    top row is invalid disappears. Rows are dealt out by key before they are grouped: nearly
+    every key is new, so grouping first would hold all keys of a file's part in one task's memory.
     """
-    top = ratings.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
+    top = ratings.repartition("userId", "movieId", "timestamp").groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
     return top.filter(is_valid_rating(ctx)).select(
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),

@@ -211,3 +211,13 @@ def test_tag_view_describes_user_and_genome_tags(spark):
     k = {x.tag: x for x in kpi_tag_analytics(view).collect()}
     assert (k["dark"].uses_per_user, k["dark"].pct_uses_last_90d, k["dark"].tag_segment, k["dark"].lifecycle_stage) == (1.5, 33.33, "Niche but Relevant", "Emerging")
     assert (k["plot twist"].uses_per_user, k["plot twist"].lifecycle_stage, k["plot twist"].days_since_last_use) == (None, "Genome Only", None)
+
+
+def test_ratings_are_dealt_out_before_they_are_grouped(spark):
+    from quarry.plans.movies.clean import valid_ratings
+
+    rows = spark.createDataFrame([(1, 2, 30, 4.0), (1, 2, 30, 3.0), (None, 2, 30, 4.0), (1, 2, 31, 9.0), (1, 2, 31, 4.0)], "userId bigint, movieId bigint, timestamp bigint, rating double")
+    found = valid_ratings(rows)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("hashpartitioning") or plan.rindex("HashAggregate") < plan.rindex("REPARTITION")
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 30, 4.0)]
