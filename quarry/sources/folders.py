@@ -17,6 +17,8 @@ from .storage import _hadoop_fs, with_lineage
 
 LOADED = "table_name string, status string, row_count bigint, column_types array<string>"
 WHOLE = r"^[+-]?[0-9]+$"
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+ROW = rf"^{FIELD}(?:,{FIELD})*+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -64,16 +66,26 @@ def infer_types(rows: DataFrame) -> list[str]:
     return kinds
 
 
+def needs_whole_file(lines: DataFrame) -> bool:
+    """Whether some line is no complete row by itself, so that a quoted field may go on over its end.
+
+    A line of blanks counts too: it is a value to a reader of the whole file, and nothing to one of lines."""
+    partial = F.contains("value", F.lit('"')) & ~F.col("value").rlike(ROW)
+    return lines.where(partial | F.col("value").rlike(r"^[\x00-\x20]+$")).limit(1).count() > 0
+
+
 def load_csv(spark: SparkSession, path: str, target: str, loaded_at: str) -> tuple[int, list[str]]:
     """Write one file as a table at ``target``; returns its rows and its columns as ``name:type``.
 
     The file has a header; fields may be quoted and hold line breaks. Text that is not UTF-8, and rows with
-    more or fewer fields than the header, are errors.
+    more or fewer fields than the header, are errors. Many tasks share a file unless its fields hold line
+    breaks, which only a reader of the whole file can tell from ends of rows.
     """
     path = re.sub(r"([\[\]{}*?\\])", r"\\\1", path)  # the name is no pattern
-    if spark.read.text(path).where(~F.is_valid_utf8("value")).limit(1).count():
+    lines = spark.read.text(path)
+    if lines.where(~F.is_valid_utf8("value")).limit(1).count():
         raise ValueError(f"{path} is not UTF-8")
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST")
+    reader = spark.read.option("header", True).option("multiLine", needs_whole_file(lines)).option("escape", '"').option("mode", "FAILFAST")
     rows = reader.csv(path)
     names, kinds = rows.columns, infer_types(rows)
     typed = (F.col(f"`{c}`") if k == "string" else F.col(f"`{c}`").try_cast(k).alias(c) for c, k in zip(names, kinds))

@@ -1,4 +1,14 @@
-from quarry.sources.folders import load_folder
+import pytest
+
+from quarry.sources.folders import load_folder, needs_whole_file
+
+
+@pytest.mark.parametrize("line,whole", [
+    ("1,2", False), ('"a, b","say ""x""",', False), ('"",""', False), ("", False), ('5" pipe,1', True), ('1,"open', True), ('x",",open', True), ('a"b,"open', True), ("  ", True),
+    ('"' + 'long ""field"" ' * 20_000 + '"', False),
+])
+def test_only_lines_that_are_no_rows_need_the_whole_file(spark, line, whole):
+    assert needs_whole_file(spark.createDataFrame([("a,b",), (line,)], "value string")) == whole
 
 
 def test_a_folder_of_unknown_files_gives_one_table_each(spark, tmp_path):
