@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from quarry.llm import languages, packing, queries, repeats, secret_scan, simhash, token_files
 from quarry.sources.tables import read_table
 
+#: Score of a language from which it replaces a document's label, and characters that the text needs for it:
+#: in short texts a few names or foreign words decide.
+CONTRADICTS, LONG = 0.5, 500
+
 
 def slim(docs: DataFrame) -> DataFrame:
     """Id and text, and the other columns as one, so that none clashes with those a stage adds."""
@@ -32,11 +36,13 @@ def with_text(found: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language, or with neither a clear one nor a label; fill in missing labels."""
+    """Drop documents without a language, or with neither a clear one nor a label; fill in missing labels, and
+    correct those that the text clearly contradicts. Sequences are packed by this language."""
     found = languages.identify_languages(slim(docs), languages.fit_languages(docs))
     label = F.col("rest.lang")
     clear = ~F.col("rejected") | (label.isNotNull() & (F.col("lang_pred") != languages.UNKNOWN))
-    return restored(found.where(clear), docs, lang=F.coalesce(label, "lang_pred"))
+    lang = F.when((F.col("score") >= CONTRADICTS) & (F.length("text") >= LONG), F.col("lang_pred")).otherwise(F.coalesce(label, "lang_pred"))
+    return restored(found.where(clear), docs, lang=lang)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,8 +63,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document in training sequences of 2048 tokens."""
-    return packing.pack_texts(docs, queries.vocabulary("word_bpe_49k.json"))
+    """Place every document in training sequences of 2048 tokens, each of one language."""
+    return packing.pack_texts(docs, queries.vocabulary("word_bpe_49k.json"), group="lang").withColumnRenamed("group", "lang")
 
 
 STAGES = [

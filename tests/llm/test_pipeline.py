@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline keep the documents' own columns, whatever their names."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -45,3 +47,15 @@ def test_decisions_take_effect(spark):
     assert 2 not in cut and cut[3][1] == "First and so on" and cut[1][1] == ENGLISH
     assert apply(spark, corpus_pipeline.mask_secrets)[7][1].startswith("[secret]")
 
+
+def test_languages_found_decide_which_documents_share_a_sequence(spark):
+    """Made-up documents in two made-up languages; one has the wrong label and one has none."""
+    rng = random.Random(5)
+    words = [["".join(rng.choices(parts, k=5)) for _ in range(n)] for parts, n in ((["the", "ing", "ou", "wh", "ea", "ly"], 1500), (["sch", "ung", "ei", "ber", "zu", "kk"], 1000))]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=200)), "de" if i % 2 else "en") for i in range(60)]
+    rows[1], rows[3] = (1, rows[1][1], "en"), (3, rows[3][1], None)
+    docs = corpus_pipeline.identify_language(spark, spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, lang string, n_chars int"), "")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in packed} == {i: "de" if i % 2 else "en" for i in range(60)}
+    english, other = ({r.sequence_id for r in packed if r.doc_id % 2 == odd} for odd in (0, 1))
+    assert english and other and not english & other
