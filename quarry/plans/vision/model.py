@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from .images import letter
 
+#: Rows that one task reads at least in a pass of the optimiser, where there are more tasks than cores.
+ROWS_A_TASK = 250_000
+
 
 @dataclass
 class TrainResult:
@@ -65,19 +68,27 @@ def validation_loss(model: LogisticRegressionModel, val: DataFrame, label: str =
     return float(loss) if loss is not None else float("inf")
 
 
+def in_few_parts(df: DataFrame) -> DataFrame:
+    """Cached rows in few partitions: one per core, or more where each still holds ``ROWS_A_TASK`` rows.
+
+    The optimiser reads its rows again and again, and every task of every pass reports to the driver.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_A_TASK))
+
+
 def train_classifier(train: DataFrame, val: DataFrame, max_epochs: int = 10, reg: float = 0.0, path: str | None = None) -> TrainResult:
     """Fit on ``train`` (columns features, class_index) and keep the model with the lowest validation loss."""
     best = None
-    train = train.where("features is not null").select("features", "class_index").persist()
-    val = val.where("features is not null").select("features", "class_index").persist()
+    cached = [df.where("features is not null").select("features", "class_index").persist() for df in (train, val)]
+    train, val = map(in_few_parts, cached)
     for passes in range(1, max_epochs + 1):
         lr = LogisticRegression(featuresCol="features", labelCol="class_index", family="multinomial", maxIter=passes, regParam=reg, tol=0.0)
         m = lr.fit(train)
         loss = validation_loss(m, val)
         if best is None or loss < best.validation_loss:
             best = TrainResult(m, passes, loss, None)
-    train.unpersist()
-    val.unpersist()
+    for df in cached:
+        df.unpersist()
     if path:
         best.model.write().overwrite().save(path)
         best.path = path

@@ -80,6 +80,18 @@ def test_training_is_seeded_and_beats_chance(spark, tmp_path):
     assert top.top5_classes[0] == top.predicted_class and abs(sum(top.top5_probs) - 1.0) < 1e-6
 
 
+def test_training_passes_do_not_start_a_task_per_partition(spark):
+    data = M.features(_imgs(spark, {0: 40, 1: 40}).where("label is not null").withColumnRenamed("label", "class_index"), "embedding").repartition(64)
+    context = spark.sparkContext
+    context.setJobGroup("many-partitions", "training")
+    M.train_classifier(data, data, max_epochs=3)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("many-partitions") for s in tracker.getJobInfo(job).stageIds}
+    sizes = [i.numTasks for i in map(tracker.getStageInfo, stages) if i and i.numCompletedTasks]
+    assert len(sizes) > 10 and sum(n >= 64 for n in sizes) <= 4  # to fill the cache and to count the rows
+
+
 def test_preprocess_and_augment_shapes(spark):
     df = spark.createDataFrame([(1, 0, [float(i) / 64 for i in range(64)], 8, 8)], "vec_id bigint, label int, pixels array<float>, height int, width int")
     p = I.preprocess_images(df, size=28).first()
