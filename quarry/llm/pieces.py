@@ -43,7 +43,7 @@ class PieceTable:
     what follows and is kept as None.
     """
 
-    LIMIT = 600_000
+    LIMIT = 300_000
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]] | None = None):
         self.encode_new = encode_new

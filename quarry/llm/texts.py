@@ -21,7 +21,11 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that ``column`` (text, binary or list) holds about ``SLICE_BYTES`` per part."""
+    """Cut a batch so that ``column`` (text, binary or list) holds about ``SLICE_BYTES`` per part.
+
+    Behind the last part, the memory that Arrow keeps for reuse goes back to the system: a Python worker
+    lives on, and would hold the most it ever used through all later steps.
+    """
     values = batch.column(column)
     if pa.types.is_list(values.type):
         sizes = pc.multiply(pc.list_value_length(values), 8)
@@ -36,6 +40,7 @@ def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         upto = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield batch.slice(at, upto - at)
         at = upto
+    pa.default_memory_pool().release_unused()
 
 
 def derive(df: DataFrame, make: Callable, fields: str, inputs: tuple[str, ...] = ("text",), drop: tuple[str, ...] = ()) -> DataFrame:
