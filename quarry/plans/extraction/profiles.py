@@ -275,6 +275,17 @@ def store_records(df: DataFrame, cols=("experience", "education", "certification
     return df.withColumns({c: F.to_json(F.col(c)) for c in cols if c in df.columns})
 
 
+def unfinished_records(pages: DataFrame, done: DataFrame, spec: EntrySpec = EntrySpec()) -> DataFrame:
+    """The pages without a 'Success' result in ``done``, with sections in place of the page's text.
+
+    Every join has about a row per page on both sides, too many to broadcast however small the stored pages look."""
+    finished = done.filter(F.col("status") == "Success").select("profile_id").distinct()
+    todo = pages.join(finished.hint("merge"), "profile_id", "left_anti")
+    about = extract_section(todo, "about", "About", key="profile_id").select("profile_id", "about")
+    ent = extract_entries(todo.select("profile_id", "html"), spec)
+    return todo.drop("html").join(about.hint("merge"), "profile_id", "left").join(ent.hint("merge"), "profile_id", "left")
+
+
 def page_to_flat_table(pages: DataFrame, done: DataFrame, out_root: str, spec: EntrySpec = EntrySpec()) -> DataFrame:
     """Whole extraction job over stored profile pages.
 
@@ -288,10 +299,7 @@ def page_to_flat_table(pages: DataFrame, done: DataFrame, out_root: str, spec: E
 
     spark = pages.sparkSession
     out_root = f"{out_root.rstrip('/')}/{uuid.uuid4().hex}"  # earlier results stay readable
-    todo = pages.join(done.filter(F.col("status") == "Success").select("profile_id").distinct(), "profile_id", "left_anti")
-    about = extract_section(todo, "about", "About", key="profile_id").select("profile_id", "about")
-    ent = extract_entries(todo.select("profile_id", "html"), spec)
-    rec = todo.drop("html").join(about, "profile_id", "left").join(ent, "profile_id", "left")
+    rec = unfinished_records(pages, done, spec)
     stored = f"{out_root.rstrip('/')}/records"
     store_records(rec).write.mode("overwrite").parquet(stored)
     cells = spark.read.parquet(stored)
